@@ -129,9 +129,13 @@ def demand_feature_backfill(hourly: DataFrame, first: dt.date | str, last: dt.da
               .groupBy("as_of", "pickup_zone").agg(
                   F.max("m").alias("demand_last_7d_max"),
                   (F.sum("s") / F.sum("h")).alias("demand_last_7d_avg")))
-    return (hist_stats.join(recent, ["as_of", "pickup_zone"], "left")
-            .select("as_of", "pickup_zone", "demand_mean", "demand_std",
-                    "demand_last_7d_max", "demand_last_7d_avg"))
+    # A NULL zone is a group of its own, so the zone is matched null-safely.
+    r = recent.alias("r")
+    h = hist_stats.alias("h")
+    cond = (F.col("h.as_of") == F.col("r.as_of")) & F.col("h.pickup_zone").eqNullSafe(F.col("r.pickup_zone"))
+    return (h.join(r, cond, "left")
+            .select("h.as_of", "h.pickup_zone", "h.demand_mean", "h.demand_std",
+                    "r.demand_last_7d_max", "r.demand_last_7d_avg"))
 
 
 def weekly_demand_profile(hourly: DataFrame) -> DataFrame:

@@ -14,4 +14,11 @@ _HERE = Path(__file__).parent
 
 
 def reference_sql() -> dict[str, str]:
-    return {p.stem: p.read_text() for p in sorted(_HERE.glob("*.sql"))}
+    """Query name -> complete statement (shared CTEs of ``_common.sql`` followed by the query)."""
+    common = (_HERE / "_common.sql").read_text().rstrip()
+    out = {}
+    for p in sorted(_HERE.glob("*.sql")):
+        if p.name.startswith("_"):
+            continue
+        out[p.stem] = f"{common}\n{p.read_text()}"
+    return out
