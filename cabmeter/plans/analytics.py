@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from cabmeter.functions.features import with_trip_features
 from cabmeter.operators import cleaning, evaluation, gold, training
 from cabmeter.plans.layout import fresh_location, trip_feed
-from cabmeter.plans.store import (Location, exists, read_table, silver_schema, write_dynamic,
-                                  write_overwrite)
+from cabmeter.plans.store import (Location, cluster_by_date, exists, read_table, silver_schema,
+                                  write_dynamic, write_overwrite)
 from cabmeter.schema import TRIP_COLUMNS
 from cabmeter.sources.trips import TripFeed, read_bronze, rows_of_files
 from cabmeter.streaming.ingest import ingest_trip_files
@@ -115,8 +115,10 @@ def rebuild_dates(spark: SparkSession, loc: Location, changed_dates: DataFrame)
     silver = read_silver(spark, loc)
     affected = silver.join(F.broadcast(changed_dates.select("pickup_date").distinct()), "pickup_date", "left_semi")
     for name, build in GOLD_BUILDERS.items():
-        write_dynamic(build(affected), loc.table(name))
-    write_dynamic(training.training_data(affected), loc.table(TRAINING))
+        # Gold rows per date are bounded by hours x zones (or zone pairs), so one file per date.
+        write_dynamic(build(affected).repartition("pickup_date"), loc.table(name))
+    rows = affected.count()
+    write_dynamic(cluster_by_date(training.training_data(affected), rows), loc.table(TRAINING))
 
 
 def refresh_models(spark: SparkSession, loc: Location, run_time, catalog: str, schema: str) -> None:

@@ -42,6 +42,24 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
     return df.select(*columns) if columns else df
 
 
+# Target rows per written file of date-partitioned tables.
+ROWS_PER_FILE = 1_000_000
+
+
+def cluster_by_date(df: DataFrame, rows: int, order: str | None = "trip_id",
+                    rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Range-cluster rows by pickup date (then ``order``) into files of about ``rows_per_file``.
+
+    Without this, every task writes one file per date it holds (tasks x dates
+    small files). Range partitioning on (date, order) gives each task a
+    contiguous slice, so a busy date is split across several tasks and a quiet
+    one shares a task with its neighbours.
+    """
+    n = max(1, -(-rows // rows_per_file))
+    keys = ["pickup_date"] + ([order] if order else [])
+    return df.repartitionByRange(n, *keys)
+
+
 def write_dynamic(df: DataFrame, path: str, partition: str = "pickup_date") -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cabmeter.functions.features import with_trip_features
 from cabmeter.functions.rules import ANALYTICS_RULES, Rule, all_pass, drop_rules
 from cabmeter.operators.cleaning import failed_checks, quality_counts
+from cabmeter.plans.store import cluster_by_date
 from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
 
 LOAD = "load"
@@ -27,16 +28,23 @@ def stream_load_id(batch_id: int) -> str:
 
 def write_clean_load(featured: DataFrame, load_id: str, silver_path: str, quarantine_path: str,
                      counts_path: str, run_id: str, rules: tuple[Rule, ...] = ANALYTICS_RULES) -> None:
-    """Write one load of featured bronze rows: silver rows, quarantined rows and rule counts."""
+    """Write one load of featured bronze rows: rule counts, silver rows and quarantined rows.
+
+    ``featured`` should be persisted by the caller: it is read three times. The
+    counts are one global aggregate (a single small row), written first; their
+    checked-row total also sizes the silver files.
+    """
     has_vendor = F.col("VendorID").isNotNull()
     kept = has_vendor & all_pass(drop_rules(rules))
-    featured.where(kept).write.mode("overwrite").partitionBy("pickup_date").parquet(
-        f"{silver_path}/{LOAD}={load_id}")
+    counts_dir = f"{counts_path}/{LOAD}={load_id}"
+    (quality_counts(featured.where(has_vendor), rules).withColumn("run_id", F.lit(run_id))
+     .write.mode("overwrite").parquet(counts_dir))
+    checked = featured.sparkSession.read.parquet(counts_dir).first()["checked_rows"] or 0
+    silver = cluster_by_date(featured.where(kept), checked)
+    silver.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{silver_path}/{LOAD}={load_id}")
     (featured.withColumn("failed_rules", failed_checks(rules)).where(F.size("failed_rules") > 0)
      .select(*TRIP_COLUMNS, "failed_rules")
      .write.mode("overwrite").parquet(f"{quarantine_path}/{LOAD}={load_id}"))
-    (quality_counts(featured.where(has_vendor), rules).withColumn("run_id", F.lit(run_id))
-     .coalesce(1).write.mode("overwrite").parquet(f"{counts_path}/{LOAD}={load_id}"))
 
 
 def clean_trip_stream(spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str,
