@@ -26,7 +26,7 @@ from cabmeter.operators import cleaning, evaluation, gold, training
 from cabmeter.plans.layout import fresh_location, trip_feed
 from cabmeter.plans.store import (Location, cluster_by_date, exists, read_table, silver_schema,
                                   write_dynamic, write_overwrite)
-from cabmeter.schema import TRIP_COLUMNS
+from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources.trips import TripFeed, read_bronze, rows_of_files
 from cabmeter.streaming.ingest import ingest_trip_files
 from cabmeter.streaming.silver import LOAD, clean_trip_stream, write_clean_load
@@ -89,17 +89,62 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ table read-back
 
+def table_schema(spark: SparkSession, name: str):
+    """Declared schema of a stored table, derived by analysing its builder on an empty input."""
+    from pyspark.sql import types as T
+
+    bronze = spark.createDataFrame([], TRIP_SCHEMA)
+    silver = cleaning.clean_trips(bronze)
+    train = training.training_data(silver)
+    if name == BRONZE:
+        return TRIP_SCHEMA
+    if name == SILVER:
+        return T.StructType(silver.select(*SILVER_COLUMNS).schema.fields + [T.StructField(LOAD, T.StringType())])
+    if name in GOLD_BUILDERS:
+        return GOLD_BUILDERS[name](silver).select(*GOLD_COLUMNS[name]).schema
+    if name == TRAINING:
+        return train.schema
+    metrics = evaluation.model_evaluation(train, "1970-01-01 00:00:00")
+    if name == METRICS:
+        return metrics.schema
+    if name == REGISTRY:
+        return evaluation.model_registry(metrics, "", "", "1970-01-01 00:00:00").schema
+    if name == PREDICTIONS:
+        return evaluation.fare_predictions(train).schema
+    raise KeyError(name)
+
+
+def read_stored(spark: SparkSession, loc: Location, name: str) -> DataFrame:
+    """A stored table with its declared schema; empty when nothing has been written yet."""
+    schema = table_schema(spark, name)
+    path = loc.table(name)
+    if not exists(spark, path) or (name != BRONZE and not _has_data_files(spark, path)):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def _has_data_files(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        if files.next().getPath().getName().endswith(".parquet"):
+            return True
+    return False
+
+
 def read_silver(spark: SparkSession, loc: Location, with_load: bool = False) -> DataFrame:
-    df = spark.read.parquet(loc.table(SILVER))
+    df = read_stored(spark, loc, SILVER)
     return df.select(*SILVER_COLUMNS, *([LOAD] if with_load else []))
 
 
 def read_gold(spark: SparkSession, loc: Location, name: str) -> DataFrame:
-    return spark.read.parquet(loc.table(name)).select(*GOLD_COLUMNS[name])
+    return read_stored(spark, loc, name).select(*GOLD_COLUMNS[name])
 
 
 def read_training(spark: SparkSession, loc: Location) -> DataFrame:
-    return spark.read.parquet(loc.table(TRAINING)).select(*training.TRAINING_COLUMNS)
+    return read_stored(spark, loc, TRAINING).select(*training.TRAINING_COLUMNS)
 
 
 # -------------------------------------------------------------- partial rebuild
@@ -125,13 +170,13 @@ def refresh_models(spark: SparkSession, loc: Location, run_time, catalog: str, s
     """Metrics, registry row and predictions from the stored training table (overwritten each run)."""
     train = read_training(spark, loc)
     write_overwrite(evaluation.model_evaluation(train, run_time), loc.table(METRICS))
-    metrics = spark.read.parquet(loc.table(METRICS))
+    metrics = read_stored(spark, loc, METRICS)
     write_overwrite(evaluation.model_registry(metrics, catalog, schema, run_time), loc.table(REGISTRY))
     write_overwrite(evaluation.fare_predictions(train), loc.table(PREDICTIONS))
 
 
 def dataset_counts(spark: SparkSession, loc: Location, names=ANALYTICS_TABLES) -> DataFrame:
-    frames = [spark.read.parquet(loc.table(n)).agg(F.count(F.lit(1)).alias("row_count"))
+    frames = [read_stored(spark, loc, n).agg(F.count(F.lit(1)).alias("row_count"))
               .select(F.lit(n).alias("dataset"), F.col("row_count").cast("bigint")) for n in names]
     out = frames[0]
     for f in frames[1:]:
@@ -209,7 +254,7 @@ def gold_date_counts(spark: SparkSession, loc: Location, dates: DataFrame) -> Da
     keys = dates.select(F.explode(F.array(*[F.lit(n) for n in GOLD_TABLES])).alias("dataset"), "pickup_date")
     counts = None
     for n in GOLD_TABLES:
-        c = (spark.read.parquet(loc.table(n)).join(F.broadcast(dates), "pickup_date", "left_semi")
+        c = (read_gold(spark, loc, n).join(F.broadcast(dates), "pickup_date", "left_semi")
              .groupBy("pickup_date").count().select(F.lit(n).alias("dataset"), "pickup_date", "count"))
         counts = c if counts is None else counts.unionByName(c)
     return (keys.join(counts, ["dataset", "pickup_date"], "left")

@@ -15,7 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabmeter.schema import conform_trips
+from pyspark.errors import AnalysisException
+
+from cabmeter.schema import TRIP_SCHEMA, conform_trips
 
 
 @dataclass(frozen=True)
@@ -32,9 +34,19 @@ class FileGroup:
     stored_schema: T.StructType | None = None
 
     def schema(self, spark: SparkSession) -> T.StructType:
+        """The stored schema; a group with no file yet is taken to use the declared schema.
+
+        Declare ``stored_schema`` for a group that may start empty but will receive
+        files with another layout, so a long-running stream reads them correctly.
+        """
         if self.stored_schema is not None:
             return self.stored_schema
-        return spark.read.option("pathGlobFilter", self.pattern).parquet(self.directory).schema
+        try:
+            return spark.read.option("pathGlobFilter", self.pattern).parquet(self.directory).schema
+        except AnalysisException as exc:
+            if exc.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+                return TRIP_SCHEMA
+            raise
 
 
 @dataclass(frozen=True)
