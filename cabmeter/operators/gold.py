@@ -142,8 +142,14 @@ def airport_trip_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def daily_zone_reach_approx(silver: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct pickup zones, dropoff zones and routes per date."""
+def daily_zone_reach_approx(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog++ estimates of distinct pickup zones, dropoff zones and routes per date.
+
+    The sketch is a fixed-size buffer per date (4096 registers at the default
+    2% relative standard deviation), merged map-side, so the shuffle carries one
+    sketch per date per task whatever the input size. Small counts fall in the
+    sketch's linear-counting range and come out nearly exact.
+    """
     pu, do = F.col("PULocationID"), F.col("DOLocationID")
     route = F.when(pu.isNotNull() & do.isNotNull(), F.struct(pu, do))
     return silver.groupBy("pickup_date").agg(
