@@ -58,7 +58,22 @@ def drop_rules(rules: tuple[Rule, ...] = ANALYTICS_RULES) -> tuple[Rule, ...]:
 
 
 def all_pass(rules: tuple[Rule, ...]) -> Column:
+    """True when every rule passes; NULL never counts as passing."""
     cond = F.lit(True)
     for r in rules:
         cond = cond & r.passes()
     return cond
+
+
+def keep_filter(rules: tuple[Rule, ...]) -> Column:
+    """Filter predicate keeping rows that pass every rule.
+
+    A filter already drops rows whose predicate is NULL, so the raw predicates
+    are AND-ed without the NULL guard; that keeps them simple comparisons that
+    Spark pushes into the Parquet scan for row-group skipping.
+    """
+    cond = None
+    for r in rules:
+        p = F.expr(r.predicate)
+        cond = p if cond is None else cond & p
+    return F.lit(True) if cond is None else cond

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.functions.features import with_trip_features
-from cabmeter.functions.rules import ANALYTICS_RULES, DROP, MISSING_VENDOR, Rule, all_pass, drop_rules
+from cabmeter.functions.rules import (ANALYTICS_RULES, MISSING_VENDOR, Rule, all_pass, drop_rules,
+                                     keep_filter)
 
 
 def trip_features(bronze: DataFrame) -> DataFrame:
@@ -20,7 +21,7 @@ def trip_features(bronze: DataFrame) -> DataFrame:
 
 
 def apply_drop_rules(features: DataFrame, rules: tuple[Rule, ...] = ANALYTICS_RULES) -> DataFrame:
-    return features.where(all_pass(drop_rules(rules)))
+    return features.where(keep_filter(drop_rules(rules)))
 
 
 def clean_trips(bronze: DataFrame, rules: tuple[Rule, ...] = ANALYTICS_RULES) -> DataFrame:

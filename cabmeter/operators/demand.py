@@ -93,49 +93,58 @@ def _exact(c: Column) -> Column:
 def demand_feature_backfill(hourly: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
     """Zone features as of every date in [first, last], each from data up to that date only.
 
-    Hourly rows are first reduced to per-zone daily sufficient statistics (hours,
-    trips, squared trips, max). The history part is a running sum over each
-    zone's active dates; an active date covers every as-of date up to the zone's
-    next active date. The recent part fans each daily row out to the eight as-of
-    dates whose window holds it. Both fan-outs are bounded by the output size,
-    so there is no cross product of dates and rows.
+    Hourly rows are reduced to per-zone daily sufficient statistics (active
+    hours, trips, squared trips, busiest hour). A running sum over each zone's
+    active dates gives the history as of that date; an active date stands for
+    every as-of date up to the zone's next active date. The same daily row also
+    feeds the recent-week figures of the eight as-of dates whose window holds
+    it. Both fan-outs are emitted by one explode and folded by one aggregate per
+    (as-of date, zone), so the cost follows the output size: there is no
+    product of dates and rows and no self-join.
     """
     first_d, last_d = F.lit(first).cast("date"), F.lit(last).cast("date")
     n = F.col("trip_count")
     daily = (hourly.where((F.col("date") >= F.lit(HISTORY_START)) & (F.col("date") <= last_d))
              .groupBy("pickup_zone", "date").agg(
-                 F.count(F.lit(1)).alias("h"), F.sum(n).alias("s"), F.sum(n * n).alias("q"),
-                 F.max(n).alias("m")))
+                 F.count(F.lit(1)).alias("hours"), F.sum(n).alias("trips"), F.sum(n * n).alias("sq"),
+                 F.max(n).alias("peak")))
     zone_order = Window.partitionBy("pickup_zone").orderBy("date")
     running = zone_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    history = daily.select(
-        "pickup_zone", "date",
-        F.sum("h").over(running).alias("H"), F.sum("s").over(running).alias("S"),
-        F.sum("q").over(running).alias("Q"),
+    with_history = daily.select(
+        "pickup_zone", "date", "hours", "trips", "peak",
+        F.sum("hours").over(running).alias("cum_hours"), F.sum("trips").over(running).alias("cum_trips"),
+        F.sum("sq").over(running).alias("cum_sq"),
         F.lead("date").over(zone_order).alias("next_date"))
-    covered = history.select(
-        "pickup_zone", "H", "S", "Q",
-        F.explode(_date_span(F.greatest("date", first_d),
-                             F.least(F.coalesce(F.date_sub("next_date", 1), last_d), last_d))).alias("as_of"))
-    hist_stats = covered.select(
+    hist_span = _date_span(F.greatest("date", first_d),
+                           F.least(F.coalesce(F.date_sub("next_date", 1), last_d), last_d))
+    recent_span = _date_span(F.greatest("date", first_d), F.least(F.date_add("date", RECENT_DAYS), last_d))
+
+    def tagged(span: Column, history: bool) -> Column:
+        return F.transform(F.coalesce(span, F.array().cast("array<date>")), lambda d: F.struct(
+            d.alias("as_of"), F.lit(history).alias("history"),
+            F.col("cum_hours").alias("cum_hours"), F.col("cum_trips").alias("cum_trips"),
+            F.col("cum_sq").alias("cum_sq"), F.col("hours").alias("hours"), F.col("trips").alias("trips"),
+            F.col("peak").alias("peak")))
+
+    rows = with_history.select("pickup_zone", F.explode(F.concat(tagged(hist_span, True),
+                                                                 tagged(recent_span, False))).alias("r"))
+    is_hist = F.col("r.history")
+    folded = rows.groupBy(F.col("r.as_of").alias("as_of"), "pickup_zone").agg(
+        F.max(F.when(is_hist, F.col("r.cum_hours"))).alias("cum_hours"),
+        F.max(F.when(is_hist, F.col("r.cum_trips"))).alias("cum_trips"),
+        F.max(F.when(is_hist, F.col("r.cum_sq"))).alias("cum_sq"),
+        F.max(F.when(~is_hist, F.col("r.peak"))).alias("demand_last_7d_max"),
+        F.sum(F.when(~is_hist, F.col("r.trips"))).alias("recent_trips"),
+        F.sum(F.when(~is_hist, F.col("r.hours"))).alias("recent_hours"))
+    hours, trips, sq = F.col("cum_hours"), F.col("cum_trips"), F.col("cum_sq")
+    var_num = _exact(hours) * _exact(sq) - _exact(trips) * _exact(trips)
+    return folded.where(hours.isNotNull()).select(
         "as_of", "pickup_zone",
-        (F.col("S") / F.col("H")).alias("demand_mean"),
-        F.when(F.col("H") > 1, F.sqrt(
-            (_exact(F.col("H")) * _exact(F.col("Q")) - _exact(F.col("S")) * _exact(F.col("S"))).cast("double")
-            / (F.col("H") * (F.col("H") - 1)).cast("double"))).alias("demand_std"))
-    recent = (daily.select("pickup_zone", "h", "s", "m",
-                           F.explode(_date_span(F.greatest("date", first_d),
-                                                F.least(F.date_add("date", RECENT_DAYS), last_d))).alias("as_of"))
-              .groupBy("as_of", "pickup_zone").agg(
-                  F.max("m").alias("demand_last_7d_max"),
-                  (F.sum("s") / F.sum("h")).alias("demand_last_7d_avg")))
-    # A NULL zone is a group of its own, so the zone is matched null-safely.
-    r = recent.alias("r")
-    h = hist_stats.alias("h")
-    cond = (F.col("h.as_of") == F.col("r.as_of")) & F.col("h.pickup_zone").eqNullSafe(F.col("r.pickup_zone"))
-    return (h.join(r, cond, "left")
-            .select("h.as_of", "h.pickup_zone", "h.demand_mean", "h.demand_std",
-                    "r.demand_last_7d_max", "r.demand_last_7d_avg"))
+        (trips / hours).alias("demand_mean"),
+        F.when(hours > 1, F.sqrt(var_num.cast("double") / (hours * (hours - 1)).cast("double")))
+        .alias("demand_std"),
+        "demand_last_7d_max",
+        (F.col("recent_trips") / F.col("recent_hours")).alias("demand_last_7d_avg"))
 
 
 def weekly_demand_profile(hourly: DataFrame) -> DataFrame:
@@ -151,7 +160,9 @@ def pickup_collision_report(raw: DataFrame) -> DataFrame:
     map-side partial count, then each (second, zone) key yields its removed
     copies of the kept (smallest) trip_id and its merged distinct trips.
     """
-    valid = valid_demand_trips(raw)
+    # Both key-level aggregations group by (second, zone) plus at most trip_id, so
+    # one hash exchange on (second, zone) serves both.
+    valid = valid_demand_trips(raw).select(*DEDUP_KEYS, "trip_id").repartition(*DEDUP_KEYS)
     per_trip = valid.groupBy(*DEDUP_KEYS, "trip_id").agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_trip.groupBy(*DEDUP_KEYS).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("trips"),
