@@ -18,6 +18,7 @@ import datetime as dt
 import hashlib
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,6 +59,11 @@ GOLD_BUILDERS = {
     GOLD_DAILY: gold.daily_time_patterns,
     GOLD_ROUTES: gold.route_metrics,
 }
+CUBE_BUILDERS = {
+    GOLD_HOURLY: gold.hourly_from_cube,
+    GOLD_DAILY: gold.daily_from_cube,
+    GOLD_ROUTES: gold.routes_from_cube,
+}
 GOLD_COLUMNS = {
     GOLD_HOURLY: ["pickup_date", "pickup_hour", "PULocationID", "trip_count", "avg_trip_distance",
                   "avg_trip_duration", "avg_fare_amount", "avg_total_amount", "avg_speed_mph",
@@ -114,26 +120,25 @@ def table_schema(spark: SparkSession, name: str):
     raise KeyError(name)
 
 
+_SCHEMAS: dict = {}
+
+
+def stored_schema(spark: SparkSession, name: str):
+    """``table_schema`` computed once per table name (the schemas are fixed)."""
+    if name not in _SCHEMAS:
+        _SCHEMAS[name] = table_schema(spark, name)
+    return _SCHEMAS[name]
+
+
 def read_stored(spark: SparkSession, loc: Location, name: str) -> DataFrame:
     """A stored table with its declared schema; empty when nothing has been written yet."""
-    schema = table_schema(spark, name)
+    schema = stored_schema(spark, name)
     path = loc.table(name)
-    if not exists(spark, path) or (name != BRONZE and not _has_data_files(spark, path)):
+    if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def _has_data_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    files = fs.listFiles(hpath, True)
-    while files.hasNext():
-        if files.next().getPath().getName().endswith(".parquet"):
-            return True
-    return False
-
-
 def read_silver(spark: SparkSession, loc: Location, with_load: bool = False) -> DataFrame:
     df = read_stored(spark, loc, SILVER)
     return df.select(*SILVER_COLUMNS, *([LOAD] if with_load else []))
@@ -159,10 +164,13 @@ def rebuild_dates(spark: SparkSession, loc: Location, changed_dates: DataFrame)
     """
     silver = read_silver(spark, loc)
     affected = silver.join(F.broadcast(changed_dates.select("pickup_date").distinct()), "pickup_date", "left_semi")
-    for name, build in GOLD_BUILDERS.items():
+    cube = gold.trip_cube(affected).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for name, build in CUBE_BUILDERS.items():
         # Gold rows per date are bounded by hours x zones (or zone pairs), so one file per date.
-        write_dynamic(build(affected).repartition("pickup_date"), loc.table(name))
-    rows = affected.count()
+        write_dynamic(build(cube).select(*GOLD_COLUMNS[name]).repartition(parts, "pickup_date"), loc.table(name))
+    rows = cube.agg(F.sum("n")).first()[0] or 0
+    cube.unpersist()
     write_dynamic(cluster_by_date(training.training_data(affected), rows), loc.table(TRAINING))
 
 

@@ -56,6 +56,11 @@ def cluster_by_date(df: DataFrame, rows: int, order: str | None = "trip_id",
     one shares a task with its neighbours.
     """
     n = max(1, -(-rows // rows_per_file))
+    if n == 1:
+        # Everything fits one file per date: hash the dates over the shuffle
+        # partitions so the files are written in parallel, with no range sampling.
+        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return df.repartition(parts, "pickup_date")
     keys = ["pickup_date"] + ([order] if order else [])
     return df.repartitionByRange(n, *keys)
 

@@ -30,9 +30,9 @@ def write_clean_load(featured: DataFrame, load_id: str, silver_path: str, quaran
                      counts_path: str, run_id: str, rules: tuple[Rule, ...] = ANALYTICS_RULES) -> None:
     """Write one load of featured bronze rows: rule counts, silver rows and quarantined rows.
 
-    ``featured`` should be persisted by the caller: it is read three times. The
-    counts are one global aggregate (a single small row), written first; their
-    checked-row total also sizes the silver files.
+    ``featured`` is read three times. The counts are one global aggregate (a
+    single small row), written first; their checked-row total also sizes the
+    silver files.
     """
     has_vendor = F.col("VendorID").isNotNull()
     kept = has_vendor & all_pass(drop_rules(rules))
@@ -54,10 +54,11 @@ def clean_trip_stream(spark: SparkSession, bronze_path: str, silver_path: str, q
     written: list[str] = []
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        featured = with_trip_features(batch).persist()
+        # The batch is re-read for each of its three outputs: deriving the features is
+        # a cheap projection, cheaper than building an in-memory copy of the batch.
+        featured = with_trip_features(batch)
         load_id = stream_load_id(batch_id)
         write_clean_load(featured, load_id, silver_path, quarantine_path, counts_path, run_id, rules)
-        featured.unpersist()
         written.append(load_id)
 
     query = (spark.readStream.schema(TRIP_SCHEMA).parquet(bronze_path)

@@ -94,3 +94,15 @@ def compare(spark_df, data_dir: str, sql: str, ordered: bool = False, tol: float
     for i, (a, b) in enumerate(zip(srows, rrows)):
         for c, x, y in zip(cols, a, b):
             assert _close(x, y, tol), f"row {i} column {c}: spark {x!r} vs reference {y!r}\n{a}\n{b}"
+
+
+def compare_frames(got, expected, tol: float = 1e-9) -> None:
+    """Same columns (by name) and the same multiset of rows, doubles within ``tol``."""
+    cols = expected.columns
+    assert sorted(got.columns) == sorted(cols)
+    a = sorted(rows_of(got.select(*cols).toPandas(), cols), key=_key)
+    b = sorted(rows_of(expected.toPandas(), cols), key=_key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        for c, u, v in zip(cols, x, y):
+            assert _close(u, v, tol), f"column {c}: {u!r} vs {v!r}\n{x}\n{y}"
