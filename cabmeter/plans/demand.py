@@ -56,7 +56,7 @@ def publish_features(spark: SparkSession, features: DataFrame, path: str, table_
 
 
 def run_demand_update(spark: SparkSession, feed: TripFeed, location: str, as_of=DEFAULT_AS_OF,
-                      run_time=None, table_name: str | None = None) -> DataFrame:
+                      run_time=None, table_name: str | None = FEATURES) -> DataFrame:
     """Overwrite the four demand tables in dependency order; return their row counts."""
     loc = Location(location)
     write_overwrite(load_raw(spark, feed), loc.table(RAW))
@@ -120,7 +120,7 @@ def pickup_collision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_feature_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, run_time=None) -> DataFrame:
     loc = Location(fresh_location(spark, "demand_feature_publish"))
     features = zone_demand_features(spark, data_dir, as_of, run_time)
-    return publish_features(spark, features, loc.table(FEATURES), None, loc.table(REJECTED))
+    return publish_features(spark, features, loc.table(FEATURES), FEATURES, loc.table(REJECTED))
 
 
 def demand_update(spark: SparkSession, data_dir: str) -> DataFrame:

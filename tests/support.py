@@ -88,12 +88,12 @@ def compare(spark_df, data_dir: str, sql: str, ordered: bool = False, tol: float
     ref = duckdb_result(data_dir, sql)
     assert list(ref.columns) == cols, f"columns differ: {cols} vs {list(ref.columns)}"
     rrows = rows_of(ref, cols)
-    assert len(srows) == len(rrows), f"row counts differ: spark {len(srows)} vs reference {len(rrows)}"
+    assert len(srows) == len(rrows), f"row counts differ: spark {len(srows)} vs expected {len(rrows)}"
     if not ordered:
         srows, rrows = sorted(srows, key=_key), sorted(rrows, key=_key)
     for i, (a, b) in enumerate(zip(srows, rrows)):
         for c, x, y in zip(cols, a, b):
-            assert _close(x, y, tol), f"row {i} column {c}: spark {x!r} vs reference {y!r}\n{a}\n{b}"
+            assert _close(x, y, tol), f"row {i} column {c}: spark {x!r} vs expected {y!r}\n{a}\n{b}"
 
 
 def compare_frames(got, expected, tol: float = 1e-9) -> None:

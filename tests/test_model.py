@@ -16,7 +16,7 @@ def _rotl(x, r):
 
 
 def murmur3_int(value, seed):
-    """32-bit Murmur3 of one 4-byte integer (reference implementation for the test)."""
+    """32-bit Murmur3 of one 4-byte integer (independent implementation for the test)."""
     k = (value & MASK) * 0xCC9E2D51 & MASK
     k = _rotl(k, 15) * 0x1B873593 & MASK
     h = _rotl(seed ^ k, 13)
@@ -44,7 +44,7 @@ def test_known_keys():
     assert split_hash(d, 2) == -1079305014
 
 
-def test_split_flags_match_reference_hash(spark, data_root):
+def test_split_flags_match_independent_hash(spark, data_root):
     rows = (analytics.training_rows(spark, f"{data_root}/odd")
             .select("pickup_date", "PULocationID", "is_training").distinct().collect())
     assert rows
