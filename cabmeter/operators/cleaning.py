@@ -114,3 +114,18 @@ def cleaning_retention_by_date(bronze: DataFrame, rules: tuple[Rule, ...] = ANAL
     return (featured.groupBy("pickup_date")
             .agg(F.count(F.lit(1)).alias("bronze_rows"), F.count_if(kept).alias("silver_rows"))
             .withColumn("retention", F.col("silver_rows") / F.col("bronze_rows")))
+
+
+def quarantine_summary(bronze: DataFrame, rules: tuple[Rule, ...] = ANALYTICS_RULES) -> DataFrame:
+    """Rows removed by cleaning per pickup date and failed check.
+
+    A row failing several checks counts once under each; ``only_check_rows`` are
+    those removed by that check alone, which is what relaxing the check would
+    bring back.
+    """
+    q = quarantine(bronze, rules)
+    return (q.select(F.to_date("tpep_pickup_datetime").alias("pickup_date"),
+                     F.size("failed_rules").alias("_checks"), F.explode("failed_rules").alias("failed_check"))
+            .groupBy("pickup_date", "failed_check")
+            .agg(F.count(F.lit(1)).alias("removed_rows"),
+                 F.count_if(F.col("_checks") == 1).alias("only_check_rows")))

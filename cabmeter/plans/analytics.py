@@ -328,6 +328,14 @@ def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.trip_features(bronze_trips(spark, data_dir))
 
 
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.quarantine_summary(bronze_trips(spark, data_dir))
+
+
+def high_tip_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gold.high_tip_trips(silver_trips(spark, data_dir))
+
+
 def hourly_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.hourly_location_metrics(silver_trips(spark, data_dir))
 

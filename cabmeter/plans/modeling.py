@@ -31,6 +31,13 @@ def fare_model_fit(spark: SparkSession, data_dir: str, run_time=None) -> DataFra
     return fitting.fit_summary(scored)
 
 
+def fitted_model_coefficients(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Fit the least-squares model and return its coefficients as stored with the run time."""
+    location = fresh_location(spark, "fitted_model_coefficients")
+    fit_and_store(spark, training_rows(spark, data_dir), location, run_time)
+    return spark.read.parquet(Location(location).table(COEFFICIENTS))
+
+
 def model_comparison(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
     """Fixed-weight and fitted model on the same held-out rows: rows, rmse, mae, R squared, bias."""
     train = training_rows(spark, data_dir).persist()

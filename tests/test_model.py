@@ -78,3 +78,9 @@ def test_fitted_model_no_worse_than_fixed(spark, data_root):
 def test_design_matrix_skips_rows_with_missing_features(spark, data_root):
     train = analytics.training_rows(spark, f"{data_root}/sf0.001")
     assert fitting.design_matrix(train).count() == train.count()
+
+
+def test_coefficients_are_stored_with_run_time(spark, data_root):
+    coef = modeling.fitted_model_coefficients(spark, f"{data_root}/sf0.001", "2024-04-01 00:00:00").collect()
+    assert sorted(r.term for r in coef) == sorted(["intercept", *fitting.FIT_FEATURES])
+    assert all(r.fitted_at == dt.datetime(2024, 4, 1) for r in coef)
