@@ -36,6 +36,7 @@ BRONZE = "bronze_taxi_trips"
 SILVER = "silver_taxi_features"
 QUARANTINE = "silver_rejected_trips"
 RULE_COUNTS = "silver_rule_counts"
+PROPAGATED = "_propagated_loads"
 GOLD_HOURLY = "gold_hourly_location_metrics"
 GOLD_DAILY = "gold_daily_time_patterns"
 GOLD_ROUTES = "gold_location_pair_metrics"
@@ -194,26 +195,50 @@ def dataset_counts(spark: SparkSession, loc: Location, names=ANALYTICS_TABLES) -
 
 # --------------------------------------------------------------------- jobs
 
+def pending_loads(spark: SparkSession, loc: Location) -> list[str]:
+    """Silver loads whose gold, training and model outputs have not been completed yet.
+
+    A load is marked done only after every downstream table was rewritten, so
+    an update that stopped midway is finished by the next one. The list has one
+    entry per micro-batch or file set, a small bounded number.
+    """
+    loads = read_stored(spark, loc, SILVER).select(LOAD).distinct()
+    done_path = loc.table(PROPAGATED)
+    if exists(spark, done_path):
+        loads = loads.join(spark.read.schema("load string").parquet(done_path), LOAD, "left_anti")
+    return sorted(r[0] for r in loads.collect())
+
+
+def mark_propagated(spark: SparkSession, loc: Location, loads: list[str]) -> None:
+    spark.createDataFrame([(x,) for x in loads], "load string").write.mode("append").parquet(
+        loc.table(PROPAGATED))
+
+
 def run_analytics_update(spark: SparkSession, feed: TripFeed, location: str,
                          run_time: dt.datetime | str | None = None, catalog: str = DEFAULT_CATALOG,
                          schema: str = DEFAULT_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
     """One pipeline update over every file seen so far; returns each dataset's row count.
 
-    Streams resume from their checkpoints, so only new files are read. If no
-    silver rows arrived and the model tables exist, nothing downstream is
+    Streams resume from their checkpoints, so only new files are read. Gold and
+    training partitions are rebuilt for the dates of every silver load not yet
+    propagated (new ones, and any left by an update that stopped midway). With
+    nothing pending and the model tables present, nothing downstream is
     rewritten, so an update without new files changes nothing.
     """
     loc = Location(location)
     feed = feed.with_schemas(spark)
     ingest_trip_files(spark, feed, loc.table(BRONZE), loc.checkpoint(BRONZE), max_files_per_trigger)
     run_id = uuid.uuid4().hex
-    loads = clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                              loc.table(RULE_COUNTS), loc.checkpoint(SILVER), run_id)
+    clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
+                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), run_id)
+    loads = pending_loads(spark, loc)
     if loads:
         silver = read_silver(spark, loc, with_load=True)
         rebuild_dates(spark, loc, silver.where(F.col(LOAD).isin(loads)).select("pickup_date"))
     if loads or not exists(spark, loc.table(METRICS)):
         refresh_models(spark, loc, run_time, catalog, schema)
+    if loads:
+        mark_propagated(spark, loc, loads)
     return dataset_counts(spark, loc)
 
 
@@ -254,6 +279,7 @@ def refresh_for_files(spark: SparkSession, feed: TripFeed, location: str, files:
     changed = (read_silver(spark, loc, with_load=True).where(F.col(LOAD) == load_id)
                .select("pickup_date").distinct())
     rebuild_dates(spark, loc, changed)
+    mark_propagated(spark, loc, [load_id])
     return gold_date_counts(spark, loc, changed)
 
 

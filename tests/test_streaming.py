@@ -186,3 +186,22 @@ def test_streaming_location_metrics_equal_batch_across_restarts(spark, feed_dir)
     got = spark.read.parquet(loc.table("stream_gold")).select(*analytics.GOLD_COLUMNS[analytics.GOLD_HOURLY])
     expected = gold.hourly_location_metrics(cleaning.clean_trips(read_bronze(spark, feed)))
     assert sorted_rows(got) == sorted_rows(expected.select(*got.columns))
+
+
+def test_update_finishes_what_a_stopped_update_left(spark, feed_dir):
+    from cabmeter.streaming.ingest import ingest_trip_files
+    from cabmeter.streaming.silver import clean_trip_stream
+
+    write_file(feed_dir, "yellow_tripdata_2024-01.parquet", month_rows(1, [1, 2], per_day=5))
+    feed = make_feed(feed_dir).with_schemas(spark)
+    L = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
+    # An update that stopped right after the silver stream committed its batch.
+    ingest_trip_files(spark, feed, L.table(analytics.BRONZE), L.checkpoint(analytics.BRONZE))
+    clean_trip_stream(spark, L.table(analytics.BRONZE), L.table(analytics.SILVER), L.table(analytics.QUARANTINE),
+                      L.table(analytics.RULE_COUNTS), L.checkpoint(analytics.SILVER), "stopped")
+    assert analytics.read_gold(spark, L, analytics.GOLD_HOURLY).count() == 0
+    analytics.run_analytics_update(spark, feed, L.root, "2024-02-01")
+    expected = gold.hourly_location_metrics(cleaning.clean_trips(read_bronze(spark, feed)))
+    assert sorted_rows(analytics.read_gold(spark, L, analytics.GOLD_HOURLY)) == \
+        sorted_rows(expected.select(*analytics.GOLD_COLUMNS[analytics.GOLD_HOURLY]))
+    assert analytics.pending_loads(spark, L) == []
