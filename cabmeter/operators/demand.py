@@ -160,9 +160,9 @@ def pickup_collision_report(raw: DataFrame) -> DataFrame:
     map-side partial count, then each (second, zone) key yields its removed
     copies of the kept (smallest) trip_id and its merged distinct trips.
     """
-    # Both key-level aggregations group by (second, zone) plus at most trip_id, so
-    # one hash exchange on (second, zone) serves both.
-    valid = valid_demand_trips(raw).select(*DEDUP_KEYS, "trip_id").repartition(*DEDUP_KEYS)
+    # Each level is a partial-then-final aggregate, so copies of one record and
+    # crowded (second, zone) keys are combined in every task before a shuffle.
+    valid = valid_demand_trips(raw)
     per_trip = valid.groupBy(*DEDUP_KEYS, "trip_id").agg(F.count(F.lit(1)).alias("copies"))
     per_key = per_trip.groupBy(*DEDUP_KEYS).agg(
         F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("trips"),

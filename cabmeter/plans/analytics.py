@@ -50,6 +50,19 @@ GOLD_TABLES = (GOLD_HOURLY, GOLD_DAILY, GOLD_ROUTES)
 DEFAULT_CATALOG = "main"
 DEFAULT_SCHEMA = "taxi_analytics"
 
+# Table descriptions registered with the catalog when the caller names a table prefix.
+DESCRIPTIONS = {
+    BRONZE: "Trip records as delivered, every file of every schema group, converted to the declared types",
+    SILVER: "Trips with a vendor that pass the cleaning rules, with time, distance, location and flag features",
+    GOLD_HOURLY: "Trips, means, revenue and airport shares per pickup date, hour and pickup zone",
+    GOLD_DAILY: "Trips, means, revenue, distinct zones and card and cash shares per date, weekday and day part",
+    GOLD_ROUTES: "Per pickup date and directed zone pair with at least five trips: counts, means, duration range",
+    TRAINING: "Plausible silver rides with the fare target and a repeatable split by pickup date and zone",
+    METRICS: "RMSE, MAE and correlation of the fixed-weight fare formula on the held-out trips",
+    REGISTRY: "The current fare model: name, version, status, location and metrics",
+    PREDICTIONS: "The 1,000 held-out trips with the smallest trip_id, scored, with errors and error flags",
+}
+
 SILVER_COLUMNS = TRIP_COLUMNS + [
     "trip_duration_minutes", "speed_mph", "pickup_hour", "pickup_day_of_week", "pickup_date",
     "time_of_day", "is_airport_pickup", "is_airport_dropoff", "trip_category", "peak_hour_flag",
@@ -216,9 +229,13 @@ def mark_propagated(spark: SparkSession, loc: Location, loads: list[str]) -> Non
 
 def run_analytics_update(spark: SparkSession, feed: TripFeed, location: str,
                          run_time: dt.datetime | str | None = None, catalog: str = DEFAULT_CATALOG,
-                         schema: str = DEFAULT_SCHEMA, max_files_per_trigger: int | None = None) -> DataFrame:
+                         schema: str = DEFAULT_SCHEMA, max_files_per_trigger: int | None = None,
+                         table_prefix: str | None = None) -> DataFrame:
     """One pipeline update over every file seen so far; returns each dataset's row count.
 
+    With ``table_prefix`` the nine tables are also registered in the catalog as
+    ``<prefix><dataset>`` with their descriptions.
+
     Streams resume from their checkpoints, so only new files are read. Gold and
     training partitions are rebuilt for the dates of every silver load not yet
     propagated (new ones, and any left by an update that stopped midway). With
@@ -239,9 +256,20 @@ def run_analytics_update(spark: SparkSession, feed: TripFeed, location: str,
         refresh_models(spark, loc, run_time, catalog, schema)
     if loads:
         mark_propagated(spark, loc, loads)
+    if table_prefix is not None:
+        register_tables(spark, loc, table_prefix)
     return dataset_counts(spark, loc)
 
 
+def register_tables(spark: SparkSession, loc: Location, prefix: str) -> None:
+    """Register the stored tables with the session catalog, each with its description."""
+    for name in ANALYTICS_TABLES:
+        if exists(spark, loc.table(name)):
+            spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
+            spark.catalog.createTable(f"{prefix}{name}", path=loc.table(name), source="parquet",
+                                      schema=stored_schema(spark, name), description=DESCRIPTIONS[name])
+
+
 def run_full_refresh(spark: SparkSession, feed: TripFeed, root: str,
                      run_time: dt.datetime | str | None = None, catalog: str = DEFAULT_CATALOG,
                      schema: str = DEFAULT_SCHEMA) -> tuple[str, DataFrame]:

@@ -205,3 +205,13 @@ def test_update_finishes_what_a_stopped_update_left(spark, feed_dir):
     assert sorted_rows(analytics.read_gold(spark, L, analytics.GOLD_HOURLY)) == \
         sorted_rows(expected.select(*analytics.GOLD_COLUMNS[analytics.GOLD_HOURLY]))
     assert analytics.pending_loads(spark, L) == []
+
+
+def test_registered_tables_carry_descriptions(spark, feed_dir):
+    write_file(feed_dir, "yellow_tripdata_2024-01.parquet", month_rows(1, [1], per_day=3))
+    L = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
+    analytics.run_analytics_update(spark, make_feed(feed_dir), L.root, "2024-02-01", table_prefix="t_")
+    described = {t.name: t.description for t in spark.catalog.listTables() if t.name.startswith("t_")}
+    assert described["t_gold_hourly_location_metrics"] == analytics.DESCRIPTIONS[analytics.GOLD_HOURLY]
+    assert spark.table("t_silver_taxi_features").count() == \
+        cleaning.clean_trips(read_bronze(spark, make_feed(feed_dir))).count()
