@@ -6,15 +6,28 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from pyspark.sql import types as T
+
+from cabmeter.schema import TRIP_FIELDS, TRIP_SCHEMA
 from cabmeter.sources.trips import FileGroup, TripFeed
 
-# File groups of the trip feed: current-schema files and the older-schema files.
-TRIP_GROUPS = (("yellow_trips", "yellow_trips.parquet"), ("yellow_trips_2023", "yellow_trips_2023.parquet"))
+# Layout of the older monthly files: wider integer and double columns, lower-case airport fee.
+OLDER_TYPES = {"VendorID": T.LongType(), "PULocationID": T.LongType(), "DOLocationID": T.LongType(),
+               "passenger_count": T.DoubleType(), "RatecodeID": T.DoubleType()}
+OLDER_SCHEMA = T.StructType([
+    T.StructField("airport_fee" if name == "Airport_fee" else name, OLDER_TYPES.get(name, dtype), True)
+    for name, dtype in TRIP_FIELDS
+])
+# File groups of the trip feed: name, file name pattern and stored layout.
+TRIP_GROUPS = (
+    ("yellow_trips", "yellow_trips.parquet", TRIP_SCHEMA),
+    ("yellow_trips_2023", "yellow_trips_2023.parquet", OLDER_SCHEMA),
+)
 EVENT_LOG = "pipeline_events.parquet"
 
 
 def trip_feed(data_dir: str) -> TripFeed:
-    return TripFeed(tuple(FileGroup(name, data_dir, pattern) for name, pattern in TRIP_GROUPS))
+    return TripFeed(tuple(FileGroup(name, data_dir, pattern, stored) for name, pattern, stored in TRIP_GROUPS))
 
 
 def event_log_path(data_dir: str) -> str:

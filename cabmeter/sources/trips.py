@@ -123,8 +123,10 @@ def file_schema_report(spark: SparkSession, feed: TripFeed) -> DataFrame:
 
     reports = []
     for g in feed.groups:
-        stored = g.schema(spark)
-        df = read_group(spark, g)
+        # What the files hold, whatever layout the group declares.
+        actual = FileGroup(g.name, g.directory, g.pattern)
+        stored = actual.schema(spark)
+        df = read_group(spark, actual)
         checks = []
         meta = []
         for fld in stored.fields:
