@@ -209,21 +209,27 @@ def airport_trip_summary(silver: DataFrame) -> DataFrame:
     )
 
 
-def daily_zone_reach_approx(silver: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimates of distinct pickup zones, dropoff zones and routes per date.
-
-    The sketch is a fixed-size buffer per date (4096 registers at the default
-    2% relative standard deviation), merged map-side, so the shuffle carries one
-    sketch per date per task whatever the input size. Small counts fall in the
-    sketch's linear-counting range and come out nearly exact.
+def daily_zone_reach_approx(silver: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """HyperLogLog estimates of distinct pickup zones, dropoff zones and routes per date.
+
+    Uses the DataSketches HLL sketch (``hll_sketch_agg``): below a few thousand
+    values it keeps exact coupon lists, so small daily counts come out exact; at
+    ``lg_config_k`` 14 the relative error of large counts is under 1%. A sketch
+    is a bounded buffer per date, merged map-side, so the shuffle carries one
+    sketch per date per task whatever the input size. Routes are keyed by a
+    64-bit hash of the zone pair.
     """
     pu, do = F.col("PULocationID"), F.col("DOLocationID")
-    route = F.when(pu.isNotNull() & do.isNotNull(), F.struct(pu, do))
+    route = F.when(pu.isNotNull() & do.isNotNull(), F.xxhash64(pu, do))
+
+    def estimate(c):
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_config_k))
+
     return silver.groupBy("pickup_date").agg(
         F.count(F.lit(1)).alias("trip_count"),
-        F.approx_count_distinct(pu, rsd).alias("approx_pickup_zones"),
-        F.approx_count_distinct(do, rsd).alias("approx_dropoff_zones"),
-        F.approx_count_distinct(route, rsd).alias("approx_routes"),
+        estimate(pu).alias("approx_pickup_zones"),
+        estimate(do).alias("approx_dropoff_zones"),
+        estimate(route).alias("approx_routes"),
     )
 
 
