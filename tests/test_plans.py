@@ -66,3 +66,24 @@ def test_stored_tables_prune_and_push_down(spark, data_root):
 def test_demand_file_selection_is_pushed_to_the_scan(spark, data_root):
     plan = plan_text(demand.demand_trip_cleaning(spark, f"{data_root}/sf0.001"))
     assert "StringStartsWith(source_file,yellow_tripdata_2024-)" in plan
+
+
+def test_cleaning_predicates_reach_the_scan(spark, data_root):
+    plan = plan_text(analytics.silver_trips(spark, f"{data_root}/sf0.001"))
+    pushed = plan.split("PushedFilters:")[1].split("\n")[0]
+    for f in ("GreaterThan(trip_distance,0.0)", "LessThan(fare_amount,500.0)", "IsNotNull(VendorID)"):
+        assert f in pushed, pushed
+
+
+def test_rebuild_reads_only_changed_date_partitions(spark, data_root):
+    from pyspark.sql import functions as F
+
+    loc = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
+    silver = cleaning.clean_trips(analytics.bronze_trips(spark, f"{data_root}/sf0.001"))
+    load = F.when(F.col("trip_id") % 7 == 0, "files-new").otherwise("files-old")
+    silver.withColumn("load", load).write.partitionBy("load", "pickup_date").parquet(loc.table(analytics.SILVER))
+    stored = analytics.read_silver(spark, loc, with_load=True)
+    assert "PartitionFilters: [isnotnull(pickup_date" in plan_text(stored.where(F.col("pickup_date") == "2024-01-05"))
+    changed = stored.where(F.col("load") == "files-new").select("pickup_date")
+    affected = analytics.read_silver(spark, loc).join(F.broadcast(changed.distinct()), "pickup_date", "left_semi")
+    assert "dynamicpruningexpression" in plan_text(affected)
