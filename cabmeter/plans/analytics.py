@@ -361,6 +361,27 @@ def summed_rule_counts(spark: SparkSession, loc: Location) -> DataFrame:
         "rule", F.col("checked_rows").cast("bigint"), F.col("failed_rows").cast("bigint"))
 
 
+def quality_report_by_run(spark: SparkSession, loc: Location) -> DataFrame:
+    """The per-rule quality report of every stored update (run), from its micro-batch counts."""
+    from cabmeter.functions.rules import ANALYTICS_RULES
+
+    counts = spark.read.parquet(loc.table(RULE_COUNTS))
+    per_run = counts.groupBy("run_id").agg(
+        F.sum("checked_rows").alias("checked_rows"),
+        *[F.sum(f"failed__{r.name}").alias(f"failed__{r.name}") for r in ANALYTICS_RULES],
+        F.sum("dropped_rows").alias("dropped_rows"))
+    rows = F.array(*[
+        F.struct(F.lit(r.name).alias("rule"), F.lit(r.action).alias("action"),
+                 F.col(f"failed__{r.name}").alias("failed_rows"))
+        for r in ANALYTICS_RULES
+    ])
+    return per_run.select("run_id", "checked_rows", "dropped_rows", F.explode(rows).alias("r")).select(
+        "run_id", "r.rule", "r.action", F.col("checked_rows").cast("bigint"),
+        F.col("r.failed_rows").cast("bigint").alias("failed_rows"),
+        F.try_divide(F.col("checked_rows") - F.col("r.failed_rows"), F.col("checked_rows")).alias("pass_rate"),
+        F.col("dropped_rows").cast("bigint"))
+
+
 def streaming_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream silver into the stateful hourly aggregation; return the gold table it keeps current."""
     from cabmeter.streaming.gold import maintain_location_metrics

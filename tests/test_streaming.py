@@ -215,3 +215,19 @@ def test_registered_tables_carry_descriptions(spark, feed_dir):
     assert described["t_gold_hourly_location_metrics"] == analytics.DESCRIPTIONS[analytics.GOLD_HOURLY]
     assert spark.table("t_silver_taxi_features").count() == \
         cleaning.clean_trips(read_bronze(spark, make_feed(feed_dir))).count()
+
+
+def test_quality_report_history_accumulates_per_update(spark, feed_dir):
+    write_file(feed_dir, "yellow_tripdata_2024-01.parquet", month_rows(1, [1], per_day=3))
+    feed = make_feed(feed_dir)
+    L = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
+    analytics.run_analytics_update(spark, feed, L.root, "2024-02-01")
+    write_file(feed_dir, "yellow_tripdata_2024-02.parquet",
+               month_rows(50, [2], per_day=2, source="yellow_tripdata_2024-02.parquet"))
+    analytics.run_analytics_update(spark, feed, L.root, "2024-02-02")
+    history = analytics.quality_report_by_run(spark, L).collect()
+    runs = {r.run_id for r in history}
+    assert len(runs) == 2 and len(history) == 18
+    total = sum(r.checked_rows for r in history if r.rule == "valid_fare")
+    vendor_rows = read_bronze(spark, feed).where(F.col("VendorID").isNotNull()).count()
+    assert total == vendor_rows
