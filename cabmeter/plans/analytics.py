@@ -412,14 +412,17 @@ def high_tip_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold hourly location metrics; ``run_analytics_update`` stores them partitioned by pickup_date."""
     return gold.hourly_location_metrics(silver_trips(spark, data_dir))
 
 
 def daily_time_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold daily time patterns; ``run_analytics_update`` stores them partitioned by pickup_date."""
     return gold.daily_time_patterns(silver_trips(spark, data_dir))
 
 
 def route_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold route metrics; ``run_analytics_update`` stores them partitioned by pickup_date."""
     return gold.route_metrics(silver_trips(spark, data_dir))
 
 
@@ -507,6 +510,7 @@ def analytics_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ modeling queries
 
 def training_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training set; ``run_analytics_update`` stores it partitioned by pickup_date."""
     return training_rows(spark, data_dir)
 
 
@@ -527,15 +531,18 @@ def feature_drift_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_evaluation(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Model metrics; ``run_analytics_update`` replaces the stored metrics table each run."""
     return evaluation.model_evaluation(training_rows(spark, data_dir), run_time)
 
 
 def model_registry(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Registry entry; ``run_analytics_update`` overwrites the stored one-row registry table."""
     metrics = evaluation.model_evaluation(training_rows(spark, data_dir), run_time)
     return evaluation.model_registry(metrics, DEFAULT_CATALOG, DEFAULT_SCHEMA, run_time)
 
 
 def fare_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predictions; ``run_analytics_update`` overwrites the stored predictions table."""
     return evaluation.fare_predictions(training_rows(spark, data_dir))
 
 
