@@ -84,8 +84,10 @@ def fare_predictions(training: DataFrame, n: int = PREDICTION_ROWS) -> DataFrame
 def error_distribution(predictions: DataFrame) -> DataFrame:
     """Mean, extremes, exact median and exact 95th percentile of the absolute error.
 
-    The input is the bounded predictions sample, so the exact percentile's
-    per-value buffer is bounded by its size.
+    All NULL when there are no rows. The input is the predictions sample, whose
+    size the ordered limit bounds, so Spark's exact ``percentile`` (which merges
+    the values of its one group in one task) stays within that bound; use
+    ``error_percentiles_approx`` over the whole held-out set.
     """
     e = F.col("absolute_error")
     return predictions.agg(F.avg(e).alias("avg_error"), F.max(e).alias("max_error"),
