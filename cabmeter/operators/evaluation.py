@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.functions.model import error_columns, error_metrics, fare_score, pearson, r_squared
+from cabmeter.functions.model import error_columns, error_metrics, fare_score, r_squared
 
 MODEL_TYPE = "simple_linear_model"
 MODEL_NAME = "taxi_fare_prediction_model"
@@ -154,5 +154,5 @@ def comparison_row(scored: DataFrame, model_type: str, score: str, target: str =
 __all__ = [
     "model_evaluation", "model_registry", "test_set_errors", "fare_predictions", "error_distribution",
     "error_percentiles_approx", "error_by_segment", "error_by_zone", "model_metrics_by_date",
-    "comparison_row", "pearson",
+    "comparison_row",
 ]

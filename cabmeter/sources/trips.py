@@ -119,7 +119,7 @@ def file_schema_report(spark: SparkSession, feed: TripFeed) -> DataFrame:
 
     One aggregate pass per group evaluates every column's lossless-conversion test.
     """
-    from cabmeter.schema import TRIP_FIELDS, lossless, match_column
+    from cabmeter.schema import TRIP_FIELDS, lossless
 
     reports = []
     for g in feed.groups:
