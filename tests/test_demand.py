@@ -85,3 +85,22 @@ def test_publish_rejects_null_and_refuses_repeated_keys(spark, tmp_path):
     assert spark.read.parquet(str(tmp_path / "rejected")).count() == 1
     with pytest.raises(demand.FeatureKeyError):
         publish_features(spark, feats.unionByName(feats), str(tmp_path / "features2"))
+
+
+def test_demand_update_rerun_gives_same_tables(spark, data_root):
+    import tempfile
+
+    from cabmeter.plans import demand as plans
+    from cabmeter.plans.layout import trip_feed
+    from cabmeter.plans.store import Location
+
+    loc = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
+    feed = trip_feed(f"{data_root}/sf0.001")
+    snapshots = []
+    for _ in range(2):
+        counts = plans.run_demand_update(spark, feed, loc.root, "2024-01-30", "2024-02-01 00:00:00", None)
+        tables = {n: sorted((tuple(r) for r in spark.read.parquet(loc.table(n)).collect()), key=repr)
+                  for n in plans.DEMAND_TABLES}
+        snapshots.append(({r.dataset: r.row_count for r in counts.collect()}, tables))
+    assert snapshots[0] == snapshots[1]
+    assert snapshots[0][0]["demand_features"] == len(snapshots[0][1]["demand_features"])
