@@ -47,6 +47,8 @@ PREDICTIONS = "ml_predictions"
 ANALYTICS_TABLES = (BRONZE, SILVER, GOLD_HOURLY, GOLD_DAILY, GOLD_ROUTES, TRAINING, METRICS, REGISTRY,
                     PREDICTIONS)
 GOLD_TABLES = (GOLD_HOURLY, GOLD_DAILY, GOLD_ROUTES)
+# Files per micro-batch of the update's streams: a backlog is processed in bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
 DEFAULT_CATALOG = "main"
 DEFAULT_SCHEMA = "taxi_analytics"
 
@@ -229,7 +231,7 @@ def mark_propagated(spark: SparkSession, loc: Location, loads: list[str]) -> Non
 
 def run_analytics_update(spark: SparkSession, feed: TripFeed, location: str,
                          run_time: dt.datetime | str | None = None, catalog: str = DEFAULT_CATALOG,
-                         schema: str = DEFAULT_SCHEMA, max_files_per_trigger: int | None = None,
+                         schema: str = DEFAULT_SCHEMA, max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER,
                          table_prefix: str | None = None) -> DataFrame:
     """One pipeline update over every file seen so far; returns each dataset's row count.
 
@@ -247,7 +249,8 @@ def run_analytics_update(spark: SparkSession, feed: TripFeed, location: str,
     ingest_trip_files(spark, feed, loc.table(BRONZE), loc.checkpoint(BRONZE), max_files_per_trigger)
     run_id = uuid.uuid4().hex
     clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), run_id)
+                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), run_id,
+                      max_files_per_trigger=max_files_per_trigger)
     loads = pending_loads(spark, loc)
     if loads:
         silver = read_silver(spark, loc, with_load=True)

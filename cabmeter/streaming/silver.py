@@ -49,7 +49,8 @@ def write_clean_load(featured: DataFrame, load_id: str, silver_path: str, quaran
 
 def clean_trip_stream(spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str,
                       counts_path: str, checkpoint: str, run_id: str,
-                      rules: tuple[Rule, ...] = ANALYTICS_RULES) -> list[str]:
+                      rules: tuple[Rule, ...] = ANALYTICS_RULES,
+                      max_files_per_trigger: int | None = None) -> list[str]:
     """Process every new bronze row into silver; return the load ids written by this run."""
     written: list[str] = []
 
@@ -61,7 +62,10 @@ def clean_trip_stream(spark: SparkSession, bronze_path: str, silver_path: str, q
         write_clean_load(featured, load_id, silver_path, quarantine_path, counts_path, run_id, rules)
         written.append(load_id)
 
-    query = (spark.readStream.schema(TRIP_SCHEMA).parquet(bronze_path)
+    reader = spark.readStream.schema(TRIP_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    query = (reader.parquet(bronze_path)
              .writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
