@@ -331,25 +331,30 @@ def gold_date_counts(spark: SparkSession, loc: Location, dates: DataFrame) -> Da
 def trip_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream every delivered file into a fresh bronze table and return the stored rows."""
     loc = Location(fresh_location(spark, "trip_file_ingest"))
-    ingest_trip_files(spark, trip_feed(data_dir).with_schemas(spark), loc.table(BRONZE), loc.checkpoint(BRONZE))
+    ingest_trip_files(spark, trip_feed(data_dir), loc.table(BRONZE), loc.checkpoint(BRONZE),
+                      MAX_FILES_PER_TRIGGER)
     return spark.read.parquet(loc.table(BRONZE)).select(*TRIP_COLUMNS)
 
 
 def trip_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream files to bronze, bronze to silver, and return the stored silver rows."""
     loc = Location(fresh_location(spark, "trip_feature_stream"))
-    ingest_trip_files(spark, trip_feed(data_dir).with_schemas(spark), loc.table(BRONZE), loc.checkpoint(BRONZE))
+    ingest_trip_files(spark, trip_feed(data_dir), loc.table(BRONZE), loc.checkpoint(BRONZE),
+                      MAX_FILES_PER_TRIGGER)
     clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex)
+                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex,
+                      max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     return read_silver(spark, loc)
 
 
 def stream_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver stream and sum its stored per-batch rule counts per rule."""
     loc = Location(fresh_location(spark, "stream_rule_counts"))
-    ingest_trip_files(spark, trip_feed(data_dir).with_schemas(spark), loc.table(BRONZE), loc.checkpoint(BRONZE))
+    ingest_trip_files(spark, trip_feed(data_dir), loc.table(BRONZE), loc.checkpoint(BRONZE),
+                      MAX_FILES_PER_TRIGGER)
     clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex)
+                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex,
+                      max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     return summed_rule_counts(spark, loc)
 
 
@@ -390,15 +395,17 @@ def streaming_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     from cabmeter.streaming.gold import maintain_location_metrics
 
     loc = Location(fresh_location(spark, "streaming_location_metrics"))
-    ingest_trip_files(spark, trip_feed(data_dir).with_schemas(spark), loc.table(BRONZE), loc.checkpoint(BRONZE))
+    ingest_trip_files(spark, trip_feed(data_dir), loc.table(BRONZE), loc.checkpoint(BRONZE),
+                      MAX_FILES_PER_TRIGGER)
     clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex)
+                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex,
+                      max_files_per_trigger=MAX_FILES_PER_TRIGGER)
     schema = silver_schema(spark)
     from pyspark.sql import types as T
     stream_schema = T.StructType(schema.fields + [T.StructField(LOAD, T.StringType()),
                                                   T.StructField("pickup_date", T.DateType())])
     maintain_location_metrics(spark, loc.table(SILVER), stream_schema, loc.table(GOLD_HOURLY),
-                              loc.checkpoint(GOLD_HOURLY))
+                              loc.checkpoint(GOLD_HOURLY), MAX_FILES_PER_TRIGGER)
     return read_gold(spark, loc, GOLD_HOURLY)
 
 
