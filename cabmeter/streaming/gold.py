@@ -2,17 +2,37 @@
 
 A streaming aggregation keeps one state row per (date, hour, zone) in the
 checkpointed state store, with no watermark, so a late trip for an old hour
-updates its group and is never dropped. After each micro-batch the complete
-current result (one row per group, independent of the input volume) replaces
-the gold table.
+updates its group and is never dropped. In update mode each micro-batch emits
+only the groups it changed, with their full current values; those rows replace
+their groups in the gold table, and only the date partitions they touch are
+rewritten (dynamic partition overwrite), so a late trip rewrites one old date.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabmeter.operators.gold import HOURLY_KEYS, hourly_location_aggregates, with_airport_shares
+from cabmeter.plans.store import exists, write_dynamic
+
+
+def merge_groups(spark: SparkSession, updated: DataFrame, gold_path: str) -> None:
+    """Replace the updated groups in the gold table, rewriting only their dates."""
+    if not exists(spark, gold_path):
+        write_dynamic(updated, gold_path)
+        return
+    dates = updated.select("pickup_date").distinct()
+    current = (spark.read.schema(updated.schema).parquet(gold_path)
+               .join(F.broadcast(dates), "pickup_date", "left_semi"))
+    same_group = None
+    for k in HOURLY_KEYS:
+        c = F.col(f"cur.{k}").eqNullSafe(F.col(f"upd.{k}"))
+        same_group = c if same_group is None else same_group & c
+    kept = current.alias("cur").join(updated.select(*HOURLY_KEYS).alias("upd"), same_group, "left_anti")
+    write_dynamic(kept.unionByName(updated), gold_path)
 
 
 def maintain_location_metrics(spark: SparkSession, silver_path: str, silver_schema: T.StructType,
@@ -25,8 +45,11 @@ def maintain_location_metrics(spark: SparkSession, silver_path: str, silver_sche
     state = silver.groupBy(*HOURLY_KEYS).agg(*hourly_location_aggregates())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with_airport_shares(batch).write.mode("overwrite").partitionBy("pickup_date").parquet(gold_path)
+        # The changed groups of one batch: at most one row per (date, hour, zone).
+        updated = with_airport_shares(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        merge_groups(spark, updated, gold_path)
+        updated.unpersist()
 
-    query = (state.writeStream.outputMode("complete").foreachBatch(publish)
+    query = (state.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
