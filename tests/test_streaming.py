@@ -231,3 +231,16 @@ def test_quality_report_history_accumulates_per_update(spark, feed_dir):
     total = sum(r.checked_rows for r in history if r.rule == "valid_fare")
     vendor_rows = read_bronze(spark, feed).where(F.col("VendorID").isNotNull()).count()
     assert total == vendor_rows
+
+
+def test_merge_replaces_updated_groups_null_zone_included(spark):
+    from cabmeter.streaming.gold import merge_groups
+
+    path = tempfile.mkdtemp(prefix="gold-", dir="/tmp") + "/t"
+    schema = "pickup_date date, pickup_hour int, PULocationID int, trip_count bigint"
+    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+    merge_groups(spark, spark.createDataFrame([(d1, 8, None, 1), (d1, 8, 5, 2), (d2, 9, 5, 3)], schema), path)
+    merge_groups(spark, spark.createDataFrame([(d1, 8, None, 4)], schema), path)
+    got = sorted((tuple(r) for r in spark.read.parquet(path).select("pickup_date", "pickup_hour", "PULocationID",
+                                                                   "trip_count").collect()), key=repr)
+    assert got == sorted([(d1, 8, None, 4), (d1, 8, 5, 2), (d2, 9, 5, 3)], key=repr)
