@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.storage import stored
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
+#: Keys are compared by these bits, which is enough to tell them apart; the others are left to the caller's marks.
+SIGNIFICANT = ~np.uint64(0xFF)
 #: Blocks of group g have numbers that leave g when divided by this.
 GROUPS = 3
 

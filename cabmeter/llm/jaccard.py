@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.llm.blocks import answered, count_keys, dealt_into_blocks, distinct_counts
+from cabmeter.llm.blocks import SIGNIFICANT, answered, count_keys, dealt_into_blocks, distinct_counts
 from cabmeter.llm.components import components
 from cabmeter.llm.storage import stored
 from cabmeter.llm.text import mix, shingles
@@ -37,15 +37,16 @@ def shingled(documents: DataFrame, size: int, percent: int) -> DataFrame:
     ``grams`` is the whole set, kept only with them.
     """
     blocks, n = dealt_into_blocks(documents.select("doc_id", "text"))
-    answers = count_keys(blocks.select("block", "text"), n, lambda t: np.concatenate([np.zeros(0, np.uint64), *sets_of(t["text"], size)]), "ngram-counts")
+    keys_of = lambda sets: np.concatenate([np.zeros(0, np.uint64), *sets]) & SIGNIFICANT
+    answers = count_keys(blocks.select("block", "text"), n, lambda table: keys_of(sets_of(table["text"], size)), "ngram-counts")
 
     def described(left: pa.Table, right: pa.Table) -> pa.Table:
         sets, counts = sets_of(left["text"], size), answered(right, 0)
-        keys = distinct_counts(np.concatenate([np.zeros(0, np.uint64), *sets]))[0]
+        keys = distinct_counts(keys_of(sets))[0]
         nodes, first, grams = [], [], []
         for own in sets:
             nodes.append(int(mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(len(own))]))[0].view(np.int64)))
-            held = counts[np.searchsorted(keys, own)]
+            held = counts[np.searchsorted(keys, own & SIGNIFICANT)]
             looked_at = len(own) - -(-percent * len(own) // 100) + 1
             sole = int((held == 1).sum())
             if len(own) and sole < looked_at:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.llm.blocks import GROUPS, answered, count_keys, dealt_into_blocks, distinct_counts
+from cabmeter.llm.blocks import GROUPS, SIGNIFICANT, answered, count_keys, dealt_into_blocks, distinct_counts
 from cabmeter.llm.text import MULTIPLIER, mix, word_hashes
 
 #: Stands for the end of a text and, as a context, for its start.
@@ -36,8 +36,7 @@ def text_tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def token_keys(tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Even keys for tokens and odd ones for pairs."""
-    one = np.uint64(1)
-    return tokens & ~one, mix(before * np.uint64(MULTIPLIER) + tokens) | one
+    return tokens & SIGNIFICANT, mix(before * np.uint64(MULTIPLIER) + tokens) & SIGNIFICANT | np.uint64(1)
 
 
 def all_keys(table: pa.Table) -> np.ndarray:
