@@ -48,10 +48,11 @@ def distinct_counts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.diff(np.append(first, len(keys)))
 
 
-def count_keys(blocks: DataFrame, ranges: int, keys_of: Callable[[pa.Table], np.ndarray], job: str) -> DataFrame:
+def count_keys(blocks: DataFrame, ranges: int, keys_of: Callable[[pa.Table], np.ndarray], wanted: tuple[tuple[tuple[int, ...], ...], ...],
+               job: str) -> DataFrame:
     """(block, range, counts, distinct, total) with the totals of each block's distinct keys in ascending order.
 
-    ``counts`` holds one array for each group of blocks. The rows with block -1 have, by range, the number of distinct
+    ``wanted`` says by group what its blocks are told: each entry of ``counts`` sums over some groups. The rows with block -1 have, by range, the number of distinct
     even keys outside group 0 and the sum of their counts.
     """
     width = (1 << 64) // ranges + 1
@@ -78,7 +79,9 @@ def count_keys(blocks: DataFrame, ranges: int, keys_of: Callable[[pa.Table], np.
         even = (keys & np.uint64(1) == 0) & (totals[1:].sum(axis=0) > 0)
         return pa.table({
             "block": pa.array([*blocks, -1], pa.int64()), "range": pa.array([place] * (len(blocks) + 1), pa.int32()),
-            "counts": pa.array([[packed(own[at]) for own in totals] for at in places] + [None], pa.list_(pa.binary())),
+            "counts": pa.array(
+                [[packed(totals[list(groups)][:, at].sum(axis=0)) for groups in wanted[block % GROUPS]] for block, at in zip(blocks, places, strict=True)] + [None],
+                pa.list_(pa.binary())),
             "distinct": pa.array([0] * len(blocks) + [int(even.sum())], pa.int64()),
             "total": pa.array([0] * len(blocks) + [int(totals[1:, even].sum())], pa.int64())})
 
@@ -87,7 +90,7 @@ def count_keys(blocks: DataFrame, ranges: int, keys_of: Callable[[pa.Table], np.
         answer, "block long, range int, counts array<binary>, distinct long, total long"), job)
 
 
-def answered(answers: pa.Table, group: int) -> np.ndarray:
-    """A group's counts for a block's distinct keys."""
+def answered(answers: pa.Table, entry: int) -> np.ndarray:
+    """One entry of what a block is told about its distinct keys."""
     rows = answers.select(["range", "counts"]).sort_by("range")["counts"].to_pylist()
-    return np.concatenate([unpacked(row[group], np.int64) for row in rows]) if rows else np.zeros(0, np.int64)
+    return np.concatenate([unpacked(row[entry], np.int64) for row in rows]) if rows else np.zeros(0, np.int64)

@@ -38,7 +38,7 @@ def shingled(documents: DataFrame, size: int, percent: int) -> DataFrame:
     """
     blocks, n = dealt_into_blocks(documents.select("doc_id", "text"))
     keys_of = lambda sets: np.concatenate([np.zeros(0, np.uint64), *sets]) & SIGNIFICANT
-    answers = count_keys(blocks.select("block", "text"), n, lambda table: keys_of(sets_of(table["text"], size)), "ngram-counts")
+    answers = count_keys(blocks.select("block", "text"), n, lambda table: keys_of(sets_of(table["text"], size)), (((0,),),), "ngram-counts")
 
     def described(left: pa.Table, right: pa.Table) -> pa.Table:
         sets, counts = sets_of(left["text"], size), answered(right, 0)

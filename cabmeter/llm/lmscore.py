@@ -23,6 +23,9 @@ BUCKETS = 40
 GRAIN = 4
 ROUNDS = 60
 OUTSIDE, WEIGHING, COUNTING = range(3)
+#: All blocks are told the counts of everything learned; those that set the weights also the counts without them.
+ALL_LEARNED, WITHOUT_OWN = range(2)
+TOLD = (((WEIGHING, COUNTING),), ((WEIGHING, COUNTING), (COUNTING,)), ((WEIGHING, COUNTING),))
 
 
 def text_tokens(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,12 +52,12 @@ def bucket_of(counts: np.ndarray) -> np.ndarray:
     return np.minimum(np.frexp(counts.astype(float))[1], BUCKETS - 1)
 
 
-def estimates(documents: pa.Table, answers: pa.Table, groups: tuple[int, ...]) -> tuple[np.ndarray, ...]:
+def estimates(documents: pa.Table, answers: pa.Table, entry: int) -> tuple[np.ndarray, ...]:
     """Token bounds, and for each token the counts of the pair, of its first word and of the token."""
     bounds, tokens, before = text_tokens(documents["text"])
     single, pair = token_keys(tokens, before)
     keys, _ = distinct_counts(np.concatenate([single, pair]))
-    counts = sum(answered(answers, group) for group in groups)
+    counts = answered(answers, entry)
     own = counts[np.searchsorted(keys, single)]
     first = np.empty_like(own)
     first[1:] = own[:-1]
@@ -93,13 +96,13 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     group = F.when(~learns, OUTSIDE).when(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(10)) == 0, WEIGHING).otherwise(COUNTING)
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), learns.alias("learns"))
     blocks, n_blocks = dealt_into_blocks(texts, group)
-    answers = count_keys(blocks.select("block", "text"), n_blocks, all_keys, "text-model-counts")
+    answers = count_keys(blocks.select("block", "text"), n_blocks, all_keys, TOLD, "text-model-counts")
     distinct, total = answers.where("block = -1").agg(F.coalesce(F.sum("distinct"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0))).first()
     answers = answers.select("block", "range", "counts")
     even_share = 1 / (distinct + 1)
 
     def cells(left: pa.Table, right: pa.Table) -> pa.Table:
-        _, pair, first, own = estimates(left, right, (COUNTING,))
+        _, pair, first, own = estimates(left, right, WITHOUT_OWN)
         grain = lambda share: np.where(share > 0, np.maximum(0, np.rint(GRAIN * np.log2(np.maximum(share, 1e-300) / even_share))), -1).astype(np.int64)
         codes, n = distinct_counts((bucket_of(first) << 40) + ((grain(pair / np.maximum(first, 1)) + 1) << 20) + grain(own / max(total, 1)) + 1)
         return pa.table({"code": codes, "n": n})
@@ -113,7 +116,7 @@ def score_texts(documents: DataFrame, learns: Column) -> DataFrame:
     weights = learned_weights([(r.code >> 40, (r.code >> 20 & 0xFFFFF) - 1, (r.code & 0xFFFFF) - 1, r.n) for r in by_cell])
 
     def scored(left: pa.Table, right: pa.Table) -> pa.Table:
-        bounds, pair, first, own = estimates(left, right, (WEIGHING, COUNTING))
+        bounds, pair, first, own = estimates(left, right, ALL_LEARNED)
         trust = weights[bucket_of(first)]
         chance = trust[:, 0] * pair / np.maximum(first, 1) + trust[:, 1] * own / max(total, 1) + trust[:, 2] * even_share
         base = np.log10((own + 0.1) / (total + 0.1 * (distinct + 1)))
