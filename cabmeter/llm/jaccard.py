@@ -1,7 +1,8 @@
 """Groups of documents whose sets of word n-grams are alike: an exact Jaccard join with prefix trees.
 
-1. N-grams are ordered by how many documents hold them, rarest first. Two similar sets must share one of their first few
-   n-grams, and one that a single document holds can't be it; most documents have nothing left to look for.
+1. N-grams have one order for all documents: a part of them, picked by hash, by how many documents hold them, rarest
+   first; then the others. Two similar sets must share one of their first few n-grams, and one that a single document
+   holds can't be it; most documents have nothing left to look for.
 2. Documents with equal sets are joined first, so thousands of copies are one set from then on.
 3. Sets that are connected through shared first n-grams form a cluster. A prefix tree joins each cluster.
 4. A large cluster is cut into parts. Each part meets the first one, which connects most of a group of near copies; then
@@ -37,7 +38,14 @@ def shingled(documents: DataFrame, size: int, percent: int) -> DataFrame:
     ``grams`` is the whole set, kept only with them.
     """
     blocks, n = dealt_into_blocks(documents.select("doc_id", "text"))
-    keys_of = lambda sets: np.concatenate([np.zeros(0, np.uint64), *sets]) & SIGNIFICANT
+    # More than twice the n-grams that are looked at, so that nearly all of these have a count.
+    counted_share = np.uint64(min(256, 256 * 5 * (100 - percent) // 200 + 1))
+    is_counted = lambda grams: (grams >> np.uint64(8)) & np.uint64(0xFF) < counted_share
+
+    def keys_of(sets: list[np.ndarray]) -> np.ndarray:
+        grams = np.concatenate([np.zeros(0, np.uint64), *sets])
+        return grams[is_counted(grams)] & SIGNIFICANT
+
     answers = count_keys(blocks.select("block", "text"), n, lambda table: keys_of(sets_of(table["text"], size)), (((0,),),), "ngram-counts")
 
     def described(left: pa.Table, right: pa.Table) -> pa.Table:
@@ -46,7 +54,9 @@ def shingled(documents: DataFrame, size: int, percent: int) -> DataFrame:
         nodes, first, grams = [], [], []
         for own in sets:
             nodes.append(int(mix(np.array([mix(own).sum(dtype=np.uint64) + np.uint64(len(own))]))[0].view(np.int64)))
-            held = counts[np.searchsorted(keys, own & SIGNIFICANT)]
+            counted = is_counted(own)
+            held = np.full(len(own), np.iinfo(np.int64).max)
+            held[counted] = counts[np.searchsorted(keys, own[counted] & SIGNIFICANT)]
             looked_at = len(own) - -(-percent * len(own) // 100) + 1
             sole = int((held == 1).sum())
             if len(own) and sole < looked_at:
