@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -84,7 +86,8 @@ def tree_links(tasks: DataFrame, percent: int) -> DataFrame:
         found = [(node, nodes[root]) for node, root in zip(nodes, roots, strict=True) if nodes[root] != node]
         return pa.table([pa.array(side, pa.int64()) for side in zip(*found, strict=True)] or [pa.array([], pa.int64())] * 2, names=["a", "b"])
 
-    return tasks.groupBy("cluster", "part", "other").applyInArrow(joined, "a long, b long")
+    # Joins before this deal by cluster alone, which would leave a large one to a single task.
+    return tasks.repartition("cluster", "part", "other").groupBy("cluster", "part", "other").applyInArrow(joined, "a long, b long")
 
 
 def links_in_clusters(members: DataFrame, percent: int) -> DataFrame:
@@ -111,7 +114,7 @@ def links_in_clusters(members: DataFrame, percent: int) -> DataFrame:
         large.join(chunks, "cluster").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select(columns).withColumn("asks", F.lit(False)))
     # A set that asks may also lie in the part that it asks.
-    met = asking.union(asked).groupBy("cluster", "part", "other", "node").agg(F.first("grams").alias("grams"), F.max("asks").alias("asks"))
+    met = asking.union(asked).repartition("cluster", "part", "other").groupBy("cluster", "part", "other", "node").agg(F.first("grams").alias("grams"), F.max("asks").alias("asks"))
     return links.union(stored(tree_links(met, percent), "ngram-further-links"))
 
 
@@ -125,8 +128,13 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     sets = shingled(documents, size, percent)
     ids = sets.where("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("least"))
     grams = sets.where("grams is not null")
-    distinct = stored(grams.groupBy("node").agg(F.first("first_grams").alias("first_grams"), F.first("grams").alias("grams")), "ngram-distinct-sets")
-    by_gram = distinct.select("node", F.explode("first_grams").alias("gram"))
+    distinct = stored(grams.groupBy("node").agg(
+        F.first("first_grams").alias("first_grams"), F.first("grams").alias("grams"), F.first("n_shingles").alias("n")), "ngram-distinct-sets")
+    # Sizes of similar sets lie in the same class or in two that follow each other.
+    size_class = F.floor(F.log("n") / math.log(100 / percent) + 1e-9) if percent < 100 else F.col("n")
+    classes = F.array(size_class, size_class + 1)
+    by_gram = (distinct.select("node", classes.alias("classes"), F.explode("first_grams").alias("gram"))
+               .select("node", F.explode(F.transform("classes", lambda c: F.xxhash64("gram", c))).alias("gram")))
     meeting = by_gram.groupBy("gram").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b != most")
     shared = by_gram.join(meeting, "gram").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     clusters = components(shared, "ngram-clusters").withColumnRenamed("label", "cluster")
