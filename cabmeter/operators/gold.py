@@ -261,17 +261,17 @@ def route_history_features(silver: DataFrame, days: int = 7) -> DataFrame:
                     "route_avg_fare_prior_7d"))
 
 
-# A card tip above this share of the fare counts as a high tip.
-HIGH_TIP_SHARE = 0.2
+# A card tip above this many dollars counts as a high tip.
+HIGH_TIP = 5.0
 
 
-def high_tip_trips(silver: DataFrame, share: float = HIGH_TIP_SHARE) -> DataFrame:
-    """Per pickup zone and hour: card trips, those tipping above ``share`` of the fare, and their share.
+def high_tip_trips(silver: DataFrame, high_tip: float = HIGH_TIP) -> DataFrame:
+    """Per pickup zone and hour: card trips, those tipping more than ``high_tip`` dollars, and their share.
 
     Only card trips record tips, so cash trips are left out of both counts.
     """
     card = silver.where(F.col("payment_type") == 1)
-    high = F.col("tip_amount") > F.col("fare_amount") * share
+    high = F.col("tip_amount") > high_tip
     agg = card.groupBy("PULocationID", "pickup_hour").agg(
         F.count(F.lit(1)).alias("card_trips"), F.count_if(high).alias("high_tip_trips"),
         F.avg("tip_amount").alias("avg_tip"))

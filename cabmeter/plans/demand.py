@@ -33,7 +33,7 @@ FEATURE_COLUMNS = ["pickup_zone", "demand_mean", "demand_std", "demand_last_7d_m
 
 
 def load_raw(spark: SparkSession, feed: TripFeed) -> DataFrame:
-    return monthly_files(read_bronze(spark, feed), DEMAND_YEAR)
+    return monthly_files(read_bronze(spark, feed.of_year(DEMAND_YEAR)), DEMAND_YEAR)
 
 
 def publish_features(spark: SparkSession, features: DataFrame, path: str, table_name: str | None = None,

@@ -18,16 +18,16 @@ OLDER_SCHEMA = T.StructType([
     T.StructField("airport_fee" if name == "Airport_fee" else name, OLDER_TYPES.get(name, dtype), True)
     for name, dtype in TRIP_FIELDS
 ])
-# File groups of the trip feed: name, file name pattern and stored layout.
+# File groups of the trip feed: name, file or folder name, stored layout and years of the monthly files.
 TRIP_GROUPS = (
-    ("yellow_trips", "yellow_trips.parquet", TRIP_SCHEMA),
-    ("yellow_trips_2023", "yellow_trips_2023.parquet", OLDER_SCHEMA),
+    ("yellow_trips", "yellow_trips.parquet", TRIP_SCHEMA, (2024,)),
+    ("yellow_trips_2023", "yellow_trips_2023.parquet", OLDER_SCHEMA, (2023,)),
 )
 EVENT_LOG = "pipeline_events.parquet"
 
 
 def trip_feed(data_dir: str) -> TripFeed:
-    return TripFeed(tuple(FileGroup(name, data_dir, pattern, stored) for name, pattern, stored in TRIP_GROUPS))
+    return TripFeed(tuple(FileGroup(name, data_dir, pattern, stored, years) for name, pattern, stored, years in TRIP_GROUPS))
 
 
 def event_log_path(data_dir: str) -> str:

@@ -9,7 +9,7 @@ Parquet files with drifted types never need schema merging.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +22,9 @@ from cabmeter.schema import TRIP_SCHEMA, conform_trips
 
 @dataclass(frozen=True)
 class FileGroup:
-    """Files in ``directory`` whose names match ``pattern``, all with one stored schema.
+    """What ``pattern`` matches in ``directory``: files, or folders of part files, all with one stored schema.
 
+    ``years`` names the years of the group's monthly files, where the caller knows them.
     ``stored_schema`` is the schema the files were written with; when omitted it is
     read once from the group's files (never per file).
     """
@@ -32,6 +33,16 @@ class FileGroup:
     directory: str
     pattern: str = "*.parquet"
     stored_schema: T.StructType | None = None
+    years: tuple[int, ...] = ()
+
+    @property
+    def path(self) -> str:
+        return f"{self.directory}/{self.pattern}"
+
+    @property
+    def may_be_empty(self) -> bool:
+        """A pattern can wait for its first file; a plain name must exist."""
+        return any(sign in self.pattern for sign in "*?[{")
 
     def schema(self, spark: SparkSession) -> T.StructType:
         """The stored schema; a group with no file yet is taken to use the declared schema.
@@ -42,9 +53,9 @@ class FileGroup:
         if self.stored_schema is not None:
             return self.stored_schema
         try:
-            return spark.read.option("pathGlobFilter", self.pattern).parquet(self.directory).schema
+            return spark.read.parquet(self.path).schema
         except AnalysisException as exc:
-            if exc.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
+            if self.may_be_empty and exc.getCondition() in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
                 return TRIP_SCHEMA
             raise
 
@@ -57,15 +68,22 @@ class TripFeed:
 
     def with_schemas(self, spark: SparkSession) -> "TripFeed":
         """Pin each group's stored schema so later reads and streams reuse it."""
-        return TripFeed(tuple(
-            FileGroup(g.name, g.directory, g.pattern, g.schema(spark)) for g in self.groups
-        ))
+        return TripFeed(tuple(replace(g, stored_schema=g.schema(spark)) for g in self.groups))
+
+    def of_year(self, year: int) -> "TripFeed":
+        """The groups that may hold monthly files of ``year``, so that no other is scanned."""
+        return TripFeed(tuple(g for g in self.groups if not g.years or year in g.years))
 
 
 def read_group(spark: SparkSession, group: FileGroup) -> DataFrame:
     """Batch read of one file group, as stored."""
-    return (spark.read.schema(group.schema(spark))
-            .option("pathGlobFilter", group.pattern).parquet(group.directory))
+    schema = group.schema(spark)
+    try:
+        return spark.read.schema(schema).parquet(group.path)
+    except AnalysisException as exc:
+        if group.may_be_empty and exc.getCondition() == "PATH_NOT_FOUND":
+            return spark.createDataFrame([], schema)
+        raise
 
 
 def read_bronze(spark: SparkSession, feed: TripFeed) -> DataFrame:
@@ -86,10 +104,14 @@ def stream_bronze(spark: SparkSession, feed: TripFeed, max_files_per_trigger: in
     """
     frames = []
     for g in feed.groups:
-        reader = spark.readStream.schema(g.schema(spark)).option("pathGlobFilter", g.pattern)
+        path = g.path
+        if not g.may_be_empty:
+            read_group(spark, g)  # a stream would wait for a missing path without an error
+            path = f"{g.directory}/{{{g.pattern}}}"  # a stream takes a plain path for a folder, a pattern for either
+        reader = spark.readStream.schema(g.schema(spark))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        frames.append(conform_trips(reader.parquet(g.directory)))
+        frames.append(conform_trips(reader.parquet(path)))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
