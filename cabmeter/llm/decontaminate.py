@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabmeter.llm.text import ALPHANUMERIC, joined, word_hashes
+from cabmeter.llm.text import ALPHANUMERIC, in_slices, joined, word_hashes
 
 #: Bytes of benchmark text that tasks hold at once; a larger benchmark is joined in several passes.
 PASS_BYTES = 16 << 20
@@ -55,7 +55,7 @@ def word_counts(documents: DataFrame, wanted: np.ndarray) -> np.ndarray:
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(wanted) + 1, np.int64)
-        for batch in batches:
+        for batch in (part for batch in batches for part in in_slices(batch)):
             _, hashes = word_hashes(batch.column(0), ALPHANUMERIC)
             place = np.searchsorted(wanted, hashes)
             place[np.append(wanted, np.uint64(0))[place] != hashes] = len(wanted)
@@ -135,7 +135,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, size: in
         windows = documents.sparkSession.sparkContext.broadcast(windows_by_anchor(documents, items, size))
 
         def joined_to(batches: Iterator[pa.RecordBatch], windows=windows, part=part) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (rows for batch in batches for rows in in_slices(batch)):
                 n_words, hits, items = marked(windows.value, batch)
                 if part:
                     hits = pa.array([either(*x) for x in zip(hits.to_pylist(), batch.column("hits").to_pylist(), strict=True)], pa.binary())

@@ -40,8 +40,8 @@ def shingled(documents: DataFrame, size: int, percent: int) -> DataFrame:
     ``grams`` is the whole set, kept only with them.
     """
     blocks, n = dealt_into_blocks(documents.select("doc_id", "text"))
-    # More than twice the n-grams that are looked at, so that nearly all of these have a count.
-    counted_share = np.uint64(min(256, 256 * 5 * (100 - percent) // 200 + 1))
+    # About twice the n-grams that are looked at, so that most texts of their own have enough that no other holds.
+    counted_share = np.uint64(min(256, 26 + 256 * 3 * (100 - percent) // 200))
     is_counted = lambda grams: (grams >> np.uint64(8)) & np.uint64(0xFF) < counted_share
 
     def keys_of(sets: list[np.ndarray]) -> np.ndarray:

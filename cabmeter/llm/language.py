@@ -23,8 +23,8 @@ DISCOUNT = 0.75
 FULL_CONFIDENCE = 40
 #: Share of held-back texts that sets the limit of rejection; the others may be labelled wrongly.
 MOSTLY_CLEAN = 0.97
-#: Texts that are turned into characters together.
-TOGETHER = 1 << 20
+#: Characters of texts that are scored together.
+TOGETHER = 1 << 18
 
 
 @dataclass

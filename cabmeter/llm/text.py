@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 1 << 18
+#: Rows whose words a task holds at once where it needs no more of them together.
+ROWS_TOGETHER = 1000
 MULTIPLIER = 0x9E3779B97F4A7C15
 INVERSE = pow(MULTIPLIER, -1, 1 << 64)
 
@@ -54,6 +56,11 @@ def utf8(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], data[offsets[0]:offsets[-1]]
 
 
+def in_slices(rows):
+    """Parts of at most ROWS_TOGETHER rows of a record batch or array, without copying."""
+    return (rows.slice(start, ROWS_TOGETHER) for start in range(0, len(rows), ROWS_TOGETHER))
+
+
 def pieces(data: np.ndarray, is_word: np.ndarray):
     """Start and end of pieces of about PIECE_BYTES that don't cut a word."""
     start = 0

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabmeter.llm.samples import class_sample
-from cabmeter.llm.text import ALPHANUMERIC, shingles, utf8, word_hashes
+from cabmeter.llm.text import ALPHANUMERIC, in_slices, shingles, utf8, word_hashes
 
 #: A word is tied to toxic documents if it is in this share of them, and so much likelier there than in clean ones.
 LEAST_SHARE, LEAST_RATIO, LEAST_DOCUMENTS = 0.01, 8.0, 3
@@ -156,13 +156,16 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 800
 
     @F.pandas_udf("score double, toxic_spans array<struct<start: int, end: int>>")
     def judged(texts: pd.Series) -> pd.DataFrame:
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        bounds, chance = marginals(shared.value, column)
-        filled = np.flatnonzero(np.diff(bounds))
-        score = np.zeros(len(column))
-        if len(filled):
-            score[filled] = np.maximum.reduceat(chance, bounds[filled])
-        return pd.DataFrame({"score": score, "toxic_spans": toxic_spans(column, bounds, chance)})
+        scores, spans = [], []
+        for column in in_slices(pa.array(texts, pa.string(), from_pandas=True)):
+            bounds, chance = marginals(shared.value, column)
+            filled = np.flatnonzero(np.diff(bounds))
+            score = np.zeros(len(column))
+            if len(filled):
+                score[filled] = np.maximum.reduceat(chance, bounds[filled])
+            scores += score.tolist()
+            spans += toxic_spans(column, bounds, chance)
+        return pd.DataFrame({"score": pd.Series(scores, dtype=float), "toxic_spans": pd.Series(spans, dtype=object)})
 
     return documents.withColumn("judged", judged("text")).select(
         *[documents[c] for c in documents.columns if c not in ("score", "toxic_spans")], "judged.*")

@@ -29,9 +29,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one document of each group that shares four fifths of its runs of five words."""
-    groups = similar_groups(docs.select(row_key().alias("doc_id"), "text"), size=5, percent=80)
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_key")).distinct()
-    return docs.withColumn("row_key", row_key()).join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    groups = stored(similar_groups(docs.select(row_key().alias("doc_id"), "text"), size=5, percent=80), "corpus-groups")
+    keys = groups.groupBy(F.col("doc_id").alias("row_key")).agg(F.count("*").alias("rows"), F.min("component_id").alias("first"))
+    # Few documents are copies or repeated rows, so only their keys are joined; most texts stay where they are.
+    special = stored(keys.where("row_key != first or rows > 1"), "corpus-copies")
+    repeated = special.where("row_key = first")
+    keyed = docs.withColumn("row_key", row_key())
+    once = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(special, "row_key", "left_anti").union(once).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
