@@ -196,18 +196,11 @@ def find_personal_data(documents: DataFrame, sampled: int = 2_000, longest: int
 
 def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans the first by place names all."""
-
-    def without(texts: pd.Series, found: pd.Series) -> pd.Series:
-        out = []
-        for text, held in zip(texts, found, strict=True):
-            if text is not None and len(held):
-                parts, done = [], 0
-                for span in sorted(held, key=lambda span: (span["start"], span["end"])):
-                    if span["start"] >= done:
-                        parts += [text[done:span["start"]], f"[{span['kind'].upper()}]"]
-                    done = max(done, span["end"])
-                text = "".join([*parts, text[done:]])
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    return F.when(F.size(spans) > 0, F.pandas_udf(without, "string")(text, spans)).otherwise(text)
+    in_order = F.array_sort(F.transform(spans, lambda span: F.struct(span.start.alias("start"), span.end.alias("end"), span.kind.alias("kind"))))
+    state = lambda out, done: F.struct(out.alias("out"), done.alias("done"))
+    step = lambda so_far, span: F.when(
+        span.start >= so_far.done,
+        state(F.concat(so_far.out, F.substring(text, so_far.done + 1, span.start - so_far.done), F.lit("["), F.upper(span.kind), F.lit("]")), span.end),
+    ).otherwise(state(so_far.out, F.greatest(so_far.done, span.end)))
+    rest = lambda so_far: F.concat(so_far.out, F.substring(text, so_far.done + 1, F.length(text)))
+    return F.when(F.size(spans) > 0, F.aggregate(in_order, state(F.lit(""), F.lit(0)), step, rest)).otherwise(text)
