@@ -12,7 +12,7 @@ FILE_MONTH_PATTERN = r"(\d{4}-\d{2})"
 
 
 def file_month(name: F.Column) -> F.Column:
-    return F.to_date(F.concat(F.regexp_extract(name, FILE_MONTH_PATTERN, 1), F.lit("-01")))
+    return F.try_to_date(F.concat(F.regexp_extract(name, FILE_MONTH_PATTERN, 1), F.lit("-01")))
 
 
 def file_ingest_audit(bronze: DataFrame) -> DataFrame:

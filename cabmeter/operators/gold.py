@@ -52,7 +52,10 @@ def hourly_location_metrics(silver: DataFrame) -> DataFrame:
 
 
 def daily_time_patterns(silver: DataFrame) -> DataFrame:
-    """Trips, means, revenue, distinct zones and card/cash shares per date, weekday and day part."""
+    """Trips, means, revenue, distinct zones and card/cash shares per date, weekday and day part.
+
+    Zones are counted from sets: the city has a few hundred, and two distinct counts would copy every trip thrice.
+    """
     agg = silver.groupBy("pickup_date", "pickup_day_of_week", "time_of_day").agg(
         F.count(F.lit(1)).alias("trip_count"),
         F.avg("trip_distance").alias("avg_trip_distance"),
@@ -61,8 +64,8 @@ def daily_time_patterns(silver: DataFrame) -> DataFrame:
         F.avg("tip_amount").alias("avg_tip_amount"),
         F.avg("speed_mph").alias("avg_speed_mph"),
         F.sum("total_amount").alias("total_revenue"),
-        F.count_distinct("PULocationID").alias("unique_pickup_locations"),
-        F.count_distinct("DOLocationID").alias("unique_dropoff_locations"),
+        F.size(F.collect_set("PULocationID")).cast("bigint").alias("unique_pickup_locations"),
+        F.size(F.collect_set("DOLocationID")).cast("bigint").alias("unique_dropoff_locations"),
         F.count_if(F.col("payment_type") == 1).alias("credit_card_count"),
         F.count_if(F.col("payment_type") == 2).alias("cash_count"),
     )
@@ -82,73 +85,6 @@ def route_metrics(silver: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFr
     ).where(F.col("route_trip_count") >= min_trips))
 
 
-# ---------------------------------------------------------------------------
-# The three gold tables from one shared pre-aggregate.
-#
-# Rebuilding all three from silver would scan it three times. Instead silver is
-# reduced once to one row per (date, hour, pickup zone, dropoff zone, payment
-# type) carrying additive statistics; every gold table is a re-aggregation of
-# that much smaller frame. Means are sums over counts of non-NULL values, as
-# avg computes them.
-
-CUBE_KEYS = ["pickup_date", "pickup_day_of_week", "pickup_hour", "time_of_day", "PULocationID",
-             "DOLocationID", "payment_type"]
-CUBE_MEASURES = {
-    "dist": "trip_distance", "dur": "trip_duration_minutes", "fare": "fare_amount", "total": "total_amount",
-    "speed": "speed_mph", "pax": "passenger_count", "tip": "tip_amount",
-}
-
-
-def trip_cube(silver: DataFrame) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for short, col in CUBE_MEASURES.items():
-        aggs += [F.sum(col).alias(f"{short}_sum"), F.count(col).alias(f"{short}_n")]
-    aggs += [F.min("trip_duration_minutes").alias("dur_min"), F.max("trip_duration_minutes").alias("dur_max"),
-             F.count_if(F.coalesce(F.col("is_airport_pickup"), F.lit(False))).alias("ap"),
-             F.count_if(F.coalesce(F.col("is_airport_dropoff"), F.lit(False))).alias("ad")]
-    return silver.groupBy(*CUBE_KEYS).agg(*aggs)
-
-
-def _mean(short: str):
-    return F.try_divide(F.sum(f"{short}_sum"), F.sum(f"{short}_n"))
-
-
-def _count_where(cond) -> F.Column:
-    return F.coalesce(F.sum(F.when(cond, F.col("n"))), F.lit(0)).cast("bigint")
-
-
-def hourly_from_cube(cube: DataFrame) -> DataFrame:
-    agg = cube.groupBy(*HOURLY_KEYS).agg(
-        F.sum("n").alias("trip_count"), _mean("dist").alias("avg_trip_distance"),
-        _mean("dur").alias("avg_trip_duration"), _mean("fare").alias("avg_fare_amount"),
-        _mean("total").alias("avg_total_amount"), _mean("speed").alias("avg_speed_mph"),
-        _mean("pax").alias("avg_passenger_count"), F.sum("total_sum").alias("total_revenue"),
-        F.sum("ap").alias("airport_pickup_count"), F.sum("ad").alias("airport_dropoff_count"))
-    return with_airport_shares(agg)
-
-
-def daily_from_cube(cube: DataFrame) -> DataFrame:
-    agg = cube.groupBy("pickup_date", "pickup_day_of_week", "time_of_day").agg(
-        F.sum("n").alias("trip_count"), _mean("dist").alias("avg_trip_distance"),
-        _mean("dur").alias("avg_trip_duration"), _mean("fare").alias("avg_fare_amount"),
-        _mean("tip").alias("avg_tip_amount"), _mean("speed").alias("avg_speed_mph"),
-        F.sum("total_sum").alias("total_revenue"),
-        F.count_distinct("PULocationID").alias("unique_pickup_locations"),
-        F.count_distinct("DOLocationID").alias("unique_dropoff_locations"),
-        _count_where(F.col("payment_type") == 1).alias("credit_card_count"),
-        _count_where(F.col("payment_type") == 2).alias("cash_count"))
-    return agg.withColumns({"credit_card_pct": _pct("credit_card_count"), "cash_pct": _pct("cash_count")})
-
-
-def routes_from_cube(cube: DataFrame, min_trips: int = MIN_ROUTE_TRIPS) -> DataFrame:
-    return (cube.groupBy("pickup_date", "PULocationID", "DOLocationID").agg(
-        F.sum("n").alias("route_trip_count"), _mean("dist").alias("avg_route_distance"),
-        _mean("dur").alias("avg_route_duration"), _mean("fare").alias("avg_route_fare"),
-        _mean("speed").alias("avg_route_speed"), F.min("dur_min").alias("min_route_duration"),
-        F.max("dur_max").alias("max_route_duration"))
-        .where(F.col("route_trip_count") >= min_trips))
-
-
 def hourly_revenue_by_payment_type(silver: DataFrame) -> DataFrame:
     return silver.groupBy("pickup_date", "pickup_hour", "payment_type").agg(
         F.count(F.lit(1)).alias("trip_count"),

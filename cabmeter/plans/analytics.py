@@ -1,34 +1,34 @@
 """The trip-analytics pipeline: bronze -> silver -> gold -> training set -> model tables.
 
-Two ways to feed a table location:
+Two ways to feed a table location, in any order:
 
 * ``run_analytics_update`` streams every new delivered file into bronze and
   silver (exactly once, resumable), then rebuilds only the gold and training
   partitions of the pickup dates that received new silver rows;
-* ``refresh_for_files`` loads a named set of files as one batch and does the
-  same partial rebuild, for callers that track deliveries by file name.
+* ``refresh_for_files`` loads named files and does the same partial rebuild, for
+  callers that track deliveries by file name.
 
-Use one of them per location. ``run_full_refresh`` starts a new, empty
-location, so earlier stream progress and outputs are never reused.
+A file loaded by name replaces whatever the streams bring of it, before or later,
+so that each file counts once. ``run_full_refresh`` builds all tables anew beside
+the old ones and then lets every reader of the location see the new ones.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
 import uuid
+from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from cabmeter.functions.features import with_trip_features
 from cabmeter.operators import cleaning, evaluation, gold, training
-from cabmeter.plans.layout import fresh_location, trip_feed
-from cabmeter.plans.store import (Location, cluster_by_date, exists, read_table, silver_schema,
-                                  write_dynamic, write_overwrite)
+from cabmeter.plans.layout import LATER_GROUP, TRIP_GROUPS, fresh_location, shared_root, trip_feed
+from cabmeter.plans.store import Location, by_date, exists, read_table, write_dynamic, write_overwrite
 from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources.trips import TripFeed, read_bronze, rows_of_files
+from cabmeter.streaming.gold import latest_location_metrics, maintain_location_metrics
 from cabmeter.streaming.ingest import ingest_trip_files
 from cabmeter.streaming.silver import LOAD, clean_trip_stream, write_clean_load
 
@@ -37,6 +37,12 @@ SILVER = "silver_taxi_features"
 QUARANTINE = "silver_rejected_trips"
 RULE_COUNTS = "silver_rule_counts"
 PROPAGATED = "_propagated_loads"
+# Files loaded by name: their names, and their bronze rows (the bronze stream owns its own folder).
+NAMED_FILES = "_files_loaded_by_name"
+NAMED_BRONZE = "bronze_files_loaded_by_name"
+NAMED_LOAD = "file-"
+# Names of the complete full refreshes of a location, with the time each took over.
+REFRESHES = "_refreshes"
 GOLD_HOURLY = "gold_hourly_location_metrics"
 GOLD_DAILY = "gold_daily_time_patterns"
 GOLD_ROUTES = "gold_location_pair_metrics"
@@ -75,11 +81,6 @@ GOLD_BUILDERS = {
     GOLD_DAILY: gold.daily_time_patterns,
     GOLD_ROUTES: gold.route_metrics,
 }
-CUBE_BUILDERS = {
-    GOLD_HOURLY: gold.hourly_from_cube,
-    GOLD_DAILY: gold.daily_from_cube,
-    GOLD_ROUTES: gold.routes_from_cube,
-}
 GOLD_COLUMNS = {
     GOLD_HOURLY: ["pickup_date", "pickup_hour", "PULocationID", "trip_count", "avg_trip_distance",
                   "avg_trip_duration", "avg_fare_amount", "avg_total_amount", "avg_speed_mph",
@@ -113,12 +114,10 @@ def training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_schema(spark: SparkSession, name: str):
     """Declared schema of a stored table, derived by analysing its builder on an empty input."""
-    from pyspark.sql import types as T
-
     bronze = spark.createDataFrame([], TRIP_SCHEMA)
     silver = cleaning.clean_trips(bronze)
     train = training.training_data(silver)
-    if name == BRONZE:
+    if name in (BRONZE, NAMED_BRONZE):
         return TRIP_SCHEMA
     if name == SILVER:
         return T.StructType(silver.select(*SILVER_COLUMNS).schema.fields + [T.StructField(LOAD, T.StringType())])
@@ -146,18 +145,41 @@ def stored_schema(spark: SparkSession, name: str):
     return _SCHEMAS[name]
 
 
-def read_stored(spark: SparkSession, loc: Location, name: str) -> DataFrame:
-    """A stored table with its declared schema; empty when nothing has been written yet."""
-    schema = stored_schema(spark, name)
+def read_stored(spark: SparkSession, loc: Location, name: str, further: tuple = ()) -> DataFrame:
+    """A stored table with its declared schema and ``further`` fields; empty when nothing has been written yet."""
+    schema = T.StructType(stored_schema(spark, name).fields + list(further))
     path = loc.table(name)
     if not exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def read_silver(spark: SparkSession, loc: Location, with_load: bool = False) -> DataFrame:
-    df = read_stored(spark, loc, SILVER)
-    return df.select(*SILVER_COLUMNS, *([LOAD] if with_load else []))
+def each_file_once(spark: SparkSession, loc: Location, streamed: DataFrame, named: DataFrame) -> DataFrame:
+    """Streamed rows, but those of files loaded by name only from there."""
+    if not exists(spark, loc.table(NAMED_FILES)):
+        return streamed
+    files = spark.read.schema("source_file string").parquet(loc.table(NAMED_FILES)).distinct()
+    return (streamed.join(files, "source_file", "left_anti")
+            .unionByName(named.join(files, "source_file", "left_semi")))
+
+
+def read_bronze_table(spark: SparkSession, loc: Location) -> DataFrame:
+    named = read_stored(spark, loc, NAMED_BRONZE).select(*TRIP_COLUMNS)
+    return each_file_once(spark, loc, read_stored(spark, loc, BRONZE), named).select(*TRIP_COLUMNS)
+
+
+def read_silver(spark: SparkSession, loc: Location, dates: DataFrame | None = None, further: tuple = ()) -> DataFrame:
+    """Stored silver rows, of ``dates`` only where given, with ``further`` fields beside the declared columns.
+
+    Silver is partitioned by pickup_date, so the join prunes the folders of all other dates. The list
+    of dates is broadcast: it has one row per calendar date.
+    """
+    rows = read_stored(spark, loc, SILVER, further)
+    if dates is not None:
+        rows = rows.join(F.broadcast(dates), "pickup_date", "left_semi")
+    by_name = F.col(LOAD).startswith(NAMED_LOAD)
+    rows = each_file_once(spark, loc, rows.where(~by_name), rows.where(by_name))
+    return rows.select(*SILVER_COLUMNS, *[f.name for f in further])
 
 
 def read_gold(spark: SparkSession, loc: Location, name: str) -> DataFrame:
@@ -170,24 +192,21 @@ def read_training(spark: SparkSession, loc: Location) -> DataFrame:
 
 # -------------------------------------------------------------- partial rebuild
 
-def rebuild_dates(spark: SparkSession, loc: Location, changed_dates: DataFrame) -> None:
-    """Recompute gold and training partitions of ``changed_dates`` from all silver rows of those dates.
+def rebuild_dates(spark: SparkSession, loc: Location, dates: DataFrame) -> None:
+    """Recompute gold and training partitions of ``dates`` from all silver rows of those dates.
 
-    The date list is broadcast (one row per calendar date, a bounded size) and
-    semi-joined to silver, which is partitioned by pickup_date, so dynamic
-    partition pruning reads only the affected date folders. Writes replace only
-    those partitions, so reruns and retries give the same tables.
+    Each table reads only its own columns of the affected date folders and combines rows before its
+    shuffle. Writes replace only those partitions, so reruns and retries give the same tables.
     """
-    silver = read_silver(spark, loc)
-    affected = silver.join(F.broadcast(changed_dates.select("pickup_date").distinct()), "pickup_date", "left_semi")
-    cube = gold.trip_cube(affected).persist(StorageLevel.MEMORY_AND_DISK)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    for name, build in CUBE_BUILDERS.items():
-        # Gold rows per date are bounded by hours x zones (or zone pairs), so one file per date.
-        write_dynamic(build(cube).select(*GOLD_COLUMNS[name]).repartition(parts, "pickup_date"), loc.table(name))
-    rows = cube.agg(F.sum("n")).first()[0] or 0
-    cube.unpersist()
-    write_dynamic(cluster_by_date(training.training_data(affected), rows), loc.table(TRAINING))
+    affected = read_silver(spark, loc, dates)
+    for name, build in GOLD_BUILDERS.items():
+        write_dynamic(by_date(build(affected).select(*GOLD_COLUMNS[name])), loc.table(name))
+    write_dynamic(by_date(training.training_data(affected)), loc.table(TRAINING))
+
+
+def dates_of_loads(spark: SparkSession, loc: Location, loads: list[str]) -> DataFrame:
+    """Pickup dates with silver rows of ``loads``."""
+    return read_stored(spark, loc, SILVER).where(F.col(LOAD).isin(loads)).select("pickup_date").distinct()
 
 
 def refresh_models(spark: SparkSession, loc: Location, run_time, catalog: str, schema: str) -> None:
@@ -200,12 +219,25 @@ def refresh_models(spark: SparkSession, loc: Location, run_time, catalog: str, s
 
 
 def dataset_counts(spark: SparkSession, loc: Location, names=ANALYTICS_TABLES) -> DataFrame:
-    frames = [read_stored(spark, loc, n).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(n).alias("dataset"), F.col("row_count").cast("bigint")) for n in names]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    frames = []
+    for name in names:
+        if name == BRONZE:
+            rows = read_bronze_table(spark, loc)
+        elif name == SILVER:
+            rows = read_silver(spark, loc)
+        else:
+            rows = read_stored(spark, loc, name)
+        frames.append(rows.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("dataset"), "row_count"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def current_location(spark: SparkSession, root: str) -> Location:
+    """Where the tables of ``root`` lie: in its latest complete full refresh, or else in ``root`` itself."""
+    path = f"{root.rstrip('/')}/{REFRESHES}"
+    if not exists(spark, path):
+        return Location(root)
+    done = spark.read.schema("location string, finished timestamp").parquet(path)
+    return Location(done.agg(F.max_by("location", "finished")).first()[0])
 
 
 # --------------------------------------------------------------------- jobs
@@ -215,9 +247,11 @@ def pending_loads(spark: SparkSession, loc: Location) -> list[str]:
 
     A load is marked done only after every downstream table was rewritten, so
     an update that stopped midway is finished by the next one. The list has one
-    entry per micro-batch or file set, a small bounded number.
+    entry per micro-batch or named file, and so has the table of rule counts that it is read from.
     """
-    loads = read_stored(spark, loc, SILVER).select(LOAD).distinct()
+    if not exists(spark, loc.table(RULE_COUNTS)):
+        return []
+    loads = spark.read.schema(f"checked_rows long, {LOAD} string").parquet(loc.table(RULE_COUNTS)).select(LOAD).distinct()
     done_path = loc.table(PROPAGATED)
     if exists(spark, done_path):
         loads = loads.join(spark.read.schema("load string").parquet(done_path), LOAD, "left_anti")
@@ -244,28 +278,44 @@ def run_analytics_update(spark: SparkSession, feed: TripFeed, location: str,
     nothing pending and the model tables present, nothing downstream is
     rewritten, so an update without new files changes nothing.
     """
-    loc = Location(location)
+    loc = current_location(spark, location)
+    update_tables(spark, feed, loc, run_time, catalog, schema, max_files_per_trigger)
+    if table_prefix is not None:
+        register_tables(spark, loc, table_prefix)
+    return dataset_counts(spark, loc)
+
+
+def load_new_files(spark: SparkSession, feed: TripFeed, loc: Location,
+                   max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> tuple:
+    """Stream new files into bronze and silver; returns the fields that they have beyond the declared ones."""
     feed = feed.with_schemas(spark)
+    bronze_schema = read_bronze(spark, feed).schema
     ingest_trip_files(spark, feed, loc.table(BRONZE), loc.checkpoint(BRONZE), max_files_per_trigger)
-    run_id = uuid.uuid4().hex
     clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), run_id,
-                      max_files_per_trigger=max_files_per_trigger)
+                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex,
+                      max_files_per_trigger=max_files_per_trigger, bronze_schema=bronze_schema)
+    return tuple(f for f in bronze_schema.fields if f.name not in TRIP_COLUMNS)
+
+
+def update_tables(spark: SparkSession, feed: TripFeed, loc: Location, run_time, catalog: str, schema: str,
+                  max_files_per_trigger: int | None) -> None:
+    """Load new files, then bring every table behind silver up to date."""
+    load_new_files(spark, feed, loc, max_files_per_trigger)
     loads = pending_loads(spark, loc)
     if loads:
-        silver = read_silver(spark, loc, with_load=True)
-        rebuild_dates(spark, loc, silver.where(F.col(LOAD).isin(loads)).select("pickup_date"))
+        rebuild_dates(spark, loc, dates_of_loads(spark, loc, loads))
     if loads or not exists(spark, loc.table(METRICS)):
         refresh_models(spark, loc, run_time, catalog, schema)
     if loads:
         mark_propagated(spark, loc, loads)
-    if table_prefix is not None:
-        register_tables(spark, loc, table_prefix)
-    return dataset_counts(spark, loc)
 
 
 def register_tables(spark: SparkSession, loc: Location, prefix: str) -> None:
-    """Register the stored tables with the session catalog, each with its description."""
+    """Register the stored tables with the session catalog, each with its description.
+
+    The bronze and silver tables show rows as stored. Where files were also loaded by name, take
+    ``read_bronze_table`` and ``read_silver``, which count each file once.
+    """
     for name in ANALYTICS_TABLES:
         if exists(spark, loc.table(name)):
             spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
@@ -275,42 +325,43 @@ def register_tables(spark: SparkSession, loc: Location, prefix: str) -> None:
 
 def run_full_refresh(spark: SparkSession, feed: TripFeed, root: str,
                      run_time: dt.datetime | str | None = None, catalog: str = DEFAULT_CATALOG,
-                     schema: str = DEFAULT_SCHEMA) -> tuple[str, DataFrame]:
-    """Rebuild everything from all delivered files in a new location under ``root``.
+                     schema: str = DEFAULT_SCHEMA, table_prefix: str | None = None) -> tuple[str, DataFrame]:
+    """Rebuild everything from all delivered files, then let ``root`` stand for the new tables.
 
     No earlier checkpoint or table is read, so the result equals a first update
     on empty state whatever was stored before, including after a rule change.
-    Returns the new location and its dataset counts.
+    Readers and later updates of ``root`` change over at once, when the refresh is complete;
+    the old tables stay on disk, unread. Returns where the new tables lie and their row counts.
     """
-    location = f"{root.rstrip('/')}/refresh-{uuid.uuid4().hex[:12]}"
-    return location, run_analytics_update(spark, feed, location, run_time, catalog, schema)
-
-
-def files_load_id(files) -> str:
-    digest = hashlib.sha1("\n".join(sorted(files)).encode()).hexdigest()[:16]
-    return f"files-{digest}"
+    loc = Location(f"{root.rstrip('/')}/refresh-{uuid.uuid4().hex[:12]}")
+    update_tables(spark, feed, loc, run_time, catalog, schema, MAX_FILES_PER_TRIGGER)
+    (spark.range(1).select(F.lit(loc.root).alias("location"), F.current_timestamp().alias("finished"))
+     .write.mode("append").parquet(f"{root.rstrip('/')}/{REFRESHES}"))
+    if table_prefix is not None:
+        register_tables(spark, loc, table_prefix)
+    return loc.root, dataset_counts(spark, loc)
 
 
 def refresh_for_files(spark: SparkSession, feed: TripFeed, location: str, files: list[str] | tuple[str, ...],
                       run_id: str | None = None) -> DataFrame:
-    """Load the named files as one batch, clean them, and rebuild the gold dates they touch.
+    """Load the named files, clean them, and rebuild the gold dates they touch.
 
-    Bronze, silver and quarantine rows go to folders named for the file set and
-    are overwritten, so a retry gives the same tables. Returns one row per gold
-    dataset and affected pickup date with that date's row count after the refresh.
+    Each file is a load of its own and replaces itself, so retries and overlapping
+    sets of files give the same tables. Returns one row per gold dataset and affected
+    pickup date with that date's row count after the refresh.
     """
-    loc = Location(location)
-    load_id = files_load_id(files)
-    new_rows = rows_of_files(read_bronze(spark, feed), files)
-    bronze_load = f"{loc.table(BRONZE)}/{LOAD}={load_id}"
-    write_overwrite(new_rows, bronze_load)
-    featured = with_trip_features(spark.read.parquet(bronze_load).select(*TRIP_COLUMNS))
-    write_clean_load(featured, load_id, loc.table(SILVER), loc.table(QUARANTINE), loc.table(RULE_COUNTS),
+    loc = current_location(spark, location)
+    load = F.concat(F.lit(NAMED_LOAD), "source_file")
+    loads = [f"{NAMED_LOAD}{name}" for name in files]
+    write_dynamic(rows_of_files(read_bronze(spark, feed), files).withColumn(LOAD, load), loc.table(NAMED_BRONZE), LOAD)
+    stored = spark.read.option("mergeSchema", True).parquet(loc.table(NAMED_BRONZE)).where(F.col(LOAD).isin(loads))
+    write_clean_load(stored.drop(LOAD), load, loc.table(SILVER), loc.table(QUARANTINE), loc.table(RULE_COUNTS),
                      run_id or uuid.uuid4().hex)
-    changed = (read_silver(spark, loc, with_load=True).where(F.col(LOAD) == load_id)
-               .select("pickup_date").distinct())
+    spark.createDataFrame([(name,) for name in files], "source_file string").write.mode("append").parquet(
+        loc.table(NAMED_FILES))
+    changed = dates_of_loads(spark, loc, loads)
     rebuild_dates(spark, loc, changed)
-    mark_propagated(spark, loc, [load_id])
+    mark_propagated(spark, loc, loads)
     return gold_date_counts(spark, loc, changed)
 
 
@@ -339,22 +390,24 @@ def trip_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_feature_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream files to bronze, bronze to silver, and return the stored silver rows."""
     loc = Location(fresh_location(spark, "trip_feature_stream"))
-    ingest_trip_files(spark, trip_feed(data_dir), loc.table(BRONZE), loc.checkpoint(BRONZE),
-                      MAX_FILES_PER_TRIGGER)
-    clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex,
-                      max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    load_new_files(spark, trip_feed(data_dir), loc)
     return read_silver(spark, loc)
 
 
+def new_column_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver trips of all file groups, the latest of which brings a column that the earlier ones lack.
+
+    Such a column is kept under its own name and type, and is NULL in the rows of earlier files.
+    """
+    loc = Location(fresh_location(spark, "new_column_update"))
+    further = load_new_files(spark, trip_feed(data_dir, (*TRIP_GROUPS, LATER_GROUP)), loc)
+    return read_silver(spark, loc, further=further)
+
+
 def stream_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the silver stream and sum its stored per-batch rule counts per rule."""
     loc = Location(fresh_location(spark, "stream_rule_counts"))
-    ingest_trip_files(spark, trip_feed(data_dir), loc.table(BRONZE), loc.checkpoint(BRONZE),
-                      MAX_FILES_PER_TRIGGER)
-    clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex,
-                      max_files_per_trigger=MAX_FILES_PER_TRIGGER)
+    load_new_files(spark, trip_feed(data_dir), loc)
     return summed_rule_counts(spark, loc)
 
 
@@ -391,22 +444,13 @@ def quality_report_by_run(spark: SparkSession, loc: Location) -> DataFrame:
 
 
 def streaming_location_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream silver into the stateful hourly aggregation; return the gold table it keeps current."""
-    from cabmeter.streaming.gold import maintain_location_metrics
-
+    """Stream the trips into the stateful hourly aggregation; return the gold table it keeps current."""
     loc = Location(fresh_location(spark, "streaming_location_metrics"))
     ingest_trip_files(spark, trip_feed(data_dir), loc.table(BRONZE), loc.checkpoint(BRONZE),
                       MAX_FILES_PER_TRIGGER)
-    clean_trip_stream(spark, loc.table(BRONZE), loc.table(SILVER), loc.table(QUARANTINE),
-                      loc.table(RULE_COUNTS), loc.checkpoint(SILVER), uuid.uuid4().hex,
-                      max_files_per_trigger=MAX_FILES_PER_TRIGGER)
-    schema = silver_schema(spark)
-    from pyspark.sql import types as T
-    stream_schema = T.StructType(schema.fields + [T.StructField(LOAD, T.StringType()),
-                                                  T.StructField("pickup_date", T.DateType())])
-    maintain_location_metrics(spark, loc.table(SILVER), stream_schema, loc.table(GOLD_HOURLY),
-                              loc.checkpoint(GOLD_HOURLY), MAX_FILES_PER_TRIGGER)
-    return read_gold(spark, loc, GOLD_HOURLY)
+    maintain_location_metrics(spark, loc.table(BRONZE), loc.table(GOLD_HOURLY), loc.checkpoint(GOLD_HOURLY),
+                              MAX_FILES_PER_TRIGGER)
+    return latest_location_metrics(spark, loc.table(GOLD_HOURLY)).select(*GOLD_COLUMNS[GOLD_HOURLY])
 
 
 def trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -511,8 +555,6 @@ def analytics_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analytics_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    from cabmeter.plans.layout import shared_root
-
     _, counts = run_full_refresh(spark, trip_feed(data_dir), f"{shared_root(spark)}/cabmeter/analytics")
     return counts
 

@@ -20,11 +20,17 @@ HOURLY = "gold_hourly_demand"
 FEATURES = "demand_features"
 REJECTED = "demand_features_rejected"
 DEMAND_TABLES = (RAW, CLEANED, HOURLY, FEATURES)
-FEATURE_DESCRIPTION = ("Per pickup zone: mean and sample standard deviation of hourly trips since 2024 "
-                       "and the peak and mean of the recent week, keyed by pickup_zone")
+# Table descriptions registered with the catalog when the caller names a table prefix.
+DESCRIPTIONS = {
+    RAW: "Trip records of the 2024 monthly files, converted to the declared types",
+    CLEANED: "Plausible 2024 trips, one per pickup second and zone",
+    HOURLY: "Trips and means per pickup date, hour and zone",
+    FEATURES: ("Per pickup zone: mean and sample standard deviation of hourly trips since 2024 "
+               "and the peak and mean of the recent week, keyed by pickup_zone"),
+}
 # Year of the monthly files the demand job reads.
 DEMAND_YEAR = 2024
-# Reporting date used when a caller does not name one.
+# Reporting date of the queries over the delivered quarter; the job itself reports as of today.
 DEFAULT_AS_OF = dt.date(2024, 1, 30)
 # Backfill range used when a caller does not name one: the delivered quarter.
 DEFAULT_BACKFILL = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
@@ -36,13 +42,21 @@ def load_raw(spark: SparkSession, feed: TripFeed) -> DataFrame:
     return monthly_files(read_bronze(spark, feed.of_year(DEMAND_YEAR)), DEMAND_YEAR)
 
 
+def register(spark: SparkSession, table_name: str, path: str, description: str) -> None:
+    """Let the catalog's table stand for what is stored at ``path``."""
+    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
+    spark.catalog.createTable(table_name, path=path, source="parquet", description=description)
+
+
 def publish_features(spark: SparkSession, features: DataFrame, path: str, table_name: str | None = None,
                      rejected_path: str | None = None) -> DataFrame:
     """Validate the zone key, store rejected (NULL-key) rows apart, and publish the rest.
 
-    The key check is one small aggregate (one row per zone) evaluated before any
-    write; a repeated key stops the job with nothing published.
+    The features, one row per zone, are computed once and stored unpublished beside ``path``.
+    A repeated key stops the job with nothing published.
     """
+    write_overwrite(features, f"{path}_unpublished")
+    features = spark.read.parquet(f"{path}_unpublished")
     check = demand.key_check(features).first()
     if check["repeated_keys"]:
         raise demand.FeatureKeyError(f"{check['repeated_keys']} pickup_zone values occur more than once")
@@ -50,15 +64,19 @@ def publish_features(spark: SparkSession, features: DataFrame, path: str, table_
         write_overwrite(features.where(F.col("pickup_zone").isNull()), rejected_path)
     write_overwrite(features.where(F.col("pickup_zone").isNotNull()).select(*FEATURE_COLUMNS), path)
     if table_name:
-        spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-        spark.catalog.createTable(table_name, path=path, source="parquet", description=FEATURE_DESCRIPTION)
+        register(spark, table_name, path, DESCRIPTIONS[FEATURES])
     return spark.read.parquet(path).select(*FEATURE_COLUMNS)
 
 
-def run_demand_update(spark: SparkSession, feed: TripFeed, location: str, as_of=DEFAULT_AS_OF,
-                      run_time=None, table_name: str | None = FEATURES) -> DataFrame:
-    """Overwrite the four demand tables in dependency order; return their row counts."""
+def run_demand_update(spark: SparkSession, feed: TripFeed, location: str, as_of: dt.date | None = None,
+                      run_time=None, table_prefix: str | None = "") -> DataFrame:
+    """Overwrite the four demand tables in dependency order; return their row counts.
+
+    ``as_of`` is today unless named. The tables are registered in the catalog as
+    ``<prefix><dataset>`` with their descriptions, unless the prefix is None.
+    """
     loc = Location(location)
+    as_of = as_of or dt.date.today()
     write_overwrite(load_raw(spark, feed), loc.table(RAW))
     raw = spark.read.parquet(loc.table(RAW)).select(*TRIP_COLUMNS)
     write_overwrite(demand.clean_demand_trips(raw), loc.table(CLEANED))
@@ -66,7 +84,10 @@ def run_demand_update(spark: SparkSession, feed: TripFeed, location: str, as_of=
     write_overwrite(demand.demand_quality_report(cleaned), loc.table(CLEANED_RULE_COUNTS))
     write_overwrite(demand.hourly_demand(cleaned), loc.table(HOURLY))
     features = demand.zone_demand_features(spark.read.parquet(loc.table(HOURLY)), as_of, run_time)
-    publish_features(spark, features, loc.table(FEATURES), table_name, loc.table(REJECTED))
+    publish_features(spark, features, loc.table(FEATURES), rejected_path=loc.table(REJECTED))
+    if table_prefix is not None:
+        for name, description in DESCRIPTIONS.items():
+            register(spark, f"{table_prefix}{name}", loc.table(name), description)
     frames = [spark.read.parquet(loc.table(n)).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
               .select(F.lit(n).alias("dataset"), "row_count") for n in DEMAND_TABLES]
     out = frames[0]
@@ -124,4 +145,4 @@ def demand_feature_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 
 def demand_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_demand_update(spark, trip_feed(data_dir), fresh_location(spark, "demand_update"))
+    return run_demand_update(spark, trip_feed(data_dir), fresh_location(spark, "demand_update"), DEFAULT_AS_OF)

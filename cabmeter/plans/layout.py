@@ -6,28 +6,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from pyspark.sql import types as T
-
-from cabmeter.schema import TRIP_FIELDS, TRIP_SCHEMA
 from cabmeter.sources.trips import FileGroup, TripFeed
 
-# Layout of the older monthly files: wider integer and double columns, lower-case airport fee.
-OLDER_TYPES = {"VendorID": T.LongType(), "PULocationID": T.LongType(), "DOLocationID": T.LongType(),
-               "passenger_count": T.DoubleType(), "RatecodeID": T.DoubleType()}
-OLDER_SCHEMA = T.StructType([
-    T.StructField("airport_fee" if name == "Airport_fee" else name, OLDER_TYPES.get(name, dtype), True)
-    for name, dtype in TRIP_FIELDS
-])
-# File groups of the trip feed: name, file or folder name, stored layout and years of the monthly files.
+# File groups of the trip feed: name, file or folder name and years of the monthly files.
+# Their layouts are read from the files, so a column that a file brings is never lost.
 TRIP_GROUPS = (
-    ("yellow_trips", "yellow_trips.parquet", TRIP_SCHEMA, (2024,)),
-    ("yellow_trips_2023", "yellow_trips_2023.parquet", OLDER_SCHEMA, (2023,)),
+    ("yellow_trips", "yellow_trips.parquet", (2024,)),
+    ("yellow_trips_2023", "yellow_trips_2023.parquet", (2023,)),
 )
+LATER_GROUP = ("yellow_trips_2025", "yellow_trips_2025.parquet", (2025,))
 EVENT_LOG = "pipeline_events.parquet"
 
 
-def trip_feed(data_dir: str) -> TripFeed:
-    return TripFeed(tuple(FileGroup(name, data_dir, pattern, stored, years) for name, pattern, stored, years in TRIP_GROUPS))
+def trip_feed(data_dir: str, groups=TRIP_GROUPS) -> TripFeed:
+    return TripFeed(tuple(FileGroup(name, data_dir, pattern, years=years) for name, pattern, years in groups))
 
 
 def event_log_path(data_dir: str) -> str:

@@ -7,9 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.functions.features import with_trip_features
-from cabmeter.schema import TRIP_SCHEMA
-
 
 @dataclass(frozen=True)
 class Location:
@@ -31,44 +28,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def silver_schema(spark: SparkSession):
-    """Schema of stored silver rows (pickup_date and load are directory partitions)."""
-    empty = spark.createDataFrame([], TRIP_SCHEMA)
-    return with_trip_features(empty).drop("pickup_date").schema
-
-
 def read_table(spark: SparkSession, path: str, columns: list[str] | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
 
 
-# Target rows per written file of date-partitioned tables.
-ROWS_PER_FILE = 1_000_000
-
+def by_date(df: DataFrame) -> DataFrame:
+    """Deals rows to tasks by pickup date before a write, so that a date's rows lie in few files.
 
-def cluster_by_date(df: DataFrame, rows: int, order: str | None = "trip_id",
-                    rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Range-cluster rows by pickup date (then ``order``) into files of about ``rows_per_file``.
-
-    Without this, every task writes one file per date it holds (tasks x dates
-    small files). Range partitioning on (date, order) gives each task a
-    contiguous slice, so a busy date is split across several tasks and a quiet
-    one shares a task with its neighbours.
+    Adaptive execution splits a busy date over several tasks and lets quiet ones share a task.
     """
-    n = max(1, -(-rows // rows_per_file))
-    if n == 1:
-        # Everything fits one file per date: hash the dates over the shuffle
-        # partitions so the files are written in parallel, with no range sampling.
-        parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return df.repartition(parts, "pickup_date")
-    keys = ["pickup_date"] + ([order] if order else [])
-    return df.repartitionByRange(n, *keys)
+    return df.hint("rebalance", F.col("pickup_date"))
 
 
-def write_dynamic(df: DataFrame, path: str, partition: str = "pickup_date") -> None:
+def write_dynamic(df: DataFrame, path: str, *partitions: str) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+     .partitionBy(*(partitions or ("pickup_date",))).parquet(path))
 
 
 def write_overwrite(df: DataFrame, path: str, partition: str | None = None) -> None:
@@ -76,7 +52,3 @@ def write_overwrite(df: DataFrame, path: str, partition: str | None = None) -> N
     if partition:
         w = w.partitionBy(partition)
     w.parquet(path)
-
-
-def row_count(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count"))

@@ -67,7 +67,7 @@ def conform_trips(df: DataFrame) -> DataFrame:
 
     Columns are matched case-insensitively (``airport_fee`` becomes ``Airport_fee``),
     cast strictly to the declared type and emitted in declared order; a declared
-    column the group lacks is NULL. Stored columns outside the declaration are dropped.
+    column the group lacks is NULL. Stored columns outside the declaration follow as they are.
     """
     cols = []
     for name, target in TRIP_FIELDS:
@@ -76,4 +76,6 @@ def conform_trips(df: DataFrame) -> DataFrame:
             cols.append(F.lit(None).cast(target).alias(name))
         else:
             cols.append(strict_cast(F.col(f"`{field.name}`"), name, field.dataType, target).alias(name))
-    return df.select(*cols)
+    declared = {name.lower() for name in TRIP_COLUMNS}
+    further = [F.col(f"`{name}`") for name in df.columns if name.lower() not in declared]
+    return df.select(*cols, *further)

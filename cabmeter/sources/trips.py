@@ -87,11 +87,14 @@ def read_group(spark: SparkSession, group: FileGroup) -> DataFrame:
 
 
 def read_bronze(spark: SparkSession, feed: TripFeed) -> DataFrame:
-    """Batch bronze trips: every row of every group, converted to the declared schema."""
+    """Batch bronze trips: every row of every group, converted to the declared schema.
+
+    Columns that only some groups have come last and are NULL in the rows of the others.
+    """
     frames = [conform_trips(read_group(spark, g)) for g in feed.groups]
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
@@ -114,7 +117,7 @@ def stream_bronze(spark: SparkSession, feed: TripFeed, max_files_per_trigger: in
         frames.append(conform_trips(reader.parquet(path)))
     out = frames[0]
     for f in frames[1:]:
-        out = out.unionByName(f)
+        out = out.unionByName(f, allowMissingColumns=True)
     return out
 
 
@@ -132,7 +135,7 @@ def rows_of_files(bronze: DataFrame, files: DataFrame | list[str] | tuple[str, .
     """Rows whose ``source_file`` is one of ``files`` (names, or a one-column frame of names)."""
     if isinstance(files, DataFrame):
         names = files.select(F.col(files.columns[0]).alias("source_file")).distinct()
-        return bronze.join(F.broadcast(names), "source_file", "left_semi")
+        return bronze.join(names, "source_file", "left_semi").select(*bronze.columns)
     return bronze.where(F.col("source_file").isin(list(files)))
 
 

@@ -1,55 +1,46 @@
-"""Hourly location metrics maintained from the silver table read as a stream.
-
-A streaming aggregation keeps one state row per (date, hour, zone) in the
-checkpointed state store, with no watermark, so a late trip for an old hour
-updates its group and is never dropped. In update mode each micro-batch emits
-only the groups it changed, with their full current values; those rows replace
-their groups in the gold table, and only the date partitions they touch are
-rewritten (dynamic partition overwrite), so a late trip rewrites one old date.
+"""Hourly location metrics kept current from the trips read as a stream.
+
+The stream reads bronze, whose commit log lists every row once, and cleans the
+trips itself, so a silver batch written again is never counted twice. The
+aggregation keeps one state row per (date, hour, zone) with no watermark: a late
+trip for an old hour updates its group. Each micro-batch stores the groups it
+changed, with their full values, in a folder of its own; a reader takes every
+group's latest values. Nothing is read and replaced in place, so a stop at any
+moment loses nothing.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from cabmeter.operators.cleaning import clean_trips
 from cabmeter.operators.gold import HOURLY_KEYS, hourly_location_aggregates, with_airport_shares
-from cabmeter.plans.store import exists, write_dynamic
-
-
-def merge_groups(spark: SparkSession, updated: DataFrame, gold_path: str) -> None:
-    """Replace the updated groups in the gold table, rewriting only their dates."""
-    if not exists(spark, gold_path):
-        write_dynamic(updated, gold_path)
-        return
-    dates = updated.select("pickup_date").distinct()
-    current = (spark.read.schema(updated.schema).parquet(gold_path)
-               .join(F.broadcast(dates), "pickup_date", "left_semi"))
-    same_group = None
-    for k in HOURLY_KEYS:
-        c = F.col(f"cur.{k}").eqNullSafe(F.col(f"upd.{k}"))
-        same_group = c if same_group is None else same_group & c
-    kept = current.alias("cur").join(updated.select(*HOURLY_KEYS).alias("upd"), same_group, "left_anti")
-    write_dynamic(kept.unionByName(updated), gold_path)
-
-
-def maintain_location_metrics(spark: SparkSession, silver_path: str, silver_schema: T.StructType,
-                              gold_path: str, checkpoint: str,
+from cabmeter.plans.store import by_date, write_overwrite
+from cabmeter.schema import TRIP_SCHEMA
+
+BATCH = "batch"
+
+
+def maintain_location_metrics(spark: SparkSession, bronze_path: str, gold_path: str, checkpoint: str,
                               max_files_per_trigger: int | None = None) -> None:
-    reader = spark.readStream.schema(silver_schema)
+    """Add every new bronze trip to the stored hourly metrics, then stop."""
+    reader = spark.readStream.schema(TRIP_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    silver = reader.parquet(silver_path)
-    state = silver.groupBy(*HOURLY_KEYS).agg(*hourly_location_aggregates())
+    groups = clean_trips(reader.parquet(bronze_path)).groupBy(*HOURLY_KEYS).agg(*hourly_location_aggregates())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        # The changed groups of one batch: at most one row per (date, hour, zone).
-        updated = with_airport_shares(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        merge_groups(spark, updated, gold_path)
-        updated.unpersist()
+        write_overwrite(by_date(with_airport_shares(batch)), f"{gold_path}/{BATCH}={batch_id}")
 
-    query = (state.writeStream.outputMode("update").foreachBatch(publish)
+    query = (groups.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def latest_location_metrics(spark: SparkSession, gold_path: str) -> DataFrame:
+    """The current value of every group that ``maintain_location_metrics`` stored."""
+    stored = spark.read.parquet(gold_path)
+    values = F.struct(*[c for c in stored.columns if c not in (*HOURLY_KEYS, BATCH)])
+    latest = stored.groupBy(*HOURLY_KEYS).agg(F.max_by(values, BATCH).alias("latest"))
+    return latest.select(*HOURLY_KEYS, "latest.*")

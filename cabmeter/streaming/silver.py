@@ -1,23 +1,23 @@
 """Silver cleaning as a stream, with rule failure counts stored per micro-batch.
 
-Each micro-batch of new bronze rows is featured once and written three ways:
-the kept rows to the silver table, the removed rows with their failed checks
-to the quarantine table, and the rule counts to the counts table. Every write
-goes to a directory named for the batch (``load=stream-<id>``) and overwrites
-it, so a batch replayed after a failure replaces its own output instead of
-adding it twice.
+The kept rows go to the silver table, the removed rows with their failed checks
+to the quarantine table, and the rule counts to the counts table. Every row
+belongs to a load, and a load written again replaces itself, so a batch replayed
+after a failure is never stored twice. A load's counts are written last: a load
+with counts is complete.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabmeter.functions.features import with_trip_features
 from cabmeter.functions.rules import ANALYTICS_RULES, Rule, all_pass, drop_rules
-from cabmeter.operators.cleaning import failed_checks, quality_counts
-from cabmeter.plans.store import cluster_by_date
-from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
+from cabmeter.operators.cleaning import failed_checks, rule_count_columns
+from cabmeter.plans.store import by_date, write_dynamic
+from cabmeter.schema import TRIP_SCHEMA
 
 LOAD = "load"
 
@@ -26,43 +26,30 @@ def stream_load_id(batch_id: int) -> str:
     return f"stream-{batch_id:010d}"
 
 
-def write_clean_load(featured: DataFrame, load_id: str, silver_path: str, quarantine_path: str,
+def write_clean_load(bronze: DataFrame, load: Column, silver_path: str, quarantine_path: str,
                      counts_path: str, run_id: str, rules: tuple[Rule, ...] = ANALYTICS_RULES) -> None:
-    """Write one load of featured bronze rows: rule counts, silver rows and quarantined rows.
-
-    ``featured`` is read three times. The counts are one global aggregate (a
-    single small row), written first; their checked-row total also sizes the
-    silver files.
-    """
+    """Write bronze rows as the loads that ``load`` names: silver rows, quarantined rows, then rule counts."""
+    featured = with_trip_features(bronze).withColumn(LOAD, load)
     has_vendor = F.col("VendorID").isNotNull()
-    kept = has_vendor & all_pass(drop_rules(rules))
-    counts_dir = f"{counts_path}/{LOAD}={load_id}"
-    (quality_counts(featured.where(has_vendor), rules).withColumn("run_id", F.lit(run_id))
-     .write.mode("overwrite").parquet(counts_dir))
-    checked = featured.sparkSession.read.parquet(counts_dir).first()["checked_rows"] or 0
-    silver = cluster_by_date(featured.where(kept), checked)
-    silver.write.mode("overwrite").partitionBy("pickup_date").parquet(f"{silver_path}/{LOAD}={load_id}")
-    (featured.withColumn("failed_rules", failed_checks(rules)).where(F.size("failed_rules") > 0)
-     .select(*TRIP_COLUMNS, "failed_rules")
-     .write.mode("overwrite").parquet(f"{quarantine_path}/{LOAD}={load_id}"))
+    write_dynamic(by_date(featured.where(has_vendor & all_pass(drop_rules(rules)))), silver_path, LOAD, "pickup_date")
+    rejected = featured.withColumn("failed_rules", failed_checks(rules)).where(F.size("failed_rules") > 0)
+    write_dynamic(rejected.select(*bronze.columns, "failed_rules", LOAD), quarantine_path, LOAD)
+    counts = featured.where(has_vendor).groupBy(LOAD).agg(*rule_count_columns(rules))
+    write_dynamic(counts.withColumn("run_id", F.lit(run_id)), counts_path, LOAD)
 
 
 def clean_trip_stream(spark: SparkSession, bronze_path: str, silver_path: str, quarantine_path: str,
                       counts_path: str, checkpoint: str, run_id: str,
                       rules: tuple[Rule, ...] = ANALYTICS_RULES,
-                      max_files_per_trigger: int | None = None) -> list[str]:
-    """Process every new bronze row into silver; return the load ids written by this run."""
-    written: list[str] = []
+                      max_files_per_trigger: int | None = None,
+                      bronze_schema: T.StructType = TRIP_SCHEMA) -> None:
+    """Process every new bronze row into silver."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        # The batch is re-read for each of its three outputs: deriving the features is
-        # a cheap projection, cheaper than building an in-memory copy of the batch.
-        featured = with_trip_features(batch)
-        load_id = stream_load_id(batch_id)
-        write_clean_load(featured, load_id, silver_path, quarantine_path, counts_path, run_id, rules)
-        written.append(load_id)
+        # Deriving the features for each output is cheaper than keeping a copy of the batch.
+        write_clean_load(batch, F.lit(stream_load_id(batch_id)), silver_path, quarantine_path, counts_path, run_id, rules)
 
-    reader = spark.readStream.schema(TRIP_SCHEMA)
+    reader = spark.readStream.schema(bronze_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     query = (reader.parquet(bronze_path)
@@ -71,4 +58,3 @@ def clean_trip_stream(spark: SparkSession, bronze_path: str, silver_path: str, q
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return written

@@ -159,15 +159,3 @@ def test_metrics_on_constant_and_empty_test_sets(spark):
     assert empty.rmse is None and empty.mae is None and empty.correlation is None
     one = evaluation.model_evaluation(train.where(F.col("trip_id") == 2), "2024-01-02 00:00:00").first()
     assert one.correlation is None and one.rmse == pytest.approx(15.5)
-
-
-def test_gold_from_shared_pre_aggregate_equals_direct(spark, data_root):
-    from cabmeter.operators import gold
-    from cabmeter.plans import analytics
-    from tests.support import compare_frames
-
-    silver = analytics.silver_trips(spark, f"{data_root}/odd")
-    cube = gold.trip_cube(silver)
-    compare_frames(gold.hourly_from_cube(cube), gold.hourly_location_metrics(silver))
-    compare_frames(gold.daily_from_cube(cube), gold.daily_time_patterns(silver))
-    compare_frames(gold.routes_from_cube(cube), gold.route_metrics(silver))

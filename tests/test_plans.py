@@ -82,8 +82,8 @@ def test_rebuild_reads_only_changed_date_partitions(spark, data_root):
     silver = cleaning.clean_trips(analytics.bronze_trips(spark, f"{data_root}/sf0.001"))
     load = F.when(F.col("trip_id") % 7 == 0, "files-new").otherwise("files-old")
     silver.withColumn("load", load).write.partitionBy("load", "pickup_date").parquet(loc.table(analytics.SILVER))
-    stored = analytics.read_silver(spark, loc, with_load=True)
-    assert "PartitionFilters: [isnotnull(pickup_date" in plan_text(stored.where(F.col("pickup_date") == "2024-01-05"))
-    changed = stored.where(F.col("load") == "files-new").select("pickup_date")
-    affected = analytics.read_silver(spark, loc).join(F.broadcast(changed.distinct()), "pickup_date", "left_semi")
+    stored = analytics.read_silver(spark, loc)
+    plan = plan_text(stored.where(F.col("pickup_date") == "2024-01-05"))
+    assert "isnotnull(pickup_date" in plan.split("PartitionFilters:")[1].split("\n")[0]
+    affected = analytics.read_silver(spark, loc, analytics.dates_of_loads(spark, loc, ["files-new"]))
     assert "dynamicpruningexpression" in plan_text(affected)

@@ -16,7 +16,6 @@ from cabmeter.plans.store import Location
 from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources.trips import FileGroup, TripFeed, read_bronze
 from cabmeter.streaming.silver import write_clean_load
-from cabmeter.functions.features import with_trip_features
 from tests.rows import trip
 
 ARROW_CURRENT = pa.schema([
@@ -157,35 +156,79 @@ def test_non_whole_double_is_refused(spark, feed_dir):
 def test_replayed_batch_replaces_its_counts(spark):
     loc = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
     rows = [trip(trip_id=1), trip(trip_id=2, tip_amount=-1.0), trip(trip_id=3, trip_distance=0.0)]
-    featured = with_trip_features(spark.createDataFrame(rows, TRIP_SCHEMA))
+    bronze = spark.createDataFrame(rows, TRIP_SCHEMA)
     for run in ("first", "replay"):
-        write_clean_load(featured, "stream-0000000000", loc.table("silver"), loc.table("q"), loc.table("c"), run)
+        write_clean_load(bronze, F.lit("stream-0000000000"), loc.table("silver"), loc.table("q"), loc.table("c"), run)
     counts = spark.read.parquet(loc.table("c"))
     assert counts.count() == 1
     assert counts.first().checked_rows == 3 and counts.first().run_id == "replay"
     assert spark.read.parquet(loc.table("silver")).count() == 2
 
 
-def test_streaming_location_metrics_equal_batch_across_restarts(spark, feed_dir):
-    from cabmeter.plans.store import silver_schema
-    from cabmeter.streaming.gold import maintain_location_metrics
-    from pyspark.sql import types as T
+def test_streaming_location_metrics_survive_restarts_and_replays(spark, feed_dir):
+    from cabmeter.streaming.gold import latest_location_metrics, maintain_location_metrics
 
     loc = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
     feed = make_feed(feed_dir)
-    stream_schema = T.StructType(silver_schema(spark).fields + [T.StructField("load", T.StringType()),
-                                                                T.StructField("pickup_date", T.DateType())])
-    all_rows = []
     for k, days in enumerate(([1, 2], [3], [1])):
-        rows = month_rows(1000 * (k + 1), days, per_day=3, source=f"yellow_tripdata_2024-0{k + 1}.parquet")
-        all_rows += rows
-        write_file(feed_dir, f"yellow_tripdata_2024-0{k + 1}.parquet", rows)
+        source = f"yellow_tripdata_2024-0{k + 1}.parquet"
+        write_file(feed_dir, source, month_rows(1000 * (k + 1), days, per_day=3, source=source))
         analytics.run_analytics_update(spark, feed, loc.root, "2024-02-01")
-        maintain_location_metrics(spark, loc.table(analytics.SILVER), stream_schema, loc.table("stream_gold"),
+        maintain_location_metrics(spark, loc.table(analytics.BRONZE), loc.table("stream_gold"),
                                   loc.checkpoint("stream_gold"), max_files_per_trigger=1)
-    got = spark.read.parquet(loc.table("stream_gold")).select(*analytics.GOLD_COLUMNS[analytics.GOLD_HOURLY])
-    expected = gold.hourly_location_metrics(cleaning.clean_trips(read_bronze(spark, feed)))
+        if k == 1:  # both streams forget that their last batch was done and run it again
+            for name in (analytics.SILVER, "stream_gold"):
+                commits = os.path.join(loc.checkpoint(name), "commits")
+                last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+                os.remove(os.path.join(commits, last))
+                os.remove(os.path.join(commits, f".{last}.crc"))
+    got = latest_location_metrics(spark, loc.table("stream_gold")).select(*analytics.GOLD_COLUMNS[analytics.GOLD_HOURLY])
+    bronze = read_bronze(spark, feed)
+    expected = gold.hourly_location_metrics(cleaning.clean_trips(bronze))
     assert sorted_rows(got) == sorted_rows(expected.select(*got.columns))
+    assert sorted_rows(analytics.read_silver(spark, loc)) == \
+        sorted_rows(cleaning.clean_trips(bronze).select(*analytics.SILVER_COLUMNS))
+
+
+def all_tables(spark, loc):
+    tables = {name: sorted_rows(analytics.read_gold(spark, loc, name)) for name in analytics.GOLD_TABLES}
+    tables["training"] = sorted_rows(analytics.read_training(spark, loc))
+    tables["silver"] = sorted_rows(analytics.read_silver(spark, loc))
+    return tables
+
+
+def test_updates_and_named_files_mix_in_any_order(spark, feed_dir):
+    names = [f"yellow_tripdata_2024-0{k}.parquet" for k in (1, 2, 3)]
+    for k, name in enumerate(names):
+        write_file(feed_dir, name, month_rows(100 * (k + 1), [k + 1, k + 2], per_day=5, source=name))
+    feed = make_feed(feed_dir)
+    root = tempfile.mkdtemp(prefix="loc-", dir="/tmp")
+    full, _ = analytics.run_full_refresh(spark, feed, tempfile.mkdtemp(prefix="full-", dir="/tmp"), "2024-02-01")
+    expected = all_tables(spark, Location(full))
+    analytics.refresh_for_files(spark, feed, root, names[1:2])
+    analytics.refresh_for_files(spark, feed, root, names)
+    assert all_tables(spark, Location(root)) == expected
+    analytics.run_analytics_update(spark, feed, root, "2024-02-01")
+    assert all_tables(spark, Location(root)) == expected
+    analytics.refresh_for_files(spark, feed, root, names[2:])
+    assert all_tables(spark, Location(root)) == expected
+    counts = {r.dataset: r.row_count for r in analytics.dataset_counts(spark, Location(root)).collect()}
+    assert counts[analytics.BRONZE] == read_bronze(spark, feed).count()
+
+
+def test_readers_of_a_location_see_its_full_refresh(spark, feed_dir):
+    write_file(feed_dir, "yellow_tripdata_2024-01.parquet", month_rows(1, [1], per_day=3))
+    feed = make_feed(feed_dir)
+    root = tempfile.mkdtemp(prefix="loc-", dir="/tmp")
+    analytics.run_analytics_update(spark, feed, root, "2024-02-01")
+    assert analytics.current_location(spark, root).root == root
+    refreshed, _ = analytics.run_full_refresh(spark, feed, root, "2024-02-02")
+    assert analytics.current_location(spark, root).root == refreshed != root
+    source = "yellow_tripdata_2024-02.parquet"
+    write_file(feed_dir, source, month_rows(50, [2], per_day=2, source=source))
+    analytics.run_analytics_update(spark, feed, root, "2024-02-03")
+    silver = analytics.read_silver(spark, analytics.current_location(spark, root))
+    assert silver.count() == cleaning.clean_trips(read_bronze(spark, feed)).count()
 
 
 def test_update_finishes_what_a_stopped_update_left(spark, feed_dir):
@@ -231,16 +274,3 @@ def test_quality_report_history_accumulates_per_update(spark, feed_dir):
     total = sum(r.checked_rows for r in history if r.rule == "valid_fare")
     vendor_rows = read_bronze(spark, feed).where(F.col("VendorID").isNotNull()).count()
     assert total == vendor_rows
-
-
-def test_merge_replaces_updated_groups_null_zone_included(spark):
-    from cabmeter.streaming.gold import merge_groups
-
-    path = tempfile.mkdtemp(prefix="gold-", dir="/tmp") + "/t"
-    schema = "pickup_date date, pickup_hour int, PULocationID int, trip_count bigint"
-    d1, d2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
-    merge_groups(spark, spark.createDataFrame([(d1, 8, None, 1), (d1, 8, 5, 2), (d2, 9, 5, 3)], schema), path)
-    merge_groups(spark, spark.createDataFrame([(d1, 8, None, 4)], schema), path)
-    got = sorted((tuple(r) for r in spark.read.parquet(path).select("pickup_date", "pickup_hour", "PULocationID",
-                                                                   "trip_count").collect()), key=repr)
-    assert got == sorted([(d1, 8, None, 4), (d1, 8, 5, 2), (d2, 9, 5, 3)], key=repr)
