@@ -168,15 +168,14 @@ def read_bronze_table(spark: SparkSession, loc: Location) -> DataFrame:
     return each_file_once(spark, loc, read_stored(spark, loc, BRONZE), named).select(*TRIP_COLUMNS)
 
 
-def read_silver(spark: SparkSession, loc: Location, dates: DataFrame | None = None, further: tuple = ()) -> DataFrame:
+def read_silver(spark: SparkSession, loc: Location, dates: list[dt.date] | None = None, further: tuple = ()) -> DataFrame:
     """Stored silver rows, of ``dates`` only where given, with ``further`` fields beside the declared columns.
 
-    Silver is partitioned by pickup_date, so the join prunes the folders of all other dates. The list
-    of dates is broadcast: it has one row per calendar date.
+    Silver is partitioned by pickup_date, so the folders of all other dates are never read.
     """
     rows = read_stored(spark, loc, SILVER, further)
     if dates is not None:
-        rows = rows.join(F.broadcast(dates), "pickup_date", "left_semi")
+        rows = rows.where(F.col("pickup_date").isin(dates))
     by_name = F.col(LOAD).startswith(NAMED_LOAD)
     rows = each_file_once(spark, loc, rows.where(~by_name), rows.where(by_name))
     return rows.select(*SILVER_COLUMNS, *[f.name for f in further])
@@ -192,7 +191,7 @@ def read_training(spark: SparkSession, loc: Location) -> DataFrame:
 
 # -------------------------------------------------------------- partial rebuild
 
-def rebuild_dates(spark: SparkSession, loc: Location, dates: DataFrame) -> None:
+def rebuild_dates(spark: SparkSession, loc: Location, dates: list[dt.date]) -> None:
     """Recompute gold and training partitions of ``dates`` from all silver rows of those dates.
 
     Each table reads only its own columns of the affected date folders and combines rows before its
@@ -204,9 +203,10 @@ def rebuild_dates(spark: SparkSession, loc: Location, dates: DataFrame) -> None:
     write_dynamic(by_date(training.training_data(affected)), loc.table(TRAINING))
 
 
-def dates_of_loads(spark: SparkSession, loc: Location, loads: list[str]) -> DataFrame:
-    """Pickup dates with silver rows of ``loads``."""
-    return read_stored(spark, loc, SILVER).where(F.col(LOAD).isin(loads)).select("pickup_date").distinct()
+def dates_of_loads(spark: SparkSession, loc: Location, loads: list[str]) -> list[dt.date]:
+    """Pickup dates with silver rows of ``loads``: calendar dates, so there are never many."""
+    dates = read_stored(spark, loc, SILVER).where(F.col(LOAD).isin(loads)).select("pickup_date").distinct()
+    return sorted(row.pickup_date for row in dates.collect())
 
 
 def refresh_models(spark: SparkSession, loc: Location, run_time, catalog: str, schema: str) -> None:
@@ -365,12 +365,12 @@ def refresh_for_files(spark: SparkSession, feed: TripFeed, location: str, files:
     return gold_date_counts(spark, loc, changed)
 
 
-def gold_date_counts(spark: SparkSession, loc: Location, dates: DataFrame) -> DataFrame:
+def gold_date_counts(spark: SparkSession, loc: Location, dates: list[dt.date]) -> DataFrame:
     """Rows of each gold table on each of ``dates`` (0 when a table has none that day)."""
-    keys = dates.select(F.explode(F.array(*[F.lit(n) for n in GOLD_TABLES])).alias("dataset"), "pickup_date")
+    keys = spark.createDataFrame([(d,) for d in dates], "pickup_date date").select(F.explode(F.array(*[F.lit(n) for n in GOLD_TABLES])).alias("dataset"), "pickup_date")
     counts = None
     for n in GOLD_TABLES:
-        c = (read_gold(spark, loc, n).join(F.broadcast(dates), "pickup_date", "left_semi")
+        c = (read_gold(spark, loc, n).where(F.col("pickup_date").isin(dates))
              .groupBy("pickup_date").count().select(F.lit(n).alias("dataset"), "pickup_date", "count"))
         counts = c if counts is None else counts.unionByName(c)
     return (keys.join(counts, ["dataset", "pickup_date"], "left")

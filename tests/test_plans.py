@@ -86,4 +86,4 @@ def test_rebuild_reads_only_changed_date_partitions(spark, data_root):
     plan = plan_text(stored.where(F.col("pickup_date") == "2024-01-05"))
     assert "isnotnull(pickup_date" in plan.split("PartitionFilters:")[1].split("\n")[0]
     affected = analytics.read_silver(spark, loc, analytics.dates_of_loads(spark, loc, ["files-new"]))
-    assert "dynamicpruningexpression" in plan_text(affected)
+    assert "pickup_date" in plan_text(affected).split("PartitionFilters:")[1].split("\n")[0]
