@@ -80,7 +80,7 @@ def test_rebuild_reads_only_changed_date_partitions(spark, data_root):
 
     loc = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
     silver = cleaning.clean_trips(analytics.bronze_trips(spark, f"{data_root}/sf0.001"))
-    load = F.when(F.col("trip_id") % 7 == 0, "files-new").otherwise("files-old")
+    load = F.when(F.col("PULocationID") % 7 == 0, "files-new").otherwise("files-old")
     silver.withColumn("load", load).write.partitionBy("load", "pickup_date").parquet(loc.table(analytics.SILVER))
     stored = analytics.read_silver(spark, loc)
     plan = plan_text(stored.where(F.col("pickup_date") == "2024-01-05"))
