@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ SCORE_WEIGHTS = (
     ("airport_pickup", 5.0),
     ("airport_dropoff", 5.0),
     ("passenger_count", 0.5),
-    ("distance_at_peak", 0.8),
+    ("peak_distance", 0.8),
     ("long_trip", 4.0),
 )
 
@@ -45,23 +47,27 @@ def _indicator(cond: Column) -> Column:
     return F.when(cond, 1.0).otherwise(0.0)
 
 
+def fare_terms() -> dict[str, Column]:
+    """What the fare formula weighs, by name, in the order of its weights; the intercept is 1."""
+    dist, tod = F.col("trip_distance"), F.col("time_of_day")
+    return {
+        "intercept": F.lit(1.0),
+        "trip_distance": dist,
+        "trip_duration_minutes": F.col("trip_duration_minutes"),
+        "evening": _indicator(tod == "evening"),
+        "night": _indicator(tod == "night"),
+        "airport_pickup": _indicator(F.col("is_airport_pickup")),
+        "airport_dropoff": _indicator(F.col("is_airport_dropoff")),
+        "passenger_count": F.col("passenger_count"),
+        "peak_distance": dist * F.col("peak_hour_flag"),
+        "long_trip": _indicator(F.col("trip_category") == "long"),
+    }
+
+
 def fare_score() -> Column:
     """Fixed-weight fare prediction; terms added left to right in doubles."""
-    w = dict(SCORE_WEIGHTS)
-    dist, mins = F.col("trip_distance"), F.col("trip_duration_minutes")
-    tod = F.col("time_of_day")
-    return (
-        F.lit(w["intercept"])
-        + F.lit(w["trip_distance"]) * dist
-        + F.lit(w["trip_duration_minutes"]) * mins
-        + F.lit(w["evening"]) * _indicator(tod == "evening")
-        + F.lit(w["night"]) * _indicator(tod == "night")
-        + F.lit(w["airport_pickup"]) * _indicator(F.col("is_airport_pickup"))
-        + F.lit(w["airport_dropoff"]) * _indicator(F.col("is_airport_dropoff"))
-        + F.lit(w["passenger_count"]) * F.col("passenger_count")
-        + F.lit(w["distance_at_peak"]) * dist * F.col("peak_hour_flag")
-        + F.lit(w["long_trip"]) * _indicator(F.col("trip_category") == "long")
-    )
+    terms = fare_terms()
+    return reduce(Column.__add__, [F.lit(weight) * terms[name] for name, weight in SCORE_WEIGHTS])
 
 
 # Scaling caps: distance in miles, duration in minutes, speed in mph.

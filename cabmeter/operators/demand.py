@@ -182,9 +182,48 @@ class FeatureKeyError(ValueError):
     """The feature table key has repeated values; nothing is published."""
 
 
-def key_check(features: DataFrame, key: str = "pickup_zone") -> DataFrame:
-    """One row: rows with a NULL key and number of key values that occur more than once."""
-    per_key = features.groupBy(key).count()
+def key_check(features: DataFrame, keys: tuple[str, ...] = ("pickup_zone",)) -> DataFrame:
+    """One row: rows with a NULL in their key and number of complete keys that occur more than once."""
+    complete = F.array_position(F.array(*[F.col(k).isNull() for k in keys]), F.lit(True)) == 0
+    per_key = features.groupBy(*keys).count()
     return per_key.agg(
-        F.coalesce(F.sum(F.when(F.col(key).isNull(), F.col("count"))), F.lit(0)).alias("null_keys"),
-        F.count_if(F.col(key).isNotNull() & (F.col("count") > 1)).alias("repeated_keys"))
+        F.coalesce(F.sum(F.when(~complete, F.col("count"))), F.lit(0)).alias("null_keys"),
+        F.count_if(complete & (F.col("count") > 1)).alias("repeated_keys"))
+
+
+# Weeks of history behind a forecast, and how many weeks the mean over all weekdays counts for in it.
+FORECAST_WEEKS = 4
+POOLED_WEEKS = 2.0
+
+
+def zone_demand_forecast(hourly: DataFrame, as_of: dt.date) -> DataFrame:
+    """Expected trips per zone and hour of the week from ``as_of`` on, with the actual ones and those a week earlier.
+
+    The forecast is the zone's mean for this weekday and hour over the last four weeks, drawn towards its mean for the
+    hour over all weekdays. Hours without a row had no trips. A date without any row has no actual trips (NULL).
+    """
+    hourly = hourly.where(F.col("date") >= F.lit(HISTORY_START))
+    ahead = F.datediff("date", F.lit(as_of))
+    past = hourly.where((ahead < 0) & F.col("pickup_zone").isNotNull())
+    n_days = max(1, min(7 * FORECAST_WEEKS, (as_of - HISTORY_START).days))
+    n = F.col("trip_count")
+    by_slot = (past.where(ahead >= -7 * FORECAST_WEEKS)
+               .groupBy("pickup_zone", F.date_add(F.lit(as_of), F.pmod(ahead, F.lit(7))).alias("date"), "hour")
+               .agg(F.sum(n).alias("weekday_trips"), F.sum(F.when(ahead >= -7, n)).alias("last_week")))
+    week = F.sequence(F.lit(as_of), F.date_add(F.lit(as_of), 6))
+    slots = (past.select("pickup_zone").distinct().withColumn("date", F.explode(week))
+             .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))))
+    coming = hourly.where(ahead.between(0, 6))
+    actual = coming.where(F.col("pickup_zone").isNotNull()).select("pickup_zone", "date", "hour", n.alias("actual"))
+    known = coming.select("date").distinct().withColumn("is_known", F.lit(True))
+    weekday_trips = F.coalesce("weekday_trips", F.lit(0))
+    hour_mean = F.sum(weekday_trips).over(Window.partitionBy("pickup_zone", "hour")) / n_days
+    # The history may be too short to hold this weekday four times.
+    weeks = F.floor((n_days + ahead) / 7).cast("double")
+    weeks = F.least(weeks, F.lit(float(FORECAST_WEEKS)))
+    return (slots.join(by_slot, ["pickup_zone", "date", "hour"], "left")
+            .join(actual, ["pickup_zone", "date", "hour"], "left").join(known, "date", "left")
+            .select("pickup_zone", "date", "hour",
+                    F.when(F.col("is_known"), F.coalesce("actual", F.lit(0))).cast("bigint").alias("trip_count"),
+                    F.coalesce("last_week", F.lit(0)).cast("bigint").alias("baseline_trips"),
+                    ((weekday_trips + POOLED_WEEKS * hour_mean) / (weeks + POOLED_WEEKS)).alias("forecast_trips")))

@@ -21,7 +21,7 @@ PREDICTION_ROWS = 1000
 HIGH_ERROR = 10.0
 
 
-def _ts(value: dt.datetime | str | None) -> Column:
+def run_timestamp(value: dt.datetime | str | None) -> Column:
     if value is None:
         return F.current_timestamp()
     return F.lit(value).cast("timestamp")
@@ -36,7 +36,7 @@ def model_evaluation(training: DataFrame, run_time: dt.datetime | str | None = N
     test = held_out(training)
     return test.agg(*error_metrics(fare_score(), F.col("target_total_amount"))).select(
         F.lit(MODEL_TYPE).alias("model_type"), "rmse", "mae", "correlation",
-        _ts(run_time).alias("training_timestamp"))
+        run_timestamp(run_time).alias("training_timestamp"))
 
 
 def model_registry(metrics: DataFrame, catalog: str, schema: str,
@@ -47,7 +47,7 @@ def model_registry(metrics: DataFrame, catalog: str, schema: str,
         "model_type", F.lit(MODEL_STATUS).alias("model_status"),
         F.lit(catalog).alias("catalog"), F.lit(schema).alias("schema"),
         "rmse", "mae", "correlation", F.lit(MODEL_DESCRIPTION).alias("description"),
-        "training_timestamp", _ts(registered_at).alias("registered_at"))
+        "training_timestamp", run_timestamp(registered_at).alias("registered_at"))
 
 
 PREDICTION_FEATURES = [

@@ -197,6 +197,19 @@ def route_history_features(silver: DataFrame, days: int = 7) -> DataFrame:
                     "route_avg_fare_prior_7d"))
 
 
+def prior_days(silver: DataFrame, keys: list[str], days: int = 7) -> DataFrame:
+    """Per ``keys`` and feature_date: trips and mean fare of the ``days`` dates before, where there were any trips.
+
+    Trips are first summed per date; each such sum then counts for the dates that follow it.
+    """
+    daily = silver.groupBy(*keys, "pickup_date").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("fare_rows"))
+    following = F.sequence(F.date_add("pickup_date", 1), F.date_add("pickup_date", days))
+    return daily.withColumn("feature_date", F.explode(following)).groupBy(*keys, "feature_date").agg(
+        F.sum("n").alias("trips_prior"),
+        F.try_divide(F.sum("fares"), F.sum("fare_rows")).alias("avg_fare_prior"))
+
+
 # A card tip above this many dollars counts as a high tip.
 HIGH_TIP = 5.0
 

@@ -24,8 +24,8 @@ TRAINING_COLUMNS = [
 ]
 
 
-def training_data(silver: DataFrame, signed_split: bool = True) -> DataFrame:
-    """Plausible silver rides with the target renamed and the date-and-zone split flag.
+def training_data(silver: DataFrame, signed_split: bool = True, further: tuple[str, ...] = ()) -> DataFrame:
+    """Plausible silver rides with the target renamed and the date-and-zone split flag, and ``further`` silver columns.
 
     The filter is a plain predicate, so it is pushed into the scan of a stored
     silver table; the split flag is a per-row hash, so no shuffle is needed.
@@ -33,7 +33,7 @@ def training_data(silver: DataFrame, signed_split: bool = True) -> DataFrame:
     return (silver.where(F.expr(TRAINING_FILTER))
             .withColumnRenamed("total_amount", "target_total_amount")
             .withColumn("is_training", is_training(signed_split))
-            .select(*TRAINING_COLUMNS))
+            .select(*TRAINING_COLUMNS, *further))
 
 
 def split_summary(training: DataFrame) -> DataFrame:

@@ -49,6 +49,7 @@ GOLD_ROUTES = "gold_location_pair_metrics"
 TRAINING = "ml_training_data"
 METRICS = "ml_model_training"
 REGISTRY = "ml_model_registry"
+REGISTRY_HISTORY = "ml_model_registry_history"
 PREDICTIONS = "ml_predictions"
 ANALYTICS_TABLES = (BRONZE, SILVER, GOLD_HOURLY, GOLD_DAILY, GOLD_ROUTES, TRAINING, METRICS, REGISTRY,
                     PREDICTIONS)
@@ -189,6 +190,15 @@ def read_training(spark: SparkSession, loc: Location) -> DataFrame:
     return read_stored(spark, loc, TRAINING).select(*training.TRAINING_COLUMNS)
 
 
+def read_public(spark: SparkSession, loc: Location, name: str) -> DataFrame:
+    """A stored table as its users see it: each file once, without the columns that only the jobs need."""
+    if name == BRONZE:
+        return read_bronze_table(spark, loc)
+    if name == SILVER:
+        return read_silver(spark, loc)
+    return read_stored(spark, loc, name)
+
+
 # -------------------------------------------------------------- partial rebuild
 
 def rebuild_dates(spark: SparkSession, loc: Location, dates: list[dt.date]) -> None:
@@ -210,24 +220,21 @@ def dates_of_loads(spark: SparkSession, loc: Location, loads: list[str]) -> list
 
 
 def refresh_models(spark: SparkSession, loc: Location, run_time, catalog: str, schema: str) -> None:
-    """Metrics, registry row and predictions from the stored training table (overwritten each run)."""
+    """Metrics, registry row and predictions from the stored training table (overwritten each run).
+
+    Every registry row is also added to the history of models.
+    """
     train = read_training(spark, loc)
     write_overwrite(evaluation.model_evaluation(train, run_time), loc.table(METRICS))
     metrics = read_stored(spark, loc, METRICS)
     write_overwrite(evaluation.model_registry(metrics, catalog, schema, run_time), loc.table(REGISTRY))
+    read_stored(spark, loc, REGISTRY).write.mode("append").parquet(loc.table(REGISTRY_HISTORY))
     write_overwrite(evaluation.fare_predictions(train), loc.table(PREDICTIONS))
 
 
 def dataset_counts(spark: SparkSession, loc: Location, names=ANALYTICS_TABLES) -> DataFrame:
-    frames = []
-    for name in names:
-        if name == BRONZE:
-            rows = read_bronze_table(spark, loc)
-        elif name == SILVER:
-            rows = read_silver(spark, loc)
-        else:
-            rows = read_stored(spark, loc, name)
-        frames.append(rows.agg(F.count("*").alias("row_count")).select(F.lit(name).alias("dataset"), "row_count"))
+    frames = [read_public(spark, loc, name).agg(F.count("*").alias("row_count")).select(F.lit(name).alias("dataset"), "row_count")
+              for name in names]
     return reduce(DataFrame.unionByName, frames)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabmeter.operators import demand
+from cabmeter.operators.gold import prior_days
+from cabmeter.plans.analytics import silver_trips
 from cabmeter.plans.layout import fresh_location, trip_feed
 from cabmeter.plans.store import Location, write_overwrite
 from cabmeter.schema import TRIP_COLUMNS
@@ -28,14 +30,15 @@ DESCRIPTIONS = {
     FEATURES: ("Per pickup zone: mean and sample standard deviation of hourly trips since 2024 "
                "and the peak and mean of the recent week, keyed by pickup_zone"),
 }
+FORECAST = "demand_forecast"
+ROUTE_FEATURES = "route_demand_features"
+ROUTE_DESCRIPTION = "Per directed route and date: trips and mean fare of the seven days before, keyed by route and date"
 # Year of the monthly files the demand job reads.
 DEMAND_YEAR = 2024
 # Reporting date of the queries over the delivered quarter; the job itself reports as of today.
 DEFAULT_AS_OF = dt.date(2024, 1, 30)
 # Backfill range used when a caller does not name one: the delivered quarter.
 DEFAULT_BACKFILL = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
-FEATURE_COLUMNS = ["pickup_zone", "demand_mean", "demand_std", "demand_last_7d_max", "demand_last_7d_avg",
-                   "created_at"]
 
 
 def load_raw(spark: SparkSession, feed: TripFeed) -> DataFrame:
@@ -49,23 +52,25 @@ def register(spark: SparkSession, table_name: str, path: str, description: str)
 
 
 def publish_features(spark: SparkSession, features: DataFrame, path: str, table_name: str | None = None,
-                     rejected_path: str | None = None) -> DataFrame:
-    """Validate the zone key, store rejected (NULL-key) rows apart, and publish the rest.
+                     rejected_path: str | None = None, keys: tuple[str, ...] = ("pickup_zone",),
+                     description: str = DESCRIPTIONS[FEATURES]) -> DataFrame:
+    """Validate the key, store rejected rows (NULL in the key) apart, and publish the rest.
 
-    The features, one row per zone, are computed once and stored unpublished beside ``path``.
+    The features are computed once and stored unpublished beside ``path``.
     A repeated key stops the job with nothing published.
     """
+    columns = features.columns
     write_overwrite(features, f"{path}_unpublished")
     features = spark.read.parquet(f"{path}_unpublished")
-    check = demand.key_check(features).first()
+    check = demand.key_check(features, keys).first()
     if check["repeated_keys"]:
-        raise demand.FeatureKeyError(f"{check['repeated_keys']} pickup_zone values occur more than once")
+        raise demand.FeatureKeyError(f"{check['repeated_keys']} values of {', '.join(keys)} occur more than once")
     if rejected_path is not None:
-        write_overwrite(features.where(F.col("pickup_zone").isNull()), rejected_path)
-    write_overwrite(features.where(F.col("pickup_zone").isNotNull()).select(*FEATURE_COLUMNS), path)
+        write_overwrite(features.where(" OR ".join(f"{k} IS NULL" for k in keys)), rejected_path)
+    write_overwrite(features.dropna(subset=list(keys)), path)
     if table_name:
-        register(spark, table_name, path, DESCRIPTIONS[FEATURES])
-    return spark.read.parquet(path).select(*FEATURE_COLUMNS)
+        register(spark, table_name, path, description)
+    return spark.read.parquet(path).select(*columns)
 
 
 def run_demand_update(spark: SparkSession, feed: TripFeed, location: str, as_of: dt.date | None = None,
@@ -146,3 +151,19 @@ def demand_feature_publish(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_
 
 def demand_update(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_demand_update(spark, trip_feed(data_dir), fresh_location(spark, "demand_update"), DEFAULT_AS_OF)
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Forecast the week from ``as_of`` on, store the forecast and return it as stored."""
+    path = Location(fresh_location(spark, "zone_demand_forecast")).table(FORECAST)
+    write_overwrite(demand.zone_demand_forecast(hourly_demand(spark, data_dir), as_of), path)
+    return spark.read.parquet(path)
+
+
+def route_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish trips and mean fare of each directed route over the seven days before each date; return what was published."""
+    loc = Location(fresh_location(spark, "route_demand_features"))
+    features = prior_days(silver_trips(spark, data_dir), ["PULocationID", "DOLocationID"]).withColumnsRenamed(
+        {"trips_prior": "route_trips_prior_7d", "avg_fare_prior": "route_avg_fare_prior_7d"})
+    return publish_features(spark, features, loc.table(ROUTE_FEATURES), ROUTE_FEATURES, loc.table(f"{ROUTE_FEATURES}_rejected"),
+                            ("PULocationID", "DOLocationID", "feature_date"), ROUTE_DESCRIPTION)

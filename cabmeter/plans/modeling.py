@@ -8,13 +8,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.model import fare_score
-from cabmeter.operators import evaluation, fitting
-from cabmeter.plans.analytics import DEFAULT_CATALOG, DEFAULT_SCHEMA, training_rows
+from cabmeter.operators import evaluation, fitting, tips
+from cabmeter.operators.training import training_data
+from cabmeter.plans.analytics import DEFAULT_CATALOG, DEFAULT_SCHEMA, REGISTRY_HISTORY, silver_trips, training_rows
 from cabmeter.plans.layout import fresh_location
-from cabmeter.plans.store import Location, write_overwrite
+from cabmeter.plans.store import Location, exists, write_overwrite
 
 COEFFICIENTS = "ml_fitted_coefficients"
-HISTORY = "ml_model_registry_history"
+FITS = "ml_fit_history"
+ENRICHED_FEATURES = "ml_enriched_features"
+ENRICHED_COEFFICIENTS = "ml_enriched_coefficients"
+TIP_MODEL = "high_tip_model"
 FITTED_VERSION = "v2.0"
 
 
@@ -26,8 +30,7 @@ def fit_and_store(spark: SparkSession, train: DataFrame, location: str, run_time
 
 
 def fare_model_fit(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
-    train = training_rows(spark, data_dir).persist()
-    _, scored = fit_and_store(spark, train, fresh_location(spark, "fare_model_fit"), run_time)
+    _, scored = fit_and_store(spark, training_rows(spark, data_dir), fresh_location(spark, "fare_model_fit"), run_time)
     return fitting.fit_summary(scored)
 
 
@@ -57,7 +60,9 @@ def register_versions(spark: SparkSession, history_path: str, entries: DataFrame
 def latest_versions(history: DataFrame) -> DataFrame:
     """Latest registered entry per model name; identical re-appended entries collapse."""
     distinct = history.dropDuplicates(["model_name", "model_version", "registered_at"])
-    w = Window.partitionBy("model_name").orderBy(F.col("registered_at").desc(), F.col("model_version").desc())
+    # Versions compare by their numbers, so v10.0 comes after v2.0.
+    version = F.regexp_extract_all("model_version", F.lit(r"(\d+)")).cast("array<int>")
+    w = Window.partitionBy("model_name").orderBy(F.col("registered_at").desc(), version.desc())
     return distinct.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
@@ -77,6 +82,48 @@ def model_version_history(spark: SparkSession, data_dir: str, run_time: dt.datet
         "rmse", "mae", "correlation",
         F.lit("Least-squares fare model fitted on the training side").alias("description"),
         stamp.alias("training_timestamp"), stamp.alias("registered_at"))
-    register_versions(spark, loc.table(HISTORY), fixed)
-    register_versions(spark, loc.table(HISTORY), fitted)
-    return latest_versions(spark.read.parquet(loc.table(HISTORY)))
+    register_versions(spark, loc.table(REGISTRY_HISTORY), fixed)
+    register_versions(spark, loc.table(REGISTRY_HISTORY), fitted)
+    return latest_versions(spark.read.parquet(loc.table(REGISTRY_HISTORY)))
+
+
+def add_fits(spark: SparkSession, training: DataFrame, path: str, run_time=None) -> DataFrame:
+    """Fit after each delivery that the history at ``path`` lacks, add these fits to it, and return the whole history."""
+    fits = fitting.successive_fits(training)
+    if exists(spark, path):
+        known = {row.source_file for row in spark.read.parquet(path).select("source_file").distinct().collect()}
+        fits = [fit for fit in fits if fit[0] not in known]
+    (spark.createDataFrame(fits, fitting.FIT_SCHEMA).withColumn("fitted_at", evaluation.run_timestamp(run_time))
+     .coalesce(1).write.mode("append").parquet(path))
+    return spark.read.parquet(path)
+
+
+def fitted_model_drift(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Coefficients and held-out error of the fare model after each delivered file, beside those of the fit before."""
+    path = Location(fresh_location(spark, "fitted_model_drift")).table(FITS)
+    training = training_data(silver_trips(spark, data_dir), further=("source_file",))
+    return add_fits(spark, training, path, run_time).drop("fitted_at")
+
+
+def enriched_fare_model(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Compare the fare model with one that also knows interactions, busy zones and the route's recent fares.
+
+    The features are stored once per training row; both fits and the comparison read them from there.
+    """
+    loc = Location(fresh_location(spark, "enriched_fare_model"))
+    write_overwrite(fitting.enriched_features(silver_trips(spark, data_dir)), loc.table(ENRICHED_FEATURES))
+    features = spark.read.parquet(loc.table(ENRICHED_FEATURES))
+    fits = fitting.base_and_enriched_fit(features)
+    terms = [(kind, term, float(value)) for kind, fit in fits.items() for term, value in fit.items()]
+    write_overwrite(spark.createDataFrame(terms, "model_type string, term string, coefficient double")
+                    .withColumn("fitted_at", evaluation.run_timestamp(run_time)), loc.table(ENRICHED_COEFFICIENTS))
+    return fitting.compare_fits(features, fits)
+
+
+def high_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn which trips tip high, store the model, and score every held-out trip with it."""
+    rows = tips.tip_rows(silver_trips(spark, data_dir))
+    model = tips.fit_tip_model(rows)
+    path = Location(fresh_location(spark, "high_tip_model")).table(TIP_MODEL)
+    model.write().save(path)
+    return tips.tip_likelihoods(model, rows)

@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("yellow_trips", "yellow_trips_2023", "pipeline_events")
+TABLES = ("yellow_trips", "yellow_trips_2023", "taxi_zones", "pipeline_events")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
