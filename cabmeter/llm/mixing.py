@@ -2,19 +2,21 @@
 
 Every source has a budget in words. Whole passes over the source are taken while they fit; what remains is filled by a
 choice of documents whose sizes add up to it. That choice needs only how many documents there are of each size: an
-even share of every size first, then a bounded-knapsack search over the few words that are left. Which documents of a
-size are taken follows from a seeded hash, so reruns agree.
+even share across all sizes first, then a bounded-knapsack search over the few words that are left. Roundings and which
+documents of a size are taken follow from the seed, so reruns agree.
 """
 
 from __future__ import annotations
 
+import random
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabmeter.llm.storage import stored
 
-#: Words left to the knapsack search; a larger rest is first cut down, longest documents first.
+#: Most words that the even share leaves to the knapsack search.
 SEARCHED_WORDS = 16_384
 
 
@@ -46,23 +48,32 @@ def source_targets(by_source: DataFrame, weights: tuple[float, ...], share: floa
     )
 
 
-def closest_fill(sizes: list[int], counts: list[int], budget: int) -> list[int]:
-    """How many documents of each size to take so that their sizes add up to the budget, or come closest from below."""
-    total = sum(size * count for size, count in zip(sizes, counts, strict=True))
-    if total <= budget:
-        return list(counts)
-    taken = [count * budget // total for count in counts]
-    rest = budget - sum(size * take for size, take in zip(sizes, taken, strict=True))
-    longest_first = sorted(range(len(sizes)), key=lambda k: -sizes[k])
-    for k in longest_first:
-        if rest > SEARCHED_WORDS:
-            more = min(counts[k] - taken[k], rest // sizes[k])
-            taken[k] += more
-            rest -= more * sizes[k]
+def even_share(sizes: list[int], counts: list[int], budget: int, offset: float) -> list[int]:
+    """The same share of the documents of every stretch of sizes (longest first), in words about the budget, never above.
+
+    Fractions of a document carry over to the next size, and ``offset`` (0 to 1) says how much is carried to the first:
+    drawn at random, it gives every document about the same chance. What long documents take or leave, the shorter ones
+    make up for.
+    """
+    shorter = sum(size * count for size, count in zip(sizes, counts, strict=True))
+    taken, rest, carried = [], budget, offset
+    for size, count in zip(sizes, counts, strict=True):
+        carried += count * min(1.0, rest / shorter)
+        shorter -= size * count
+        needed = -((shorter - rest) // size)
+        take = min(max(int(carried), needed, 0), count, rest // size)
+        carried = min(max(carried - take, 0.0), 1.0)
+        rest -= take * size
+        taken.append(take)
+    return taken
+
+
+def add_closest(sizes: list[int], counts: list[int], taken: list[int], rest: int, order: list[int]) -> int:
+    """Takes further documents whose sizes add up to ``rest``, or come closest from below; returns the words missing."""
     # Bit n of ``reached`` says whether the items so far can add up to n words.
     reached, steps = 1, []
     within = (1 << (rest + 1)) - 1
-    for k in longest_first:
+    for k in order:
         left, pack = min(counts[k] - taken[k], rest // sizes[k]), 1
         while left > 0 and not reached >> rest & 1:
             pack = min(pack, left)
@@ -71,14 +82,40 @@ def closest_fill(sizes: list[int], counts: list[int], budget: int) -> list[int]:
             left -= pack
             pack *= 2
     at = reached.bit_length() - 1
+    missing = rest - at
     for k, pack, before in reversed(steps):
         if not before >> at & 1:
             taken[k] += pack
             at -= pack * sizes[k]
-    return taken
+    return missing
+
 
+def closest_fill(sizes: list[int], counts: list[int], budget: int, seed: str = "") -> list[int]:
+    """How many documents of each size to take so that their sizes add up to the budget, or come close from below.
 
-def fitted_classes(classes: pd.DataFrame) -> pd.DataFrame:
+    All sizes give an even share. The search gets only as many words as it needs to meet the budget.
+    """
+    if sum(size * count for size, count in zip(sizes, counts, strict=True)) <= budget:
+        return list(counts)
+    rng = random.Random(seed)
+    offset, order = rng.random(), rng.sample(range(len(sizes)), len(sizes))
+    longest_first = sorted(range(len(sizes)), key=lambda k: -sizes[k])
+    best, least, searched = [0] * len(sizes), budget + 1, 0
+    while least and searched <= SEARCHED_WORDS:
+        taken = [0] * len(sizes)
+        share = even_share([sizes[k] for k in longest_first], [counts[k] for k in longest_first], max(0, budget - searched), offset)
+        for k, take in zip(longest_first, share, strict=True):
+            taken[k] = take
+        missing = budget - sum(size * take for size, take in zip(sizes, taken, strict=True))
+        if missing <= 2 * SEARCHED_WORDS:
+            missing = add_closest(sizes, counts, taken, missing, order)
+        if missing < least:
+            best, least = taken, missing
+        searched = max(64, 2 * searched)
+    return best
+
+
+def fitted_classes(classes: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Whole passes and further documents for each size of one source."""
     first = classes.iloc[0]
     passes = int(first.target // first.source_size) if first.source_size else 0
@@ -87,7 +124,7 @@ def fitted_classes(classes: pd.DataFrame) -> pd.DataFrame:
     extra = pd.Series(0, index=classes.index)
     if sized.any():
         budget = round(first.target - passes * first.source_size)
-        extra[sized] = closest_fill(classes["size"][sized].tolist(), classes["n_docs"][sized].tolist(), budget)
+        extra[sized] = closest_fill(classes["size"][sized].tolist(), classes["n_docs"][sized].tolist(), budget, f"{seed} {first.source}")
     return classes[["source", "size", "n_docs"]].assign(passes=passes, extra=extra)
 
 
@@ -105,7 +142,7 @@ def mix_sources(documents: DataFrame, size: Column, weights: tuple[float, ...] =
     same_source = classes.source.eqNullSafe(targets.source)
     fitted = stored(
         classes.join(targets, same_source).drop(targets.source).groupBy("source")
-        .applyInPandas(fitted_classes, "source string, size long, n_docs long, passes long, extra long"), "mixing-classes")
+        .applyInPandas(lambda group: fitted_classes(group, seed), "source string, size long, n_docs long, passes long, extra long"), "mixing-classes")
 
     # A class may hold most documents, so its members are ranked within about sqrt(n) small slots.
     order = F.xxhash64(F.lit(seed), "doc_id")

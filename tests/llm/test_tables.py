@@ -22,6 +22,24 @@ def test_closest_fill_meets_every_reachable_budget():
         assert sum(t * s for t, s in zip(taken, sizes, strict=True)) <= budget
 
 
+def test_fill_takes_an_even_share_of_all_lengths():
+    rng = random.Random(4)
+    sizes = sorted(rng.sample(range(20, 3000), 500))
+    for part in (0.25, 0.5, 0.75):
+        budget = round(part * sum(sizes))
+        picks = [closest_fill(sizes, [1] * 500, budget, str(seed)) for seed in range(5)]
+        assert all(sum(t * s for t, s in zip(taken, sizes, strict=True)) == budget for taken in picks)
+        assert all(abs(sum(taken[k:k + 50]) / 50 - part) < 0.15 for taken in picks for k in range(0, 500, 50))
+        assert len(set(map(tuple, picks))) > 1
+
+
+def test_fill_meets_its_budget_beside_a_very_long_document():
+    for seed in range(20):
+        short, long = closest_fill([1, 250_000], [100_000, 1], 300_000, str(seed))
+        assert (short, long) == (50_000, 1)
+    assert {closest_fill([1, 500_000], [1_000_000, 1], 600_000, str(seed))[1] for seed in range(20)} == {0, 1}
+
+
 def test_mix_comes_near_its_targets_and_repeats(spark):
     rng = random.Random(2)
     rows = [(k, rng.choice(["a", "b", "c", "d", None]), " ".join(["w"] * rng.randint(0, 9))) for k in range(400)] + [(1, "a", None)] * 3
