@@ -23,6 +23,8 @@ DISCOUNT = 0.75
 FULL_CONFIDENCE = 40
 #: Share of held-back texts that sets the limit of rejection; the others may be labelled wrongly.
 MOSTLY_CLEAN = 0.97
+#: Least deviation between the entropies of whole texts, in nats a character: topic and style move them at any length.
+LEAST_DIFFERENCE = 0.04
 #: Characters of texts that are scored together.
 TOGETHER = 1 << 18
 
@@ -45,8 +47,13 @@ class Model:
     orders: list[Order]
     mean: np.ndarray
     spread: np.ndarray
+    difference: np.ndarray
     allowed: np.ndarray
 
+    def deviation(self, language: int | np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Of a text's entropy in its language: chance shrinks with the length, the difference between texts stays."""
+        return np.sqrt(self.difference[language] ** 2 + self.spread[language] ** 2 / np.maximum(length, 1))
+
 
 def characters(texts: list[str], alphabet: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Letter numbers of all texts, each after ``order - 1`` gaps, and where each text starts and ends in them."""
@@ -101,6 +108,18 @@ def probability(orders: list[tuple], order: int, keys: np.ndarray, letters: int)
     return np.where(known, share[place], 0) + np.where(seen, rest[at], 1) * lower
 
 
+def text_difference(off: np.ndarray, length: np.ndarray, spread: float) -> float:
+    """Deviation between whole texts beyond chance, from how far their entropies are off the mean.
+
+    It is a median weighted by length, so that long texts decide and a few wrong labels don't.
+    """
+    # The median of a squared normal deviate is 0.455 times its variance.
+    beyond = off ** 2 / 0.455 - spread ** 2 / length
+    order = np.argsort(beyond)
+    middle = np.searchsorted(np.cumsum(length[order]), length.sum() / 2)
+    return max(LEAST_DIFFERENCE, float(np.sqrt(max(0.0, beyond[order[middle]]))))
+
+
 def fit_languages(sample: pd.DataFrame, order: int = 4) -> Model:
     """Counts n-grams on three of four texts of each language and calibrates rejection on the others."""
     texts = {lang: group["text"].tolist() for lang, group in sample.groupby("lang", sort=True)}
@@ -129,15 +148,16 @@ def fit_languages(sample: pd.DataFrame, order: int = 4) -> Model:
             backoff[seen, column] = orders_of[n - 1][3][place[seen]]
         chance = np.stack([probability(orders_of, n, grams, letters) for orders_of in each], axis=1)
         orders.append(Order(grams, np.log(chance).astype(np.float32), contexts, np.log(backoff).astype(np.float32)))
-    model = Model(list(texts), alphabet, letters, orders, *np.zeros((3, len(texts))))
+    model = Model(list(texts), alphabet, letters, orders, *np.zeros((4, len(texts))))
     for column, group in enumerate(texts.values()):
         total, squares, length = text_sums(model, [t for k, t in enumerate(group) if k % 4 == 0], with_squares=True)
         total, squares, length = (x[length > 0] for x in (total[:, column], squares[:, column], length))
         if len(length):
             model.mean[column] = -total.sum() / length.sum()
             model.spread[column] = np.sqrt(max(squares.sum() / length.sum() - model.mean[column] ** 2, 1e-6))
-            off = (-total / length - model.mean[column]) * np.sqrt(length) / model.spread[column]
-            model.allowed[column] = max(6.0, 3 * np.quantile(off, MOSTLY_CLEAN))
+            off = -total / length - model.mean[column]
+            model.difference[column] = text_difference(off, length, model.spread[column])
+            model.allowed[column] = max(6.0, 3 * np.quantile(off / model.deviation(column, length), MOSTLY_CLEAN))
     return model
 
 
@@ -194,7 +214,7 @@ def predicted(model: Model, texts: list[str]) -> tuple[list[str], np.ndarray, np
     best = entropy.argmin(axis=1)
     lowest = entropy[np.arange(len(texts)), best]
     chance = np.exp((lowest[:, None] - entropy) * np.minimum(length, FULL_CONFIDENCE)[:, None])
-    limit = model.mean[best] + model.allowed[best] * model.spread[best] / np.sqrt(np.maximum(length, 1))
+    limit = model.mean[best] + model.allowed[best] * model.deviation(best, length)
     some = length > 0
     return ([model.languages[k] if ok else UNDETERMINED for k, ok in zip(best, some, strict=True)],
             np.where(some, 1 / chance.sum(axis=1), 0.0), some & (lowest <= limit))

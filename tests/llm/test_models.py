@@ -88,6 +88,21 @@ def test_languages_are_told_apart():
     assert np.allclose(totals, 1, atol=1e-4)
 
 
+def test_long_texts_may_differ_in_topic():
+    """Each made-up text prefers some words, as texts on one topic do."""
+    rng = random.Random(8)
+    words = made_up_text(rng, ["the", "ing", "er", "on", "ti", "ca"], 300).split()
+
+    def on_topic(n):
+        preferred = rng.sample(words, 30)
+        return " ".join(rng.choice(preferred if rng.random() < 0.5 else words) for _ in range(n))
+
+    model = language.fit_languages(pd.DataFrame({"text": [on_topic(rng.choice([40, 2000])) for _ in range(80)], "lang": "aa"}))
+    assert language.predicted(model, [on_topic(40_000) for _ in range(30)])[2].all()
+    other = made_up_text(rng, ["xu", "wok", "zy", "qa"], 20_000)
+    assert not language.predicted(model, [other, other[:500]])[2].any()
+
+
 def test_toxic_words_are_found_in_unseen_texts():
     """The insults are ordinary words that the test declares toxic."""
     rng = random.Random(6)
