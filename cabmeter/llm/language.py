@@ -224,11 +224,11 @@ def identify_language(documents: DataFrame, labelled: DataFrame, per_language: i
                       order: int = 4) -> DataFrame:
     """Adds lang_pred, score and accepted to documents with a ``text``.
 
-    ``labelled`` (doc_id, text, lang) teaches the languages: a sample of about ``per_language`` texts of each, none
-    longer than ``longest`` bytes. A text that is NULL or has no letter is ``und`` with score 0 and isn't accepted; so
+    ``labelled`` (doc_id, text, lang) teaches the languages: a sample of about ``per_language`` texts of each, with
+    excerpts of about ``longest`` bytes of longer ones. A text that is NULL or has no letter is ``und`` with score 0 and isn't accepted; so
     is every text if nothing is labelled.
     """
-    model = fit_languages(class_sample(labelled, "lang", per_language, longest), order)
+    model = fit_languages(class_sample(labelled, "lang", per_language, longest, whole_first=False), order)
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double, accepted boolean")

@@ -185,8 +185,8 @@ def all_spans(text: str | None, weights: np.ndarray) -> list[dict]:
 def find_personal_data(documents: DataFrame, sampled: int = 2_000, longest: int = 20_000) -> DataFrame:
     """Adds spans (kind, start, end, fixed) to documents with a ``text``: code points, end exclusive.
 
-    ``fixed`` marks those of the patterns. About ``sampled`` texts with a digit or ``@``, none longer than ``longest``
-    bytes, teach the field. NULL and empty texts have no spans.
+    ``fixed`` marks those of the patterns. About ``sampled`` texts with a digit or ``@``, with excerpts of longer
+    ones than ``longest`` bytes where others are too few, teach the field. NULL and empty texts have no spans.
     """
     known = documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")).withColumn("one", F.lit(1))
     weights = fit_segments(sorted(class_sample(known, "one", sampled, longest)["text"]))

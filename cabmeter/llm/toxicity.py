@@ -146,8 +146,8 @@ def toxic_spans(texts: pa.Array, bounds: np.ndarray, chance: np.ndarray) -> list
 def score_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 800, longest: int = 10_000) -> DataFrame:
     """Adds score (0 to 1) and toxic_spans to documents with a ``text``.
 
-    ``labels`` (doc_id, toxic) teach: a sample of about ``per_class`` documents of each label, none longer than
-    ``longest`` bytes; a document with several labels counts as toxic if one says so. Empty and NULL texts have score 0
+    ``labels`` (doc_id, toxic) teach: a sample of about ``per_class`` documents of each label, with excerpts of
+    longer ones than ``longest`` bytes where others are too few; a document with several labels counts as toxic if one says so. Empty and NULL texts have score 0
     and no spans.
     """
     known = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from cabmeter.llm import blocks, language, personal, tokencount, toxicity
 from cabmeter.llm.lmscore import score_texts
+from cabmeter.llm.samples import class_sample
 
 
 def test_text_scores_match_plain_counts(spark, monkeypatch):
@@ -103,6 +104,17 @@ def test_long_texts_may_differ_in_topic():
     assert not language.predicted(model, [other, other[:500]])[2].any()
 
 
+def test_samples_hold_classes_of_long_texts(spark):
+    rows = [(k, "é b " * (500 if k % 2 else 5), k % 2) for k in range(60)] + [(k, "é b " * (500 if k % 4 else 5), 2) for k in range(60, 100)] + [(100, None, 1)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, kind int")
+    for source in ((documents,), (documents.drop("text"), documents.drop("kind"))):
+        found = class_sample(source[0], "kind", 1000, 300, *source[1:])
+        assert found["kind"].value_counts().to_dict() == {0: 30, 1: 30, 2: 40}
+        assert found["text"].map(lambda text: len(text.encode())).between(20, 310).all()
+        few = class_sample(source[0], "kind", 5, 300, *source[1:])
+        assert set(few["kind"]) == {0, 1, 2} and (few["text"][few["kind"] == 2].str.len() == 20).all()
+
+
 def test_toxic_words_are_found_in_unseen_texts():
     """The insults are ordinary words that the test declares toxic."""
     rng = random.Random(6)
