@@ -8,6 +8,7 @@ them is added, and theirs always stay.
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 
@@ -123,14 +124,27 @@ def expected(candidates: dict, n: int, weights: np.ndarray) -> np.ndarray:
     return total
 
 
+def dealt_regions(texts: list[str], most_regions: int) -> dict[str, list[list[tuple[int, int]]]]:
+    """Regions of up to 20 words by text: one of each text, then a second of each, and so on up to ``most_regions``.
+
+    Texts and their regions are shuffled, the same way for the same texts in any order.
+    """
+    rng, turns = random.Random(5), []
+    for text in rng.sample(sorted(texts), len(texts)):
+        short = [words for words in regions(text) if len(words) <= 20]
+        turns += [(turn, text, words) for turn, words in enumerate(rng.sample(short, len(short)))]
+    dealt: dict[str, list[list[tuple[int, int]]]] = {}
+    for _, text, words in sorted(turns, key=lambda item: item[0])[:most_regions]:
+        dealt.setdefault(text, []).append(words)
+    return dealt
+
+
 def fit_segments(texts: list[str], steps: int = 40, rate: float = 0.5, most_regions: int = 1_500) -> np.ndarray:
     """Weights (kind x feature) from the patterns' spans in a bounded number of regions."""
     cases, truth = [], np.zeros((len(KINDS), N_FEATURES))
-    for text in texts:
+    for text, chosen in dealt_regions(texts, most_regions).items():
         known = fixed_spans(text)
-        for words in regions(text):
-            if len(words) > 20 or len(cases) >= most_regions:
-                continue
+        for words in chosen:
             candidates = segments(text, words)
             for kind, start, end in known:
                 inside = [k for k, (a, b) in enumerate(words) if a < end and b > start]
@@ -182,14 +196,15 @@ def all_spans(text: str | None, weights: np.ndarray) -> list[dict]:
     return [dict(zip(("kind", "start", "end", "fixed"), span, strict=True)) for span in found]
 
 
-def find_personal_data(documents: DataFrame, sampled: int = 2_000, longest: int = 20_000) -> DataFrame:
+def find_personal_data(documents: DataFrame, sampled: int = 2_000, longest: int = 20_000, most_regions: int = 1_500) -> DataFrame:
     """Adds spans (kind, start, end, fixed) to documents with a ``text``: code points, end exclusive.
 
-    ``fixed`` marks those of the patterns. About ``sampled`` texts with a digit or ``@``, with excerpts of longer
-    ones than ``longest`` bytes where others are too few, teach the field. NULL and empty texts have no spans.
+    ``fixed`` marks those of the patterns. About ``sampled`` texts with a digit or ``@``, with excerpts of longer ones than
+    ``longest`` bytes where others are too few, teach the field. It learns from up to ``most_regions`` runs of words with
+    a digit or ``@``, dealt evenly over these texts. NULL and empty texts have no spans.
     """
     known = documents.select("doc_id", "text").where(F.col("text").rlike("[0-9@]")).withColumn("one", F.lit(1))
-    weights = fit_segments(sorted(class_sample(known, "one", sampled, longest)["text"]))
+    weights = fit_segments(class_sample(known, "one", sampled, longest)["text"].tolist(), most_regions=most_regions)
     find = F.pandas_udf(lambda texts: pd.Series([all_spans(text, weights) for text in texts]), SPANS)
     return documents.withColumn("spans", find("text"))
 

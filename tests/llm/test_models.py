@@ -62,6 +62,18 @@ def test_fixed_spans_match_the_patterns():
         assert personal.fixed_spans(text) == expected
 
 
+def test_all_texts_teach_the_personal_data_field():
+    """Numbers and addresses are made up for the test."""
+    texts = ["a " + "7 x " * 500] + [f"{letter} {k} w a{k}@b.example" for letter in "bcdyz" for k in range(20)]
+    dealt = personal.dealt_regions(texts, 101)
+    assert set(dealt) == set(texts) and all(len(chosen) == 1 for chosen in dealt.values())
+    assert personal.dealt_regions(texts[::-1], 101) == dealt
+    assert {text[0] for text in personal.dealt_regions(texts, 50)} >= set("bcdyz")
+    late = ["a " + "7 x " * 2000] + [f"z{k} w a{k}@b.example" for k in range(50)]
+    weights = personal.fit_segments(late)
+    assert weights[personal.KINDS.index("email")] @ np.array(personal.features("c1@d.example", 1)) > 0
+
+
 def test_redaction_names_the_kind(spark):
     """The address is made up for the test."""
     rows = spark.createDataFrame([(1, "é mail a.b@c.example now"), (2, None), (3, "clean")], "doc_id long, text string")
