@@ -166,7 +166,7 @@ def each_file_once(spark: SparkSession, loc: Location, streamed: DataFrame, name
 
 def read_bronze_table(spark: SparkSession, loc: Location) -> DataFrame:
     named = read_stored(spark, loc, NAMED_BRONZE).select(*TRIP_COLUMNS)
-    return each_file_once(spark, loc, read_stored(spark, loc, BRONZE), named).select(*TRIP_COLUMNS)
+    return each_file_once(spark, loc, read_stored(spark, loc, BRONZE).select(*TRIP_COLUMNS), named)
 
 
 def read_silver(spark: SparkSession, loc: Location, dates: list[dt.date] | None = None, further: tuple = ()) -> DataFrame:

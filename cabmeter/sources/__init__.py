@@ -1,6 +1,6 @@
 """Readers for the delivered trip files and the pipeline event log."""
 
-from cabmeter.sources.trips import FileGroup, TripFeed, read_bronze, stream_bronze
+from cabmeter.sources.trips import FileGroup, TripFeed, read_bronze, stream_group
 from cabmeter.sources.events import read_event_log
 
-__all__ = ["FileGroup", "TripFeed", "read_bronze", "stream_bronze", "read_event_log"]
+__all__ = ["FileGroup", "TripFeed", "read_bronze", "stream_group", "read_event_log"]

@@ -98,27 +98,20 @@ def read_bronze(spark: SparkSession, feed: TripFeed) -> DataFrame:
     return out
 
 
-def stream_bronze(spark: SparkSession, feed: TripFeed, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming bronze trips: new files of every group as they arrive.
-
-    Each group is a file-source stream with its stored schema; the converted
-    streams are unioned, which is stateless and keeps per-source offsets in the
-    query checkpoint.
-    """
-    frames = []
-    for g in feed.groups:
-        path = g.path
-        if not g.may_be_empty:
-            read_group(spark, g)  # a stream would wait for a missing path without an error
-            path = f"{g.directory}/{{{g.pattern}}}"  # a stream takes a plain path for a folder, a pattern for either
-        reader = spark.readStream.schema(g.schema(spark))
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        frames.append(conform_trips(reader.parquet(path)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+def stream_path(path: str) -> str:
+    """A pattern for one file or folder: a stream takes a plain path for a folder of files to come."""
+    directory, _, name = path.rpartition("/")
+    return f"{directory}/{{{name}}}"
+
+
+def stream_group(spark: SparkSession, group: FileGroup, max_files_per_trigger: int | None = None) -> DataFrame:
+    """New files of one group as they arrive, read with its stored schema and converted to the declared one."""
+    if not group.may_be_empty:
+        read_group(spark, group)  # a stream would wait for a missing path without an error
+    reader = spark.readStream.schema(group.schema(spark))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return conform_trips(reader.parquet(group.path if group.may_be_empty else stream_path(group.path)))
 
 
 def monthly_files(bronze: DataFrame, year: int) -> DataFrame:

@@ -4,22 +4,22 @@ The stream reads bronze, whose commit log lists every row once, and cleans the
 trips itself, so a silver batch written again is never counted twice. The
 aggregation keeps one state row per (date, hour, zone) with no watermark: a late
 trip for an old hour updates its group. Each micro-batch stores the groups it
-changed, with their full values, in a folder of its own; a reader takes every
-group's latest values. Nothing is read and replaced in place, so a stop at any
-moment loses nothing.
+changed, with their full values; a reader takes every group's latest values.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabmeter.operators.cleaning import clean_trips
 from cabmeter.operators.gold import HOURLY_KEYS, hourly_location_aggregates, with_airport_shares
-from cabmeter.plans.store import by_date, write_overwrite
+from cabmeter.plans.store import by_date
 from cabmeter.schema import TRIP_SCHEMA
+from cabmeter.streaming.latest import LatestValues
 
-BATCH = "batch"
+
+def location_metrics(gold_path: str) -> LatestValues:
+    return LatestValues(gold_path, tuple(HOURLY_KEYS))
 
 
 def maintain_location_metrics(spark: SparkSession, bronze_path: str, gold_path: str, checkpoint: str,
@@ -31,7 +31,7 @@ def maintain_location_metrics(spark: SparkSession, bronze_path: str, gold_path:
     groups = clean_trips(reader.parquet(bronze_path)).groupBy(*HOURLY_KEYS).agg(*hourly_location_aggregates())
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        write_overwrite(by_date(with_airport_shares(batch)), f"{gold_path}/{BATCH}={batch_id}")
+        location_metrics(gold_path).publish(by_date(with_airport_shares(batch)), batch_id)
 
     query = (groups.writeStream.outputMode("update").foreachBatch(publish)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -40,7 +40,4 @@ def maintain_location_metrics(spark: SparkSession, bronze_path: str, gold_path:
 
 def latest_location_metrics(spark: SparkSession, gold_path: str) -> DataFrame:
     """The current value of every group that ``maintain_location_metrics`` stored."""
-    stored = spark.read.parquet(gold_path)
-    values = F.struct(*[c for c in stored.columns if c not in (*HOURLY_KEYS, BATCH)])
-    latest = stored.groupBy(*HOURLY_KEYS).agg(F.max_by(values, BATCH).alias("latest"))
-    return latest.select(*HOURLY_KEYS, "latest.*")
+    return location_metrics(gold_path).read(spark)

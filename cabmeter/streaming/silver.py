@@ -52,7 +52,7 @@ def clean_trip_stream(spark: SparkSession, bronze_path: str, silver_path: str, q
     reader = spark.readStream.schema(bronze_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    query = (reader.parquet(bronze_path)
+    query = (reader.parquet(bronze_path).select(*bronze_schema.names)
              .writeStream.foreachBatch(per_batch)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)

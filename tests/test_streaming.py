@@ -17,6 +17,7 @@ from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources.trips import FileGroup, TripFeed, read_bronze
 from cabmeter.streaming.silver import write_clean_load
 from tests.rows import trip
+from tests.support import compare_frames
 
 ARROW_CURRENT = pa.schema([
     ("trip_id", pa.int64()), ("VendorID", pa.int32()), ("tpep_pickup_datetime", pa.timestamp("us")),
@@ -274,3 +275,40 @@ def test_quality_report_history_accumulates_per_update(spark, feed_dir):
     total = sum(r.checked_rows for r in history if r.rule == "valid_fare")
     vendor_rows = read_bronze(spark, feed).where(F.col("VendorID").isNotNull()).count()
     assert total == vendor_rows
+
+
+def test_a_file_group_joins_a_running_feed(spark, feed_dir):
+    write_file(feed_dir, "yellow_tripdata_2024-01.parquet", month_rows(1, [1, 2], per_day=4))
+    current = FileGroup("current", feed_dir, "yellow_tripdata_2024-*.parquet")
+    L = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
+    analytics.run_analytics_update(spark, TripFeed((current,)), L.root, "2024-02-01")
+    later = pa.Table.from_pylist(
+        [dict(zip(TRIP_COLUMNS, trip(trip_id=900 + k, tpep_pickup_datetime=day(3, 9 + k), source_file="yellow_tripdata_2025-01.parquet")), zone_fee=0.5 * k)
+         for k in range(3)], ARROW_CURRENT.append(pa.field("zone_fee", pa.float64())))
+    pq.write_table(later, os.path.join(feed_dir, "yellow_tripdata_2025-01.parquet"))
+    feed = TripFeed((FileGroup("later", feed_dir, "yellow_tripdata_2025-01.parquet"), current))
+    for _ in range(2):  # the second update finds nothing new
+        analytics.run_analytics_update(spark, feed, L.root, "2024-02-02")
+        further = (read_bronze(spark, feed).schema["zone_fee"],)
+        joined = analytics.read_silver(spark, L, further=further)
+        expected = cleaning.clean_trips(read_bronze(spark, feed)).select(*joined.columns)
+        compare_frames(joined, expected)
+        assert joined.where("zone_fee > 0").count() == 2
+        compare_frames(analytics.read_gold(spark, L, analytics.GOLD_HOURLY),
+                       gold.hourly_location_metrics(expected).select(*analytics.GOLD_COLUMNS[analytics.GOLD_HOURLY]))
+    # A group that leaves the feed keeps its rows.
+    analytics.run_analytics_update(spark, TripFeed((current,)), L.root, "2024-02-03")
+    assert analytics.read_silver(spark, L).count() == expected.count()
+
+
+def test_latest_values_survive_merges_and_replays(spark):
+    from cabmeter.streaming.latest import LatestValues
+
+    table = LatestValues(tempfile.mkdtemp(prefix="loc-", dir="/tmp"), ("k",), merge_every=3)
+    expected = {}
+    for batch in range(8):
+        changed = {k: batch * 10 + k for k in range(batch % 4, 6, 2)}
+        expected |= changed
+        for _ in range(1 + (batch % 3 == 2)):  # every merging batch runs twice
+            table.publish(spark.createDataFrame(list(changed.items()), "k int, v int"), batch)
+        assert {r.k: r.v for r in table.read(spark).collect()} == expected
