@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabmeter.operators import demand
+from cabmeter.operators import demand, zones
 from cabmeter.operators.gold import prior_days
 from cabmeter.plans.analytics import silver_trips
 from cabmeter.plans.layout import fresh_location, trip_feed
@@ -33,10 +33,16 @@ DESCRIPTIONS = {
 FORECAST = "demand_forecast"
 ROUTE_FEATURES = "route_demand_features"
 ROUTE_DESCRIPTION = "Per directed route and date: trips and mean fare of the seven days before, keyed by route and date"
+POPULARITY = "zone_popularity"
+POPULARITY_DESCRIPTION = "Per date and zone: arrivals and long-run share of a traveller's steps over the seven days before, keyed by date and zone"
+SEASONALITY = "zone_seasonality"
+SEASONALITY_DESCRIPTION = "Per pickup zone: level, trend, daily and weekly swing and busiest hour of trips in the 84 dates before, keyed by pickup_zone"
 # Year of the monthly files the demand job reads.
 DEMAND_YEAR = 2024
 # Reporting date of the queries over the delivered quarter; the job itself reports as of today.
 DEFAULT_AS_OF = dt.date(2024, 1, 30)
+# Reporting date of the seasonal features, which look back over twelve weeks.
+SEASON_AS_OF = dt.date(2024, 3, 25)
 # Backfill range used when a caller does not name one: the delivered quarter.
 DEFAULT_BACKFILL = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
 
@@ -167,3 +173,17 @@ def route_demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
         {"trips_prior": "route_trips_prior_7d", "avg_fare_prior": "route_avg_fare_prior_7d"})
     return publish_features(spark, features, loc.table(ROUTE_FEATURES), ROUTE_FEATURES, loc.table(f"{ROUTE_FEATURES}_rejected"),
                             ("PULocationID", "DOLocationID", "feature_date"), ROUTE_DESCRIPTION)
+
+
+def zone_popularity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish how popular each zone was in the week before each date; return what was published."""
+    loc = Location(fresh_location(spark, "zone_popularity_features"))
+    return publish_features(spark, zones.zone_popularity(silver_trips(spark, data_dir)), loc.table(POPULARITY), POPULARITY,
+                            keys=("feature_date", "zone"), description=POPULARITY_DESCRIPTION)
+
+
+def zone_seasonality_features(spark: SparkSession, data_dir: str, as_of: dt.date = SEASON_AS_OF) -> DataFrame:
+    """Publish each zone's demand cycles over the twelve weeks before ``as_of``; return what was published."""
+    loc = Location(fresh_location(spark, "zone_seasonality_features"))
+    features = zones.zone_seasonality(hourly_demand(spark, data_dir), as_of)
+    return publish_features(spark, features, loc.table(SEASONALITY), SEASONALITY, description=SEASONALITY_DESCRIPTION)

@@ -7,18 +7,24 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabmeter.functions.model import fare_score
-from cabmeter.operators import evaluation, fitting, tips
+from cabmeter.functions.model import fare_score, fare_terms
+from cabmeter.operators import ab_test, change_points, distributions, evaluation, fitting, lasso, tips, versions
 from cabmeter.operators.training import training_data
 from cabmeter.plans.analytics import DEFAULT_CATALOG, DEFAULT_SCHEMA, REGISTRY_HISTORY, silver_trips, training_rows
 from cabmeter.plans.layout import fresh_location
-from cabmeter.plans.store import Location, exists, write_overwrite
+from cabmeter.plans.store import Location, exists, write_dynamic, write_overwrite
 
 COEFFICIENTS = "ml_fitted_coefficients"
 FITS = "ml_fit_history"
 ENRICHED_FEATURES = "ml_enriched_features"
 ENRICHED_COEFFICIENTS = "ml_enriched_coefficients"
 TIP_MODEL = "high_tip_model"
+SUMMARIES = "ml_feature_summaries"
+POLYNOMIAL_COEFFICIENTS = "ml_polynomial_coefficients"
+VERSIONS = "ml_model_versions"
+# Periods that are compared where a caller names none: the month before the delivered quarter, and its second month.
+BASE_PERIOD = (dt.date(2023, 12, 1), dt.date(2023, 12, 31))
+CURRENT_PERIOD = (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
 FITTED_VERSION = "v2.0"
 
 
@@ -127,3 +133,49 @@ def high_tip_model(spark: SparkSession, data_dir: str) -> DataFrame:
     path = Location(fresh_location(spark, "high_tip_model")).table(TIP_MODEL)
     model.write().save(path)
     return tips.tip_likelihoods(model, rows)
+
+
+def model_error_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments of dates between which the fare formula's mean error shifted lastingly; one small row per date is compared."""
+    by_date = evaluation.model_metrics_by_date(training_rows(spark, data_dir)).select("pickup_date", "rows", "mae")
+    return spark.createDataFrame(change_points.segment_rows([tuple(row) for row in by_date.collect()]), change_points.SEGMENT_SCHEMA)
+
+
+def store_feature_summaries(training: DataFrame, path: str) -> None:
+    """Write the daily summaries of the dates in ``training``, which must hold all rows of these; other dates stay."""
+    write_dynamic(distributions.daily_summaries(training), path)
+
+
+def period_feature_drift(spark: SparkSession, data_dir: str, base: tuple[dt.date, dt.date] = BASE_PERIOD,
+                         current: tuple[dt.date, dt.date] = CURRENT_PERIOD) -> DataFrame:
+    """Store the daily summaries of every model feature, and compare two periods by them alone."""
+    path = Location(fresh_location(spark, "period_feature_drift")).table(SUMMARIES)
+    store_feature_summaries(training_rows(spark, data_dir), path)
+    return distributions.compare_periods(spark.read.schema(distributions.SUMMARY_SCHEMA).parquet(path), base, current)
+
+
+def fare_model_ab_test(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """The fixed fare formula (A) against its least-squares refit (B) on the held-out trips."""
+    training = training_rows(spark, data_dir)
+    weights, terms = fitting.base_fit(training), fare_terms()
+    refitted = sum((F.lit(float(w)) * terms[name] for name, w in weights.items()), F.lit(0.0))
+    return ab_test.compare_models(evaluation.held_out(training), fare_score(), refitted, seed=seed)
+
+
+def polynomial_fare_model(spark: SparkSession, data_dir: str, run_time=None) -> DataFrame:
+    """Choose polynomial terms by cross-validation, store the fitted model with the run time, and return it."""
+    weights, penalty, rmse = lasso.chosen_fit(lasso.term_products(training_rows(spark, data_dir)))
+    rows = [(term, float(weight), penalty, rmse) for term, weight in zip(lasso.polynomial_terms(), weights, strict=True)]
+    path = Location(fresh_location(spark, "polynomial_fare_model")).table(POLYNOMIAL_COEFFICIENTS)
+    write_overwrite(spark.createDataFrame(rows, "term string, coefficient double, penalty double, test_rmse double")
+                    .withColumn("fitted_at", evaluation.run_timestamp(run_time)).coalesce(1), path)
+    return spark.read.parquet(path).drop("fitted_at")
+
+
+def model_as_of_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit a version after each delivered file, store all with their validity, and score each trip with the one of its day."""
+    path = Location(fresh_location(spark, "model_as_of_scores")).table(VERSIONS)
+    training = training_data(silver_trips(spark, data_dir), further=("source_file",))
+    fits = spark.createDataFrame(fitting.successive_fits(training), fitting.FIT_SCHEMA)
+    write_overwrite(versions.model_versions(fits).coalesce(1), path)
+    return versions.score_as_of(training, spark.read.parquet(path))
