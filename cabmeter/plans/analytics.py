@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from cabmeter.operators import cleaning, evaluation, gold, training
 from cabmeter.plans.layout import LATER_GROUP, TRIP_GROUPS, fresh_location, shared_root, trip_feed
-from cabmeter.plans.store import Location, by_date, exists, read_table, write_dynamic, write_overwrite
+from cabmeter.plans.store import Location, by_date, exists, read_table, register_table, write_dynamic, write_overwrite
 from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources.trips import TripFeed, read_bronze, rows_of_files
 from cabmeter.streaming.gold import latest_location_metrics, maintain_location_metrics
@@ -325,9 +325,7 @@ def register_tables(spark: SparkSession, loc: Location, prefix: str) -> None:
     """
     for name in ANALYTICS_TABLES:
         if exists(spark, loc.table(name)):
-            spark.sql(f"DROP TABLE IF EXISTS {prefix}{name}")
-            spark.catalog.createTable(f"{prefix}{name}", path=loc.table(name), source="parquet",
-                                      schema=stored_schema(spark, name), description=DESCRIPTIONS[name])
+            register_table(spark, f"{prefix}{name}", loc.table(name), DESCRIPTIONS[name], stored_schema(spark, name))
 
 
 def run_full_refresh(spark: SparkSession, feed: TripFeed, root: str,

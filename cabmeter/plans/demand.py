@@ -11,7 +11,7 @@ from cabmeter.operators import demand, zones
 from cabmeter.operators.gold import prior_days
 from cabmeter.plans.analytics import silver_trips
 from cabmeter.plans.layout import fresh_location, trip_feed
-from cabmeter.plans.store import Location, write_overwrite
+from cabmeter.plans.store import Location, register_table, write_overwrite
 from cabmeter.schema import TRIP_COLUMNS
 from cabmeter.sources.trips import TripFeed, monthly_files, read_bronze
 
@@ -51,12 +51,6 @@ def load_raw(spark: SparkSession, feed: TripFeed) -> DataFrame:
     return monthly_files(read_bronze(spark, feed.of_year(DEMAND_YEAR)), DEMAND_YEAR)
 
 
-def register(spark: SparkSession, table_name: str, path: str, description: str) -> None:
-    """Let the catalog's table stand for what is stored at ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {table_name}")
-    spark.catalog.createTable(table_name, path=path, source="parquet", description=description)
-
-
 def publish_features(spark: SparkSession, features: DataFrame, path: str, table_name: str | None = None,
                      rejected_path: str | None = None, keys: tuple[str, ...] = ("pickup_zone",),
                      description: str = DESCRIPTIONS[FEATURES]) -> DataFrame:
@@ -75,7 +69,7 @@ def publish_features(spark: SparkSession, features: DataFrame, path: str, table_
         write_overwrite(features.where(" OR ".join(f"{k} IS NULL" for k in keys)), rejected_path)
     write_overwrite(features.dropna(subset=list(keys)), path)
     if table_name:
-        register(spark, table_name, path, description)
+        register_table(spark, table_name, path, description)
     return spark.read.parquet(path).select(*columns)
 
 
@@ -98,7 +92,7 @@ def run_demand_update(spark: SparkSession, feed: TripFeed, location: str, as_of:
     publish_features(spark, features, loc.table(FEATURES), rejected_path=loc.table(REJECTED))
     if table_prefix is not None:
         for name, description in DESCRIPTIONS.items():
-            register(spark, f"{table_prefix}{name}", loc.table(name), description)
+            register_table(spark, f"{table_prefix}{name}", loc.table(name), description)
     frames = [spark.read.parquet(loc.table(n)).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
               .select(F.lit(n).alias("dataset"), "row_count") for n in DEMAND_TABLES]
     out = frames[0]

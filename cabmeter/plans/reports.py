@@ -13,6 +13,9 @@ from cabmeter.plans.layout import TRIP_GROUPS, fresh_location, trip_feed
 from cabmeter.plans.store import Location
 from cabmeter.sources.trips import read_bronze
 
+# Database in which the data dictionary registers the tables that it documents.
+DICTIONARY = "cabmeter_dictionary"
+
 
 def zone_rollup_report(spark: SparkSession, data_dir: str) -> DataFrame:
     zones = spark.read.parquet(f"{data_dir}/taxi_zones.parquet")
@@ -26,13 +29,19 @@ def trip_count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         cleaning.clean_trips(read_bronze(spark, feed)), clean_demand_trips(demand.load_raw(spark, feed)))
 
 
+def document_tables(spark: SparkSession, tables: dict[str, DataFrame], prefix: str) -> DataFrame:
+    """Every column of the given stored tables, with the descriptions that the catalog holds under ``prefix`` and their names."""
+    return reduce(DataFrame.unionByName, [
+        reports.column_report(table, name, spark.catalog.getTable(f"{prefix}{name}").description) for name, table in tables.items()])
+
+
 def data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run both jobs with described catalog tables, then list every column of what they stored."""
-    feed, root = trip_feed(data_dir), fresh_location(spark, "data_dictionary")
-    analytics.run_analytics_update(spark, feed, f"{root}/analytics", table_prefix="")
-    demand.run_demand_update(spark, feed, f"{root}/demand", demand.DEFAULT_AS_OF)
+    """Run both jobs, registering their tables in a database of this report alone, then document what they stored."""
+    feed, root, prefix = trip_feed(data_dir), fresh_location(spark, "data_dictionary"), f"{DICTIONARY}."
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DICTIONARY}")
+    analytics.run_analytics_update(spark, feed, f"{root}/analytics", table_prefix=prefix)
+    demand.run_demand_update(spark, feed, f"{root}/demand", demand.DEFAULT_AS_OF, table_prefix=prefix)
     loc, demand_loc = analytics.current_location(spark, f"{root}/analytics"), Location(f"{root}/demand")
     tables = {name: analytics.read_public(spark, loc, name) for name in analytics.ANALYTICS_TABLES}
     tables |= {name: spark.read.parquet(demand_loc.table(name)) for name in demand.DEMAND_TABLES}
-    described = analytics.DESCRIPTIONS | demand.DESCRIPTIONS
-    return reduce(DataFrame.unionByName, [reports.column_report(table, name, described[name]) for name, table in tables.items()])
+    return document_tables(spark, tables, prefix)

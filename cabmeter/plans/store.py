@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
@@ -52,3 +53,22 @@ def write_overwrite(df: DataFrame, path: str, partition: str | None = None) -> N
     if partition:
         w = w.partitionBy(partition)
     w.parquet(path)
+
+
+class TableInUse(RuntimeError):
+    """The catalog's table of this name isn't one that only points to stored files."""
+
+
+def register_table(spark: SparkSession, name: str, path: str, description: str, schema: T.StructType | None = None) -> None:
+    """Let the catalog's table ``name`` stand for what is stored at ``path``.
+
+    An earlier registration is replaced, which touches no stored rows. A table or view that the catalog itself holds is
+    never replaced.
+    """
+    if spark.catalog.tableExists(name):
+        held = spark.catalog.getTable(name)
+        if held.tableType != "EXTERNAL":
+            raise TableInUse(f"{name} is a table of type {held.tableType}; choose another name or prefix")
+        spark.sql(f"DROP TABLE {name}")
+    options = {} if schema is None else {"schema": schema}
+    spark.catalog.createTable(name, path=path, source="parquet", description=description, **options)

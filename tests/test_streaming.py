@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators import cleaning, gold
 from cabmeter.plans import analytics
-from cabmeter.plans.store import Location
+from cabmeter.plans.store import Location, TableInUse, register_table, write_overwrite
 from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources.trips import FileGroup, TripFeed, read_bronze
 from cabmeter.streaming.silver import write_clean_load
@@ -255,6 +255,16 @@ def test_registered_tables_carry_descriptions(spark, feed_dir):
     write_file(feed_dir, "yellow_tripdata_2024-01.parquet", month_rows(1, [1], per_day=3))
     L = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
     analytics.run_analytics_update(spark, make_feed(feed_dir), L.root, "2024-02-01", table_prefix="t_")
+    L2 = Location(tempfile.mkdtemp(prefix="loc-", dir="/tmp"))
+    write_overwrite(spark.range(3), L2.table("x"))
+    for _ in range(2):  # a registration replaces an earlier one, never a table that holds rows itself
+        register_table(spark, "t_x", L2.table("x"), "three rows")
+    spark.sql("DROP TABLE t_x")
+    spark.range(5).write.saveAsTable("t_own")
+    with pytest.raises(TableInUse):
+        register_table(spark, "t_own", L2.table("x"), "")
+    assert spark.table("t_own").count() == 5
+    spark.sql("DROP TABLE t_own")
     described = {t.name: t.description for t in spark.catalog.listTables() if t.name.startswith("t_")}
     assert described["t_gold_hourly_location_metrics"] == analytics.DESCRIPTIONS[analytics.GOLD_HOURLY]
     assert spark.table("t_silver_taxi_features").count() == \
