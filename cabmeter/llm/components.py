@@ -11,17 +11,20 @@ from cabmeter.llm.storage import stored
 def components(links: DataFrame, job: str) -> DataFrame:
     """(node, label) for each node of the links (a, b): the smallest node that it is connected with.
 
-    Each round takes the smallest label among neighbours, then that node's own label, so long chains shorten fast. Every
-    round is written out, and only the number of changes reaches the driver.
+    In each round every node joins its smallest neighbour, and only links between different such groups go on, so the
+    graph shrinks fast. Every round is written out, and only whether links are left reaches the driver.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{job}-links")
-    labels = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label")), f"{job}-labels")
+    edges = stored(links.select("a", "b").union(links.select("b", "a")).distinct(), f"{job}-links")
+    labels = None
     while True:
-        near = both.join(labels, F.col("b") == F.col("node")).groupBy("a").agg(F.min("label").alias("near"))
-        lower = labels.join(near, F.col("node") == F.col("a")).select("node", F.col("label").alias("old"), F.least("label", "near").alias("lower"))
-        of_label = labels.select(F.col("node").alias("at"), F.col("label").alias("next"))
-        following = stored(
-            lower.join(of_label, F.col("lower") == F.col("at")).select("node", "old", F.least("lower", "next").alias("label")), f"{job}-labels")
-        labels = following.select("node", "label")
-        if not following.where("label != old").limit(1).count():
+        joined = stored(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("label")), f"{job}-labels")
+        following = joined.select(F.col("node").alias("at"), F.col("label").alias("next"))
+        if labels is None:
+            labels = joined
+        else:
+            labels = stored(labels.join(following, F.col("label") == F.col("at"), "left").select("node", F.coalesce("next", "label").alias("label")), f"{job}-labels")
+        from_group = edges.join(following, F.col("a") == F.col("at")).select(F.col("next").alias("a"), "b")
+        between = from_group.join(following, F.col("b") == F.col("at")).select("a", F.col("next").alias("b"))
+        edges = stored(between.where("a != b").distinct(), f"{job}-links")
+        if not edges.limit(1).count():
             return labels

@@ -25,6 +25,8 @@ from cabmeter.llm.text import mix, shingles
 from cabmeter.llm.trie import linked_roots
 
 PART_SETS = 256
+#: Blocks of text for each range of n-grams that is counted by itself.
+BLOCKS_PER_RANGE = 8
 SHINGLED = "n_shingles long, node long, first_grams array<long>, grams binary"
 
 
@@ -48,7 +50,7 @@ def shingled(documents: DataFrame, size: int, percent: int) -> DataFrame:
         grams = np.concatenate([np.zeros(0, np.uint64), *sets])
         return grams[is_counted(grams)] & SIGNIFICANT
 
-    answers = count_keys(blocks.select("block", "text"), n, lambda table: keys_of(sets_of(table["text"], size)), (((0,),),), "ngram-counts")
+    answers = count_keys(blocks.select("block", "text"), math.ceil(n / BLOCKS_PER_RANGE), lambda table: keys_of(sets_of(table["text"], size)), (((0,),),), "ngram-counts")
 
     def described(left: pa.Table, right: pa.Table) -> pa.Table:
         sets, counts = sets_of(left["text"], size), answered(right, 0)
@@ -83,22 +85,28 @@ def tree_links(tasks: DataFrame, percent: int) -> DataFrame:
     def joined(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_pylist()
         roots = linked_roots([np.frombuffer(x.as_py(), np.uint64) for x in table["grams"]], table["asks"].to_pylist(), percent)
-        found = [(node, nodes[root]) for node, root in zip(nodes, roots, strict=True) if nodes[root] != node]
+        # All point to the smallest node of their group, so that groups of several tasks soon agree on one.
+        least: dict[int, int] = {}
+        for node, root in zip(nodes, roots, strict=True):
+            least[root] = min(node, least.get(root, node))
+        found = [(node, least[root]) for node, root in zip(nodes, roots, strict=True) if least[root] != node]
         return pa.table([pa.array(side, pa.int64()) for side in zip(*found, strict=True)] or [pa.array([], pa.int64())] * 2, names=["a", "b"])
 
     # Joins before this deal by cluster alone, which would leave a large one to a single task.
     return tasks.repartition("cluster", "part", "other").groupBy("cluster", "part", "other").applyInArrow(joined, "a long, b long")
 
 
-def links_in_clusters(members: DataFrame, percent: int) -> DataFrame:
-    """Links that connect all similar sets of (node, cluster, sets, grams); ``sets`` is the size of the cluster."""
+def links_in_clusters(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all similar sets; ``members`` are (node, cluster, sets), where ``sets`` is the size of the cluster.
+
+    Who meets whom is settled by node alone. The n-grams of (node, grams) join right before the trees that need them.
+    """
     parts = F.ceil(F.col("sets") / PART_SETS).cast("int")
     placed = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node", F.lit(11)), F.col("parts")).cast("int"))
-    nobody = F.lit(-1)
-    own_part = placed.where("parts = 1 or part > 0").withColumn("other", nobody)
-    with_first = placed.where("parts > 1 and part = 0").withColumn("part", F.explode(F.sequence(F.lit(1), F.col("parts") - 1))).withColumn("other", nobody)
-    columns = ["cluster", "part", "other", "node", "grams"]
-    links = stored(tree_links(own_part.select(columns).union(with_first.select(columns)).withColumn("asks", F.lit(True)), percent), "ngram-links")
+    columns, nobody = ["cluster", "part", "other", "node"], F.lit(-1).alias("other")
+    own_part = placed.where("parts = 1 or part > 0").select("cluster", "part", nobody, "node")
+    with_first = placed.where("parts > 1 and part = 0").select("cluster", F.explode(F.sequence(F.lit(1), F.col("parts") - 1)).alias("part"), nobody, "node")
+    links = stored(tree_links(own_part.union(with_first).withColumn("asks", F.lit(True)).join(sets, "node"), percent), "ngram-links")
     large = placed.where("parts > 1")
     if large.limit(1).count() == 0:
         return links
@@ -114,8 +122,8 @@ def links_in_clusters(members: DataFrame, percent: int) -> DataFrame:
         large.join(chunks, "cluster").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
         .select(columns).withColumn("asks", F.lit(False)))
     # A set that asks may also lie in the part that it asks.
-    met = asking.union(asked).repartition("cluster", "part", "other").groupBy("cluster", "part", "other", "node").agg(F.first("grams").alias("grams"), F.max("asks").alias("asks"))
-    return links.union(stored(tree_links(met, percent), "ngram-further-links"))
+    met = asking.union(asked).groupBy(columns).agg(F.max("asks").alias("asks"))
+    return links.union(stored(tree_links(met.join(sets, "node"), percent), "ngram-further-links"))
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -139,8 +147,8 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     shared = by_gram.join(meeting, "gram").where("node != b").select(F.col("node").alias("a"), "b").distinct()
     clusters = components(shared, "ngram-clusters").withColumnRenamed("label", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("sets"))
-    members = distinct.select("node", "grams").join(clusters, "node").join(sizes, "cluster")
-    groups = components(links_in_clusters(members, percent), "ngram-groups")
+    members = stored(clusters.join(sizes, "cluster"), "ngram-members")
+    groups = components(links_in_clusters(members, distinct.select("node", "grams"), percent), "ngram-groups")
     least = ids.join(groups, "node").groupBy("label").agg(F.min("least").alias("component_id"))
     linked = groups.join(least, "label").select("node", "component_id")
     by_node = ids.join(linked, "node", "left").select("node", F.coalesce("component_id", "least").alias("component_id"))

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from cabmeter.llm import blocks, decontaminate, jaccard
+from cabmeter.llm.components import components
 from cabmeter.llm.queries import digest
 from cabmeter.llm.text import ALPHANUMERIC, SPACED, word_hashes
 from cabmeter.llm.trie import PrefixTree
@@ -104,3 +105,14 @@ def test_benchmark_passages_match_a_plain_search(spark, monkeypatch, pass_bytes)
     found = decontaminate.find_benchmark_passages(frame, spark.createDataFrame(items, "item_id long, text string"), size)
     rows = found.withColumn("sha", digest(found.item_ids)).collect()
     assert sorted((r.doc_id, r.n_words, sum(r.hits), list(r.item_ids), r.sha) for r in rows) == expected
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    rng = random.Random(9)
+    links = [(k, k + 1) for k in range(100, 140)] + [(200, k) for k in range(201, 230)] + [(300, 300)] + [(rng.randrange(400, 480), rng.randrange(400, 480)) for _ in range(60)]
+    least = {node: node for link in links for node in link}
+    for _ in least:
+        for a, b in links:
+            least[a] = least[b] = min(least[a], least[b])
+    found = components(spark.createDataFrame(rng.sample(links, len(links)), "a long, b long"), "components-test")
+    assert sorted((r.node, r.label) for r in found.collect()) == sorted(least.items())
