@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from cabmeter.llm.storage import stored
 
-#: Most words that the even share leaves to the knapsack search.
-SEARCHED_WORDS = 16_384
+#: Units that the knapsack search tells apart.
+UNITS = 1 << 15
 
 
 def word_count(text: Column) -> Column:
@@ -90,10 +90,22 @@ def add_closest(sizes: list[int], counts: list[int], taken: list[int], rest: int
     return missing
 
 
+def fill_rest(sizes: list[int], counts: list[int], taken: list[int], rest: int, order: list[int]) -> int:
+    """Takes further documents for ``rest`` words and returns the words missing: in coarse units for many, then in finer ones."""
+    while True:
+        unit = max(1, -(-rest // UNITS))
+        before = list(taken)
+        add_closest([-(-size // unit) for size in sizes], counts, taken, rest // unit, order)
+        filled = sum(size * (now - then) for size, now, then in zip(sizes, taken, before, strict=True))
+        rest -= filled
+        if unit == 1 or not filled:
+            return rest
+
+
 def closest_fill(sizes: list[int], counts: list[int], budget: int, seed: str = "") -> list[int]:
     """How many documents of each size to take so that their sizes add up to the budget, or come close from below.
 
-    All sizes give an even share. The search gets only as many words as it needs to meet the budget.
+    All sizes give an even share. The search gets only as many words as it needs to meet the budget, in the end all.
     """
     if sum(size * count for size, count in zip(sizes, counts, strict=True)) <= budget:
         return list(counts)
@@ -101,18 +113,18 @@ def closest_fill(sizes: list[int], counts: list[int], budget: int, seed: str = "
     offset, order = rng.random(), rng.sample(range(len(sizes)), len(sizes))
     longest_first = sorted(range(len(sizes)), key=lambda k: -sizes[k])
     best, least, searched = [0] * len(sizes), budget + 1, 0
-    while least and searched <= SEARCHED_WORDS:
+    while True:
         taken = [0] * len(sizes)
         share = even_share([sizes[k] for k in longest_first], [counts[k] for k in longest_first], max(0, budget - searched), offset)
         for k, take in zip(longest_first, share, strict=True):
             taken[k] = take
         missing = budget - sum(size * take for size, take in zip(sizes, taken, strict=True))
-        if missing <= 2 * SEARCHED_WORDS:
-            missing = add_closest(sizes, counts, taken, missing, order)
+        missing = fill_rest(sizes, counts, taken, missing, order)
         if missing < least:
             best, least = taken, missing
+        if not least or searched >= budget:
+            return best
         searched = max(64, 2 * searched)
-    return best
 
 
 def fitted_classes(classes: pd.DataFrame, seed: int) -> pd.DataFrame:

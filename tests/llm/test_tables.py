@@ -19,7 +19,10 @@ def test_closest_fill_meets_every_reachable_budget():
         budget = rng.randint(0, 40)
         taken = closest_fill(sizes, counts, budget)
         assert all(0 <= t <= c for t, c in zip(taken, counts, strict=True))
-        assert sum(t * s for t, s in zip(taken, sizes, strict=True)) <= budget
+        reachable = {0}
+        for size, count in zip(sizes, counts, strict=True):
+            reachable = {total + k * size for total in reachable for k in range(count + 1)}
+        assert sum(t * s for t, s in zip(taken, sizes, strict=True)) == max(total for total in reachable if total <= budget)
 
 
 def test_fill_takes_an_even_share_of_all_lengths():
@@ -34,6 +37,7 @@ def test_fill_takes_an_even_share_of_all_lengths():
 
 
 def test_fill_meets_its_budget_beside_a_very_long_document():
+    assert closest_fill([60_000, 90_000, 100_000], [1, 1, 1], 150_000) == [1, 1, 0]
     for seed in range(20):
         short, long = closest_fill([1, 250_000], [100_000, 1], 300_000, str(seed))
         assert (short, long) == (50_000, 1)
@@ -86,8 +90,11 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     rows = [(k, text(), "en", f"s{k % 2}", 0) for k in range(80)]
     rows += [(100, rows[0][1], "en", "s0", 0), (101, rows[1][1] + " more", "en", "s0", 0), (102, None, "en", "s0", 0)]
     rows += [(103, text() + " " + " ".join(f"item{k}" for k in range(12)), "en", "s1", 0), (104, text() + " a.b@c.example", "en", None, 0)]
-    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
-    spark.createDataFrame([(1, " ".join(f"item{k}" for k in range(12)))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    # Columns named like what the operators add, and an item that is an everyday word, change nothing.
+    further = ["accepted", "score", "row_key", "spans", "hits", "copies"]
+    held = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").withColumns({name: F.lit(name) for name in further})
+    held.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, " ".join(f"item{k}" for k in range(12))), (2, "theon")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stage(spark, docs, str(tmp_path))
@@ -95,4 +102,4 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert len(kept) == 81 and {102, 103}.isdisjoint(kept) and kept[104].endswith("[EMAIL]")
     assert len({0, 100} & set(kept)) == len({1, 101} & set(kept)) == 1
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert final and {r.doc_id for r in final} <= set(kept) and all(r.copies in (1, 2) for r in final)
+    assert final and {r.doc_id for r in final} <= set(kept) and all(r.copies_in_mix in (1, 2) and [r[name] for name in further] == further for r in final)
