@@ -16,15 +16,25 @@ from cabmeter.llm.personal import find_personal_data, redacted
 from cabmeter.llm.storage import stored
 
 
+#: Length of a benchmark passage.
+PASSAGE_WORDS = 10
+
+
 def row_key() -> Column:
     """Tells rows apart even where a doc_id is NULL or stands with several texts."""
     return F.xxhash64("doc_id", "text")
 
 
+def set_apart(docs: DataFrame, *used: str) -> tuple[DataFrame, list[Column]]:
+    """Renames all columns but those ``used``, so that no result of an operator can clash, and says how to get them back."""
+    names = {name: f"held_{k}" for k, name in enumerate(docs.columns) if name not in used}
+    return docs.withColumnsRenamed(names), [F.col(names.get(name, name)).alias(name) for name in docs.columns]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts that aren't written in one of the labelled languages, those without a letter included."""
-    found = identify_language(docs, docs.select("doc_id", "text", "lang"))
-    return found.where("accepted").select(docs.columns)
+    apart, columns = set_apart(docs, "text")
+    return identify_language(apart, docs.select("doc_id", "text", "lang")).where("accepted").select(columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,29 +44,38 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     # Few documents are copies or repeated rows, so only their keys are joined; most texts stay where they are.
     special = stored(keys.where("row_key != first or rows > 1"), "corpus-copies")
     repeated = special.where("row_key = first")
-    keyed = docs.withColumn("row_key", row_key())
+    apart, columns = set_apart(docs, "doc_id", "text")
+    keyed = apart.withColumn("row_key", row_key())
     once = keyed.join(repeated, "row_key", "left_semi").dropDuplicates(["row_key"])
-    return keyed.join(special, "row_key", "left_anti").union(once).select(docs.columns)
+    return keyed.join(special, "row_key", "left_anti").union(once).select(columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that hold ten consecutive words of a benchmark item, or a whole shorter item."""
-    found = find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where("octet_length(hits) = 0").select(docs.columns)
+    """Drops documents that hold ten consecutive words of a benchmark item; shorter items are too common to tell."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    n_words = F.regexp_count("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"))
+    apart, columns = set_apart(docs, "text")
+    return find_benchmark_passages(apart, benchmark.where(n_words >= PASSAGE_WORDS), PASSAGE_WORDS).where("octet_length(hits) = 0").select(columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Puts the kind in place of each piece of personal data; ``n_chars`` follows the new text."""
-    clean = find_personal_data(docs).withColumn("text", redacted(F.col("text"), F.col("spans")))
+    apart, columns = set_apart(docs, "doc_id", "text", "n_chars")
+    clean = find_personal_data(apart).withColumn("text", redacted(F.col("text"), F.col("spans")))
     length = F.when(F.size("spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", length).select(docs.columns)
+    return clean.withColumn("n_chars", length).select(columns)
 
 
 def mix_to_target(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that the mix takes; ``copies`` says how often each belongs in the training data."""
+    """Keeps the documents that the mix takes, and says how often each belongs in the training data.
+
+    That number is ``copies``, or ``copies_in_mix`` where the documents have a column of that name.
+    """
     mixed = mix_sources(docs.select(row_key().alias("doc_id"), "source", "text"), word_count(F.col("text")))
     taken = mixed.groupBy(F.col("doc_id").alias("row_key")).agg(F.max("copies").alias("copies")).where("copies > 0")
-    return docs.withColumn("row_key", row_key()).join(taken, "row_key").select(*docs.columns, "copies")
+    apart, columns = set_apart(docs, "doc_id", "text")
+    name = "copies_in_mix" if "copies" in docs.columns else "copies"
+    return apart.withColumn("row_key", row_key()).join(taken, "row_key").select(*columns, F.col("copies").alias(name))
 
 
 STAGES = [
