@@ -1,6 +1,7 @@
 """Language identification with character models under interpolated Kneser-Ney smoothing, one for each language.
 
-Texts become streams of lower-case letters in which anything else is a single gap. Each model is kept as sorted arrays
+Texts become streams of lower-case letters in which anything else is a single gap. A letter is one UTF-16 unit, or two
+for the rare ones beyond the first 65,536 characters, so four letters fit into one number in any script. Each model is kept as sorted arrays
 of hashed n-grams with the log-probability under every language, so one search serves all of them. The language with the
 lowest cross-entropy for each character wins; a text is rejected if even that is higher than held-back texts of this
 language ever need.
@@ -25,8 +26,11 @@ FULL_CONFIDENCE = 40
 MOSTLY_CLEAN = 0.97
 #: Least deviation between the entropies of whole texts, in nats a character: topic and style move them at any length.
 LEAST_DIFFERENCE = 0.04
-#: Characters of texts that are scored together.
+#: Characters that are scored together.
 TOGETHER = 1 << 18
+#: Longest n-gram of UTF-16 units that fits into 64 bits.
+LONGEST_GRAM = 4
+HIGH_SURROGATES = 0xD800 >> 10
 
 
 @dataclass
@@ -58,23 +62,28 @@ class Model:
 def characters(texts: list[str], alphabet: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """Letter numbers of all texts, each after ``order - 1`` gaps, and where each text starts and ends in them."""
     pad = "\n" * (order - 1)
-    lowered = [text.lower() for text in texts]
-    codes = np.frombuffer((pad + pad.join(lowered)).encode("utf-32-le", "replace"), np.uint32)
-    ends = np.cumsum([len(text) + order - 1 for text in lowered])
-    starts = ends - [len(text) for text in lowered]
-    ids = alphabet[codes]
+    lowered = [text.lower().encode("utf-16-le", "replace") for text in texts]
+    gap = pad.encode("utf-16-le")
+    units = np.frombuffer(gap + gap.join(lowered), np.uint16)
+    ends = np.cumsum([len(text) // 2 + order - 1 for text in lowered])
+    starts = ends - [len(text) // 2 for text in lowered]
+    ids = alphabet[units]
+    pairs = np.flatnonzero(units >> 10 == HIGH_SURROGATES)
+    rare = units[np.stack([pairs, pairs + 1], axis=1)].tobytes().decode("utf-16-le")
+    silent = pairs[np.array([not char.isalpha() for char in rare], bool)]
+    ids[silent] = ids[silent + 1] = 0
     keep = ids > 0
     keep[1:] |= keep[:-1]
     for k in range(1, order):
         keep[starts - k] = True
     place = np.zeros(len(keep) + 1, np.int64)
     np.cumsum(keep, out=place[1:])
-    return ids[keep].astype(np.int64), np.stack([place[starts], place[ends]])
+    return ids[keep].astype(np.uint64), np.stack([place[starts], place[ends]])
 
 
 def grams_of(ids: np.ndarray, order: int, letters: int) -> np.ndarray:
     """The n-gram that ends at each character from ``order - 1`` on, as one number."""
-    keys = np.zeros(max(0, len(ids) - order + 1), np.int64)
+    keys = np.zeros(max(0, len(ids) - order + 1), np.uint64)
     for k in range(order):
         keys = keys * letters + ids[k:k + len(keys)]
     return keys
@@ -122,15 +131,16 @@ def text_difference(off: np.ndarray, length: np.ndarray, spread: float) -> float
 
 def fit_languages(sample: pd.DataFrame, order: int = 4) -> Model:
     """Counts n-grams on three of four texts of each language and calibrates rejection on the others."""
+    if not 1 <= order <= LONGEST_GRAM:
+        raise ValueError(f"order must lie between 1 and {LONGEST_GRAM}, not {order}")
     texts = {lang: group["text"].tolist() for lang, group in sample.groupby("lang", sort=True)}
-    used = sorted({char for group in texts.values() for text in group for char in text.lower() if char.isalpha()})
-    used = used[:50_000]
-    alphabet = np.zeros(0x110000, np.uint16)
+    seen = "".join({char for group in texts.values() for text in group for char in text.lower() if char.isalpha()})
+    used = np.unique(np.frombuffer(seen.encode("utf-16-le"), np.uint16))
+    # Far fewer than 65,536 units belong to letters, so there is always room for the gap and for letters not seen.
     letters = len(used) + 2
-    alphabet[[code for code in range(0x110000) if chr(code).isalpha()]] = letters - 1
-    alphabet[[ord(char) for char in used]] = np.arange(1, len(used) + 1)
-    while letters ** order > 2 ** 62:
-        order -= 1
+    alphabet = np.zeros(0x10000, np.uint16)
+    alphabet[[unit for unit in range(0x10000) if 0xD800 <= unit < 0xE000 or chr(unit).isalpha()]] = letters - 1
+    alphabet[used] = np.arange(1, len(used) + 1)
     each = []
     for group in texts.values():
         ids, (starts, ends) = characters([t for k, t in enumerate(group) if k % 4 or len(group) < 4], alphabet, order)
@@ -188,17 +198,21 @@ def text_sums(model: Model, texts: list[str], with_squares: bool = False) -> tup
             size += len(texts[last])
             last += 1
         ids, (starts, ends) = characters(texts[first:last], model.alphabet, order)
-        logs = log_probabilities(model, grams_of(ids, order, model.letters), order)
+        # A longer text than those scored together comes in pieces, each after the last letters of the one before.
+        for piece in range(0, len(ids) - order + 1, TOGETHER):
+            logs = log_probabilities(model, grams_of(ids[piece:piece + TOGETHER + order - 1], order, model.letters), order)
+            # The gaps before each text are summed apart from it.
+            bounds = np.clip(np.stack([starts, ends], axis=1) - (order - 1) - piece, 0, len(logs))
+            within = np.flatnonzero(bounds[:, 1] > bounds[:, 0])
+            if len(within):
+                logs = np.append(logs, np.zeros((1, shape[1]), np.float32), axis=0)
+                for column, own in enumerate(logs.T.astype(np.float64)):
+                    total[first + within, column] += np.add.reduceat(own, bounds[within].ravel())[::2]
+                    if with_squares:
+                        squares[first + within, column] += np.add.reduceat(own ** 2, bounds[within].ravel())[::2]
         filled = np.flatnonzero(ends > starts)
-        # The gaps before each text are summed apart from it.
-        cuts = np.stack([starts[filled], ends[filled]], axis=1).ravel() - (order - 1)
         rows = first + filled
         if len(filled):
-            logs = np.append(logs, np.zeros((1, shape[1]), np.float32), axis=0)
-            for column, own in enumerate(logs.T.astype(np.float64)):
-                total[rows, column] = np.add.reduceat(own, cuts)[::2]
-                if with_squares:
-                    squares[rows, column] = np.add.reduceat(own ** 2, cuts)[::2]
             letters = np.concatenate([[0], np.cumsum(ids > 0)])
             length[rows] = np.where(letters[ends[filled]] > letters[starts[filled]], ends[filled] - starts[filled], 0)
         first = last
@@ -225,7 +239,7 @@ def identify_language(documents: DataFrame, labelled: DataFrame, per_language: i
     """Adds lang_pred, score and accepted to documents with a ``text``.
 
     ``labelled`` (doc_id, text, lang) teaches the languages: a sample of about ``per_language`` texts of each, with
-    excerpts of about ``longest`` bytes of longer ones. A text that is NULL or has no letter is ``und`` with score 0 and isn't accepted; so
+    excerpts of about ``longest`` bytes of longer ones, for models of at most four letters in a row. A text that is NULL or has no letter is ``und`` with score 0 and isn't accepted; so
     is every text if nothing is labelled.
     """
     model = fit_languages(class_sample(labelled, "lang", per_language, longest, whole_first=False), order)

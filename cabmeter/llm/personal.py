@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -191,7 +193,10 @@ def all_spans(text: str | None, weights: np.ndarray) -> list[dict]:
     fixed = fixed_spans(text)
     found = [(*span, True) for span in fixed]
     if "@" in text or DIGIT.search(text):
-        found += [(*span, False) for span in learned_spans(text, weights) if all(span[2] <= a or span[1] >= b for _, a, b in fixed)]
+        by_start = sorted(span[1:] for span in fixed)
+        starts, reach = [start for start, _ in by_start], [0, *accumulate((end for _, end in by_start), max)]
+        # Of the fixed spans that start before a found one ends, none may reach into it.
+        found += [(*span, False) for span in learned_spans(text, weights) if reach[bisect_left(starts, span[2])] <= span[1]]
     found.sort(key=lambda span: (KINDS.index(span[0]), span[1]))
     return [dict(zip(("kind", "start", "end", "fixed"), span, strict=True)) for span in found]
 

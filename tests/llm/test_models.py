@@ -158,3 +158,45 @@ def test_odds_match_all_tag_sequences():
         for k in range(end - start):
             toxic = sum(w for tags, w in weight.items() if tags[k]) / sum(w for tags, w in weight.items() if not tags[k])
             assert math.isclose(toxic, forward[start + k] * backward[start + k], rel_tol=1e-9)
+
+
+def test_every_letter_of_a_large_alphabet_counts():
+    """The last two languages differ only in rare letters, and every common letter of the first is used."""
+    rng = random.Random(11)
+    every = [chr(code) for code in range(0x20000) if chr(code).isalpha() and chr(code).lower() == chr(code)]
+    assert len(every) > 60_000
+    rare = {"x": every[-400:-200], "y": every[-200:]}
+    words = lambda letters: " ".join("".join(rng.choices(letters, k=4)) for _ in range(60))
+    rows = [("all", "".join(every[k::8])) for k in range(8)] + [(lang, words(letters)) for lang, letters in rare.items() for _ in range(20)]
+    model = language.fit_languages(pd.DataFrame(rows, columns=["lang", "text"]))
+    assert len(model.orders) == 4 and model.letters ** 4 <= 2 ** 64
+    assert language.predicted(model, [words(rare["x"]), words(rare["y"]), "\U0001F600 \U0001F680", ""])[0] == ["x", "y", "und", "und"]
+
+
+def test_pieces_of_a_long_text_add_up(monkeypatch):
+    rng = random.Random(12)
+    words = lambda letters, n: " ".join("".join(rng.choices(letters, k=rng.randint(1, 7))) for _ in range(n))
+    rows = [(lang, words(letters, 50)) for lang, letters in (("a", "abcde"), ("b", "defgh\U00020000")) for _ in range(12)]
+    model = language.fit_languages(pd.DataFrame(rows, columns=["lang", "text"]))
+    texts = [words("abcdefgh\U00020000!", n) for n in (0, 1, 30, 400, 2, 0, 90)]
+    whole = language.text_sums(model, texts, with_squares=True)
+    monkeypatch.setattr(language, "TOGETHER", 37)
+    for found, expected in zip(language.text_sums(model, texts, with_squares=True), whole, strict=True):
+        assert np.allclose(found, expected, rtol=1e-9)
+
+
+def test_found_spans_touch_no_fixed_one():
+    """The addresses and numbers are made up for the test; the field is made eager, so that many spans compete."""
+    rng = random.Random(13)
+    parts = ["ann@example.org", "4111 1111 1111 1111", "10.0.0.1", "+1 (555) 010-0199", "555 0100", "bob@host", "call", "1234567890"]
+    texts = [" ".join(rng.choices(parts, k=12)) for _ in range(120)]
+    weights = personal.fit_segments(texts[:60])
+    weights[:, 0] += 4
+    added = 0
+    for text in texts[60:]:
+        fixed = personal.fixed_spans(text)
+        expected = [s for s in personal.learned_spans(text, weights) if all(s[2] <= a or s[1] >= b for _, a, b in fixed)]
+        found = [(s["kind"], s["start"], s["end"]) for s in personal.all_spans(text, weights) if not s["fixed"]]
+        assert sorted(found) == sorted(expected)
+        added += len(found)
+    assert added
