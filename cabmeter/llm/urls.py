@@ -77,8 +77,11 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = HOST_RULES + WORD_RUL
     """Adds host, path, rule and verdict to pages with a ``url``; columns of these names are replaced.
 
     The longest matching host rule decides and is reported. Without one, word rules decide and ``rule`` stays NULL;
-    without any match the verdict is the default. NULL or malformed URLs have an empty host and path.
+    without any match the verdict is the default. NULL or malformed URLs have an empty host and path. An empty table
+    gives no rows. A rule without a literal token is an error, as no URL could find it.
     """
+    if unfindable := [rule.name for rule in rules if not rule.tokens]:
+        raise ValueError(f"rules without a literal token: {unfindable}")
     parts = pages.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     counts = token_counts(parts.select(F.concat("host", "path").alias("address")), {t for rule in rules for t in rule.tokens})
     index = defaultdict(list)
@@ -86,14 +89,17 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = HOST_RULES + WORD_RUL
         index[min(rule.tokens, key=lambda token: (counts.get(token, 0), token))].append((rule.reported, len(rule.name), rule.name, rule.verdict, rule.pattern))
     index = dict(index)
 
+    # Each worker compiles a rule when its token first comes up, and keeps it for the following batches.
+    compiled: dict[str, re.Pattern] = {}
+
     @F.pandas_udf("rule string, verdict string")
     def judged(host: pd.Series, path: pd.Series) -> pd.DataFrame:
-        compiled = {token: [(*rule[:4], re.compile(rule[4], re.S)) for rule in held] for token, held in index.items()}
-
         def one(address: str) -> tuple[str | None, str]:
-            candidates = [rule for token in set(TOKEN.findall(address.lower())) for rule in compiled.get(token, ())]
+            candidates = [rule for token in set(TOKEN.findall(address.lower())) for rule in index.get(token, ())]
             for reported, _, name, verdict, pattern in sorted(candidates, key=lambda rule: (-rule[0], -rule[1], rule[2])):
-                if pattern.match(address):
+                if pattern not in compiled:
+                    compiled[pattern] = re.compile(pattern, re.S)
+                if compiled[pattern].match(address):
                     return name if reported else None, verdict
             return None, default
 

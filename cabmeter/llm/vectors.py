@@ -65,8 +65,9 @@ def best_of_block(queries: pa.Table, candidates: pa.Table, k: int) -> pa.Table:
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, block_rows: int = 8192) -> DataFrame:
     """(query_id, rank, vec_id, score): the k highest inner products of each query with all other vectors.
 
-    ``vectors`` has vec_id and an integer array ``whole``; rows with a NULL in either take no part, and a repeated row
-    counts once for each repeat. Blocks of queries meet blocks of candidates, so no task holds more than two blocks.
+    ``vectors`` has vec_id and an integer array ``whole``; rows with a NULL in either take no part. A repeated query is
+    searched once, with its smallest vector; a repeated candidate counts once for each repeat. An empty table gives no
+    rows. Scores are exact up to 2^53. Blocks of queries meet blocks of candidates, so no task holds more than two blocks.
     """
     usable = vectors.where("vec_id is not null and whole is not null").select("vec_id", "whole", is_query.alias("asks"))
     sizes = usable.agg(F.count("*"), F.count_if("asks")).first()
@@ -75,7 +76,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, block_rows
     block = lambda n: F.pmod(spread, F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     candidates = usable.select("vec_id", "whole", block(columns).alias("held"), every(rows).alias("asked"))
-    queries = usable.where("asks").select("vec_id", "whole", block(rows).alias("asked"), every(columns).alias("held"))
+    queries = usable.where("asks").groupBy("vec_id").agg(F.min("whole").alias("whole")).select("vec_id", "whole", block(rows).alias("asked"), every(columns).alias("held"))
     found = (
         queries.groupBy("held", "asked").cogroup(candidates.groupBy("held", "asked"))
         .applyInArrow(lambda left, right: best_of_block(left, right, k), FOUND)

@@ -3,11 +3,12 @@
 import math
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cabmeter.llm.mixing import closest_fill, mix_sources, word_count
-from cabmeter.llm.urls import judge_urls
+from cabmeter.llm.urls import Rule, judge_urls
 from cabmeter.llm.vectors import nearest_vectors, whole_numbers
 
 
@@ -103,3 +104,18 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     assert len({0, 100} & set(kept)) == len({1, 101} & set(kept)) == 1
     final = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert final and {r.doc_id for r in final} <= set(kept) and all(r.copies_in_mix in (1, 2) and [r[name] for name in further] == further for r in final)
+
+
+def test_repeated_queries_are_searched_once(spark):
+    rows = [(2, [3, 1]), (2, [3, 1]), (1, [1, 1]), (3, [2, 2]), (4, None)]
+    vectors = spark.createDataFrame(rows, "vec_id long, whole array<long>")
+    found = nearest_vectors(vectors, F.col("vec_id") % 2 == 0).collect()
+    assert sorted(map(tuple, found)) == [(2, 1, 3, 8), (2, 2, 1, 4)]
+    assert nearest_vectors(vectors.limit(0), F.col("vec_id") % 2 == 0).count() == 0
+
+
+def test_url_rules_need_a_literal_token(spark):
+    pages = spark.createDataFrame([(1, "http://a.org/x")], "page_id long, url string")
+    with pytest.raises(ValueError, match="literal token"):
+        judge_urls(pages, (Rule("any digit", "block", ".*[0-9]", ()),))
+    assert judge_urls(pages.limit(0)).count() == 0
