@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabmeter.functions.model import fare_score, fare_terms
-from cabmeter.operators import ab_test, change_points, distributions, evaluation, fitting, lasso, tips, versions
+from cabmeter.operators import ab_test, change_points, distributions, error_causes, eta, evaluation, fitting, lasso, tips, versions
 from cabmeter.operators.training import training_data
 from cabmeter.plans.analytics import DEFAULT_CATALOG, DEFAULT_SCHEMA, REGISTRY_HISTORY, silver_trips, training_rows
 from cabmeter.plans.layout import fresh_location
@@ -22,6 +22,7 @@ TIP_MODEL = "high_tip_model"
 SUMMARIES = "ml_feature_summaries"
 POLYNOMIAL_COEFFICIENTS = "ml_polynomial_coefficients"
 VERSIONS = "ml_model_versions"
+ETA_ROUTES, ETA_HOURS, ETA_COEFFICIENTS = "ml_eta_routes", "ml_eta_hours", "ml_eta_coefficients"
 # Periods that are compared where a caller names none: the month before the delivered quarter, and its second month.
 BASE_PERIOD = (dt.date(2023, 12, 1), dt.date(2023, 12, 31))
 CURRENT_PERIOD = (dt.date(2024, 2, 1), dt.date(2024, 2, 29))
@@ -179,3 +180,31 @@ def model_as_of_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     fits = spark.createDataFrame(fitting.successive_fits(training), fitting.FIT_SCHEMA)
     write_overwrite(versions.model_versions(fits).coalesce(1), path)
     return versions.score_as_of(training, spark.read.parquet(path))
+
+
+def fare_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of trip properties on which the fixed fare formula is far off, over all held-out trips."""
+    error = F.abs(fare_score() - F.col("target_total_amount"))
+    return error_causes.error_causes(evaluation.held_out(training_rows(spark, data_dir)), error)
+
+
+def store_eta_model(spark: SparkSession, training: DataFrame, location: Location) -> None:
+    """Learn trip durations and write the model's three small tables, from which any later trip can be scored."""
+    for name, keys in ((ETA_ROUTES, eta.ROUTE), (ETA_HOURS, eta.HOUR)):
+        write_overwrite(eta.duration_sums(training, keys), location.table(name))
+    routes, hours = (spark.read.parquet(location.table(name)) for name in (ETA_ROUTES, ETA_HOURS))
+    coefficients = spark.createDataFrame(eta.fit_durations(training, routes, hours), eta.COEFFICIENT_SCHEMA)
+    write_overwrite(coefficients.coalesce(1), location.table(ETA_COEFFICIENTS))
+
+
+def score_eta(spark: SparkSession, trips: DataFrame, location: Location) -> DataFrame:
+    """Predicted duration of each trip under the model stored at ``location``."""
+    routes, hours, coefficients = (spark.read.parquet(location.table(name)) for name in (ETA_ROUTES, ETA_HOURS, ETA_COEFFICIENTS))
+    return eta.predicted_durations(trips, routes, hours, {row.term: row.coefficient for row in coefficients.collect()})
+
+
+def trip_eta_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn how long trips take from what is known at pickup, store the model, and score every held-out trip with it."""
+    location, training = Location(fresh_location(spark, "trip_eta_model")), training_rows(spark, data_dir)
+    store_eta_model(spark, training, location)
+    return score_eta(spark, evaluation.held_out(training), location)
