@@ -30,7 +30,9 @@ def exact_percentile(df: DataFrame, keys: list[str], value: str, p: float, name:
     only counted; rows inside it are reduced to (value, count) pairs, at most
     about 6n/accuracy + 2 per group, and a running count over those pairs finds
     v[lo] and v[hi]. Groups of at most ``accuracy`` values use their whole range
-    as the bracket, which is bounded by the same size.
+    as the bracket, which is bounded by the same size. The counts also show whether
+    the bracket holds both ranks; the query fails if it doesn't, as the sketch would
+    then have broken its bound, and never returns another percentile.
     """
     if not keys:
         raise ValueError("exact_percentile needs at least one grouping column")
@@ -56,14 +58,16 @@ def exact_percentile(df: DataFrame, keys: list[str], value: str, p: float, name:
     r = F.lit(p) * (F.col("_n") - 1)
     # _last_rank: 0-based rank of the last copy of each value in the sorted group.
     ranked = ranked.select(
-        *keys, "_v", (F.col("_below") + F.sum("_c").over(w) - 1).alias("_last_rank"),
+        *keys, "_v", "_below", (F.col("_below") + F.sum("_c").over(w) - 1).alias("_last_rank"),
         F.floor(r).alias("_lo"), F.ceil(r).alias("_hi"), r.alias("_r"))
     picked = ranked.groupBy(*keys).agg(
         F.min(F.when(F.col("_last_rank") >= F.col("_lo"), F.col("_v"))).alias("_vlo"),
         F.min(F.when(F.col("_last_rank") >= F.col("_hi"), F.col("_v"))).alias("_vhi"),
-        F.first("_r").alias("_r"), F.first("_lo").alias("_lo"))
-    return picked.select(*keys, (F.col("_vlo") + (F.col("_r") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo")))
-                         .alias(name))
+        F.first("_r").alias("_r"), F.first("_lo").alias("_lo"),
+        (F.first("_below") <= F.first("_lo")).alias("_from"), (F.max("_last_rank") >= F.first("_hi")).alias("_to"))
+    exact = F.col("_vlo") + (F.col("_r") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
+    missed = F.raise_error(F.lit(f"the sketch of {value} doesn't enclose percentile {p}")).cast("double")
+    return picked.select(*keys, F.when(F.col("_from") & F.col("_to"), exact).otherwise(missed).alias(name))
 
 
 def with_exact_percentiles(summary: DataFrame, df: DataFrame, keys: list[str], value: str,

@@ -28,3 +28,20 @@ def test_ties_null_keys_and_small_accuracy(spark, data_root):
                 .agg(F.percentile("pickup_hour", p).alias("q")).collect()}
         assert got == pytest.approx(want)
 
+
+def test_groups_beyond_the_sketch_size_stay_exact(spark):
+    """Three groups above the size up to which all values are compared: distinct values, many ties, and a long tail."""
+    k = F.col("id")
+    spread = F.pmod(F.xxhash64("id"), F.lit(1_000_003))
+    rows = spark.range(120_000).select((k % 3).alias("g"), F.when(k % 3 == 0, spread).when(k % 3 == 1, spread % 5)
+                                       .otherwise(F.pow(spread / 1000, F.lit(4))).cast("double").alias("x"))
+    for p in (0.0, 0.37, 0.5, 0.999, 1.0):
+        got = {r.g: r.q for r in exact_percentile(rows, ["g"], "x", p, "q").collect()}
+        assert got == pytest.approx({r.g: r.q for r in rows.groupBy("g").agg(F.percentile("x", p).alias("q")).collect()})
+
+
+def test_a_bracket_that_misses_is_an_error(spark, monkeypatch):
+    rows = spark.range(1000).select(F.lit(1).alias("g"), F.col("id").cast("double").alias("x"))
+    monkeypatch.setattr(F, "percentile_approx", lambda *_: F.array(F.lit(900.0), F.lit(950.0)))
+    with pytest.raises(Exception, match="doesn't enclose"):
+        exact_percentile(rows, ["g"], "x", 0.5, "q", 100).collect()
