@@ -30,30 +30,35 @@ def vocabulary(model_file: str) -> dict[str, float]:
 
 
 def chunk_counter(pieces: dict[str, float]) -> Callable[[str], int]:
-    """Counts the pieces of the best segmentation of one chunk."""
+    """Counts the pieces of the best segmentation of one chunk, and remembers no more of it than the longest piece."""
     automaton = ahocorasick.Automaton()
     for piece, score in pieces.items():
         automaton.add_word(piece, (len(piece), score))
     automaton.make_automaton()
     unknown = min(pieces.values(), default=0.0) - UNKNOWN_PENALTY
+    kept = max(map(len, pieces), default=1) + 1
 
     def count(chunk: str) -> int:
-        best = [0.0] + [None] * len(chunk)
-        held = [0] * (len(chunk) + 1)
-        ends: list[list] = [[] for _ in chunk]
-        for end, piece in automaton.iter(chunk):
-            ends[end].append(piece)
-        for end, found in enumerate(ends, 1):
+        best, held = [0.0] * kept, [0] * kept
+        matches = automaton.iter(chunk)
+        following = next(matches, None)
+        for end, letter in enumerate(chunk, 1):
+            found = []
+            while following and following[0] == end - 1:
+                found.append(following[1])
+                following = next(matches, None)
             found.sort(reverse=True)
+            highest, n = None, 0
             for length, score in found:
-                score += best[end - length]
-                if best[end] is None or score > best[end]:
-                    best[end], held[end] = score, held[end - length] + 1
+                score += best[(end - length) % kept]
+                if highest is None or score > highest:
+                    highest, n = score, held[(end - length) % kept] + 1
             if not found or found[-1][0] > 1:
-                score = unknown + best[end - 1]
-                if best[end] is None or score > best[end]:
-                    best[end], held[end] = score, held[end - 1] + len(chunk[end - 1].encode())
-        return held[-1]
+                score = unknown + best[(end - 1) % kept]
+                if highest is None or score > highest:
+                    highest, n = score, held[(end - 1) % kept] + len(letter.encode())
+            best[end % kept], held[end % kept] = highest, n
+        return held[len(chunk) % kept]
 
     return count
 

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -50,6 +51,16 @@ def test_token_counts_of_odd_texts(spark):
     assert counts == {1: 0, 2: 0, 3: 1, 4: 3}
 
 
+def test_token_counts_of_a_long_text_without_spaces_need_little_memory():
+    count, chunk = tokencount.chunk_counter({"a": -1.0, "ab": -1.5, "bca": -2.0}), "abcaé" * 40_000
+    tracemalloc.start()
+    found = count(chunk)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # The automaton copies the text at four bytes a character; nothing else grows with it.
+    assert found == 40_000 * count("abcaé") and peak < 4 * len(chunk) + 10_000
+
+
 def test_fixed_spans_match_the_patterns():
     """Digits and addresses here are random strings made up for the test."""
     rng, digits = random.Random(2), lambda text: re.sub("[^0-9]", "", text)
