@@ -11,7 +11,7 @@ SLICES = 1 << 20
 
 def excerpt(text: Column, longest: int) -> Column:
     """The text, or about ``longest`` bytes of it from a place that a hash of doc_id picks."""
-    kept = F.floor(F.length(text) * longest / F.octet_length(text)).cast("int")
+    kept = F.floor(F.length(text).cast("long") * longest / F.octet_length(text)).cast("int")
     start = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.length(text) - kept + 1).cast("int") + 1
     return F.when(F.octet_length(text) <= longest, text).otherwise(F.substring(text, start, kept))
 

@@ -138,6 +138,13 @@ def test_samples_hold_classes_of_long_texts(spark):
         assert set(few["kind"]) == {0, 1, 2} and (few["text"][few["kind"] == 2].str.len() == 20).all()
 
 
+def test_samples_hold_excerpts_of_very_long_texts(spark):
+    """The product of the text's length and the limit doesn't fit into 32 bits."""
+    documents = spark.createDataFrame([(1, "é b " * 40_000, "fr"), (2, "", "fr")], "doc_id long, text string, lang string")
+    found = class_sample(documents, "lang", 500, 20_000, whole_first=False)
+    assert sorted(len(text) for text in found["text"]) == [0, 16_000]
+
+
 def test_toxic_words_are_found_in_unseen_texts():
     """The insults are ordinary words that the test declares toxic."""
     rng = random.Random(6)
