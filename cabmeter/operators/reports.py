@@ -13,13 +13,13 @@ def zone_rollup(silver: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips, revenue and mean fare per pickup date for the city, each borough and each pickup zone.
 
     Trips are summed per date and zone before they meet the zone names, so only small rows are joined.
-    Zones without a name or borough keep their trips, in a borough without name.
+    Zones without a name or borough keep their trips, in a borough without name. A zone's number may be larger than any
+    that a trip can have.
     """
     per_zone = silver.groupBy("pickup_date", F.col("PULocationID").alias("zone_id")).agg(
         F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"),
         F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("fare_rows"))
-    names = zones.select(F.col("LocationID").cast("int").alias("zone_id"), F.col("Borough").alias("borough"),
-                         F.col("Zone").alias("zone_name"))
+    names = zones.select("LocationID", F.col("Borough").alias("borough"), F.col("Zone").alias("zone_name"))
 
     def level(name: str, borough: Column, zone_id: Column, zone_name: Column) -> Column:
         return F.struct(F.lit(name).alias("level"), borough.cast("string").alias("borough"),
@@ -28,7 +28,7 @@ def zone_rollup(silver: DataFrame, zones: DataFrame) -> DataFrame:
     none = F.lit(None)
     levels = F.array(level("city", none, none, none), level("borough", F.col("borough"), none, none),
                      level("zone", F.col("borough"), F.col("zone_id"), F.col("zone_name")))
-    return (per_zone.join(names, "zone_id", "left").withColumn("at", F.explode(levels))
+    return (per_zone.join(names, F.col("zone_id") == F.col("LocationID"), "left").withColumn("at", F.explode(levels))
             .groupBy("pickup_date", "at.level", "at.borough", "at.zone_id", "at.zone_name").agg(
                 F.sum("trips").alias("trip_count"), F.sum("revenue").alias("total_revenue"),
                 F.try_divide(F.sum("fares"), F.sum("fare_rows")).alias("avg_fare_amount")))

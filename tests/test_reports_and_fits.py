@@ -26,6 +26,13 @@ def test_zone_rollup_keeps_trips_without_a_named_zone(spark):
         ("zone", None, None, None): (1, 35.0)}
 
 
+def test_zone_rollup_takes_zone_numbers_beyond_those_of_trips(spark):
+    silver = cleaning.clean_trips(frame(spark, [trip(PULocationID=7)]))
+    zones = spark.createDataFrame([(7, "North", "Hill"), (7 + 2 ** 32, "South", "Dock")], "LocationID long, Borough string, Zone string")
+    named = {(r.level, r.borough, r.zone_id, r.zone_name, r.trip_count) for r in reports.zone_rollup(silver, zones).collect()}
+    assert named == {("city", None, None, None, 1), ("borough", "North", None, None, 1), ("zone", "North", 7, "Hill", 1)}
+
+
 def test_reconciliation_names_each_difference(spark):
     later = dt.datetime(2024, 1, 1, 9)
     raw = frame(spark, [
