@@ -5,8 +5,8 @@
    holds can't be it; most documents have nothing left to look for.
 2. Documents with equal sets are joined first, so thousands of copies are one set from then on.
 3. Sets that are connected through shared first n-grams form a cluster. A prefix tree joins each cluster.
-4. A large cluster is cut into parts. Each part meets the first one, which connects most of a group of near copies; then
-   only sets outside the cluster's largest group still have to meet all parts.
+4. A large cluster is cut into parts. Each part meets the first one, which connects most of a group of near copies. Then
+   only sets outside the largest group still have to meet others: the whole cluster, or those that share a first n-gram.
 """
 
 from __future__ import annotations
@@ -96,14 +96,16 @@ def tree_links(tasks: DataFrame, percent: int) -> DataFrame:
     return tasks.repartition("cluster", "part", "other").groupBy("cluster", "part", "other").applyInArrow(joined, "a long, b long")
 
 
-def links_in_clusters(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def links_in_clusters(members: DataFrame, sets: DataFrame, by_gram: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar sets; ``members`` are (node, cluster, sets), where ``sets`` is the size of the cluster.
 
+    Similar sets share a row of ``by_gram`` (node, gram).
+
     Who meets whom is settled by node alone. The n-grams of (node, grams) join right before the trees that need them.
     """
     parts = F.ceil(F.col("sets") / PART_SETS).cast("int")
     placed = members.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node", F.lit(11)), F.col("parts")).cast("int"))
-    columns, nobody = ["cluster", "part", "other", "node"], F.lit(-1).alias("other")
+    nobody = F.lit(-1).alias("other")
     own_part = placed.where("parts = 1 or part > 0").select("cluster", "part", nobody, "node")
     with_first = placed.where("parts > 1 and part = 0").select("cluster", F.explode(F.sequence(F.lit(1), F.col("parts") - 1)).alias("part"), nobody, "node")
     links = stored(tree_links(own_part.union(with_first).withColumn("asks", F.lit(True)).join(sets, "node"), percent), "ngram-links")
@@ -111,19 +113,37 @@ def links_in_clusters(members: DataFrame, sets: DataFrame, percent: int) -> Data
     if large.limit(1).count() == 0:
         return links
     groups = components(links, "ngram-first-groups")
-    large = stored(large.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")), "ngram-large-clusters")
-    largest = large.groupBy("cluster", "label").count().groupBy("cluster").agg(F.max_by("label", F.struct("count", "label")).alias("largest"))
-    outside = large.join(largest, "cluster").where("label != largest")
-    chunks = outside.groupBy("cluster").agg(F.ceil(F.count("*") / PART_SETS).cast("int").alias("chunks"))
+    large = stored(large.join(groups, "node", "left").select("cluster", "node", F.coalesce("label", "node").alias("label")), "ngram-large-clusters")
+    return links.union(stored(tree_links(still_to_meet(large, by_gram).join(sets, "node"), percent), "ngram-further-links"))
+
+
+def still_to_meet(members: DataFrame, by_gram: DataFrame) -> DataFrame:
+    """(cluster, part, other, node, asks) for sets (cluster, node, label) that may be linked beyond their label.
+
+    Sets outside the largest label of a circle ask all its sets. A circle is a whole cluster or, if that takes fewer
+    comparisons, the sets that share one of their first n-grams: chance can chain any number of short texts to a cluster.
+    """
+    circle = ["cluster", "shares_gram", "circle"]
+    whole = members.select("cluster", F.lit(False).alias("shares_gram"), F.col("cluster").alias("circle"), "node", "label")
+    sharing = members.join(by_gram, "node").select("cluster", F.lit(True).alias("shares_gram"), F.col("gram").alias("circle"), "node", "label")
+    circles = whole.union(sharing)
+    outside = F.col("sets") - F.col("most")
+    unsettled = (
+        circles.groupBy(*circle, "label").count().groupBy(circle)
+        .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.sum("count").alias("sets"), F.max("count").alias("most")).where("sets > most")
+        .withColumn("parts", F.ceil(F.col("sets") / PART_SETS).cast("int")).withColumn("chunks", F.ceil(outside / PART_SETS).cast("int"))
+        .withColumn("met", F.col("chunks") * F.col("sets") + F.col("parts") * outside))
+    met = lambda shares_gram: F.coalesce(F.sum(F.when(F.col("shares_gram") == shares_gram, F.col("met"))), F.lit(0))
+    cheaper = unsettled.groupBy("cluster").agg((met(True) < met(False)).alias("shares_gram"))
+    chosen = unsettled.join(cheaper, ["cluster", "shares_gram"]).select(*circle, "largest", "parts", "chunks")
+    placed = circles.join(chosen, circle).withColumn("part", F.pmod(F.xxhash64("node", F.lit(11)), F.col("parts")).cast("int"))
+    columns = [F.col("circle").alias("cluster"), "part", "other", "node"]
     asking = (
-        outside.join(chunks, "cluster").withColumn("other", F.pmod(F.xxhash64("node", F.lit(12)), F.col("chunks")).cast("int"))
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(columns).withColumn("asks", F.lit(True)))
-    asked = (
-        large.join(chunks, "cluster").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
-        .select(columns).withColumn("asks", F.lit(False)))
+        placed.where("label != largest").withColumn("other", F.pmod(F.xxhash64("node", F.lit(12)), F.col("chunks")).cast("int"))
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(*columns, F.lit(True).alias("asks")))
+    asked = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))).select(*columns, F.lit(False).alias("asks"))
     # A set that asks may also lie in the part that it asks.
-    met = asking.union(asked).groupBy(columns).agg(F.max("asks").alias("asks"))
-    return links.union(stored(tree_links(met.join(sets, "node"), percent), "ngram-further-links"))
+    return asking.union(asked).groupBy("cluster", "part", "other", "node").agg(F.max("asks").alias("asks"))
 
 
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -148,7 +168,7 @@ def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     clusters = components(shared, "ngram-clusters").withColumnRenamed("label", "cluster")
     sizes = clusters.groupBy("cluster").agg(F.count("*").alias("sets"))
     members = stored(clusters.join(sizes, "cluster"), "ngram-members")
-    groups = components(links_in_clusters(members, distinct.select("node", "grams"), percent), "ngram-groups")
+    groups = components(links_in_clusters(members, distinct.select("node", "grams"), by_gram, percent), "ngram-groups")
     least = ids.join(groups, "node").groupBy("label").agg(F.min("least").alias("component_id"))
     linked = groups.join(least, "label").select("node", "component_id")
     by_node = ids.join(linked, "node", "left").select("node", F.coalesce("component_id", "least").alias("component_id"))

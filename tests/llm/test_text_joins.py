@@ -116,3 +116,18 @@ def test_components_of_chains_stars_and_loops(spark):
             least[a] = least[b] = min(least[a], least[b])
     found = components(spark.createDataFrame(rng.sample(links, len(links)), "a long, b long"), "components-test")
     assert sorted((r.node, r.label) for r in found.collect()) == sorted(least.items())
+
+
+def test_sets_chained_by_chance_meet_only_their_neighbours(spark, monkeypatch):
+    """Each set shares one n-gram with the next; only sets 0 and 100 are similar."""
+    own = {k: [k, k + 1, *range(1000 * (k + 1), 1000 * (k + 1) + 18)] for k in range(100)}
+    own[100] = [*own[0][:-1], 999]
+    sets = spark.createDataFrame([(k, np.array(sorted(v), np.uint64).tobytes()) for k, v in own.items()], "node long, grams binary")
+    by_gram = spark.createDataFrame([(k, gram) for k, v in own.items() for gram in v[:2]], "node long, gram long")
+    members = spark.createDataFrame([(k, 0, len(own)) for k in own], "node long, cluster long, sets long")
+    compared, tree_links = [], jaccard.tree_links
+    monkeypatch.setattr(jaccard, "PART_SETS", 4)
+    monkeypatch.setattr(jaccard, "tree_links", lambda tasks, percent: compared.append(tasks.count()) or tree_links(tasks, percent))
+    found = jaccard.links_in_clusters(members, sets, by_gram, 90).collect()
+    assert {frozenset(link) for link in found} == {frozenset((0, 100))}
+    assert sum(compared) < 6 * len(own)
