@@ -28,10 +28,14 @@ def stream_load_id(batch_id: int) -> str:
 
 def write_clean_load(bronze: DataFrame, load: Column, silver_path: str, quarantine_path: str,
                      counts_path: str, run_id: str, rules: tuple[Rule, ...] = ANALYTICS_RULES) -> None:
-    """Write bronze rows as the loads that ``load`` names: silver rows, quarantined rows, then rule counts."""
+    """Write bronze rows as the loads that ``load`` names: silver rows, quarantined rows, then rule counts.
+
+    Silver rows are dealt by date without their features, which are derived again where the rows are written.
+    """
     featured = with_trip_features(bronze).withColumn(LOAD, load)
     has_vendor = F.col("VendorID").isNotNull()
-    write_dynamic(by_date(featured.where(has_vendor & all_pass(drop_rules(rules)))), silver_path, LOAD, "pickup_date")
+    kept = featured.where(has_vendor & all_pass(drop_rules(rules))).select(*dict.fromkeys([*bronze.columns, "pickup_date"]))
+    write_dynamic(with_trip_features(by_date(kept).select(*bronze.columns)).withColumn(LOAD, load), silver_path, LOAD, "pickup_date")
     rejected = featured.withColumn("failed_rules", failed_checks(rules)).where(F.size("failed_rules") > 0)
     write_dynamic(rejected.select(*bronze.columns, "failed_rules", LOAD), quarantine_path, LOAD)
     counts = featured.where(has_vendor).groupBy(LOAD).agg(*rule_count_columns(rules))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from cabmeter.operators import cleaning, gold
 from cabmeter.plans import analytics
-from cabmeter.plans.store import Location, TableInUse, register_table, write_overwrite
+from cabmeter.plans.store import Location, TableInUse, register_table, write_dynamic, write_overwrite
 from cabmeter.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from cabmeter.sources.trips import FileGroup, TripFeed, read_bronze
+from cabmeter.streaming import silver
 from cabmeter.streaming.silver import write_clean_load
-from tests.rows import trip
+from tests.rows import four_rows, frame, trip
 from tests.support import compare_frames
 
 ARROW_CURRENT = pa.schema([
@@ -322,3 +323,22 @@ def test_latest_values_survive_merges_and_replays(spark):
         for _ in range(1 + (batch % 3 == 2)):  # every merging batch runs twice
             table.publish(spark.createDataFrame(list(changed.items()), "k int, v int"), batch)
         assert {r.k: r.v for r in table.read(spark).collect()} == expected
+
+
+def test_trips_are_dealt_by_date_once_and_without_their_features(spark, tmp_path, monkeypatch):
+    written = {}
+
+    def keep_plan(df, path, *partitions):
+        written[path.rsplit("/", 1)[-1]] = df._jdf.queryExecution().optimizedPlan().toString()
+        write_dynamic(df, path, *partitions)
+
+    monkeypatch.setattr(silver, "write_dynamic", keep_plan)
+    monkeypatch.setattr(analytics, "write_dynamic", keep_plan)
+    loc = Location(str(tmp_path))
+    silver.write_clean_load(frame(spark, four_rows()), F.lit("load-1"), loc.table(analytics.SILVER), loc.table(analytics.QUARANTINE),
+                            loc.table(analytics.RULE_COUNTS), "run-1")
+    analytics.rebuild_dates(spark, loc, [dt.date(2024, 1, 1)])
+    dealt = written[analytics.SILVER].split("RebalancePartitions")[1].splitlines()[1]
+    assert "Project" in dealt and "total_amount" in dealt and "speed_mph" not in dealt
+    assert "RebalancePartitions" not in written[analytics.TRAINING]
+    assert analytics.read_silver(spark, loc).count() == 4 and analytics.read_training(spark, loc).count() == 4
