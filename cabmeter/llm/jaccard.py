@@ -25,6 +25,9 @@ from cabmeter.llm.text import mix, shingles
 from cabmeter.llm.trie import linked_roots
 
 PART_SETS = 256
+#: A cluster whose sets take part in more comparisons than this, on average, is searched for smaller circles. The search
+#: itself takes a row for each first n-gram of a set, often dozens.
+MEETINGS_PER_SET = 16
 #: Blocks of text for each range of n-grams that is counted by itself.
 BLOCKS_PER_RANGE = 8
 SHINGLED = "n_shingles long, node long, first_grams array<long>, grams binary"
@@ -117,26 +120,21 @@ def links_in_clusters(members: DataFrame, sets: DataFrame, by_gram: DataFrame, p
     return links.union(stored(tree_links(still_to_meet(large, by_gram).join(sets, "node"), percent), "ngram-further-links"))
 
 
-def still_to_meet(members: DataFrame, by_gram: DataFrame) -> DataFrame:
-    """(cluster, part, other, node, asks) for sets (cluster, node, label) that may be linked beyond their label.
-
-    Sets outside the largest label of a circle ask all its sets. A circle is a whole cluster or, if that takes fewer
-    comparisons, the sets that share one of their first n-grams: chance can chain any number of short texts to a cluster.
-    """
-    circle = ["cluster", "shares_gram", "circle"]
-    whole = members.select("cluster", F.lit(False).alias("shares_gram"), F.col("cluster").alias("circle"), "node", "label")
-    sharing = members.join(by_gram, "node").select("cluster", F.lit(True).alias("shares_gram"), F.col("gram").alias("circle"), "node", "label")
-    circles = whole.union(sharing)
+def unsettled(circles: DataFrame) -> DataFrame:
+    """Circles of (cluster, circle, node, label) with several labels, and ``met``, the sets that their comparisons take."""
     outside = F.col("sets") - F.col("most")
-    unsettled = (
-        circles.groupBy(*circle, "label").count().groupBy(circle)
+    return (
+        circles.groupBy("cluster", "circle", "label").count().groupBy("cluster", "circle")
         .agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.sum("count").alias("sets"), F.max("count").alias("most")).where("sets > most")
         .withColumn("parts", F.ceil(F.col("sets") / PART_SETS).cast("int")).withColumn("chunks", F.ceil(outside / PART_SETS).cast("int"))
         .withColumn("met", F.col("chunks") * F.col("sets") + F.col("parts") * outside))
-    met = lambda shares_gram: F.coalesce(F.sum(F.when(F.col("shares_gram") == shares_gram, F.col("met"))), F.lit(0))
-    cheaper = unsettled.groupBy("cluster").agg((met(True) < met(False)).alias("shares_gram"))
-    chosen = unsettled.join(cheaper, ["cluster", "shares_gram"]).select(*circle, "largest", "parts", "chunks")
-    placed = circles.join(chosen, circle).withColumn("part", F.pmod(F.xxhash64("node", F.lit(11)), F.col("parts")).cast("int"))
+
+
+def meetings(circles: DataFrame, chosen: DataFrame) -> DataFrame:
+    """(cluster, part, other, node, asks): in each chosen circle, sets outside the largest label ask all sets."""
+    placed = (
+        circles.join(chosen.select("cluster", "circle", "largest", "parts", "chunks"), ["cluster", "circle"])
+        .withColumn("part", F.pmod(F.xxhash64("node", F.lit(11)), F.col("parts")).cast("int")))
     columns = [F.col("circle").alias("cluster"), "part", "other", "node"]
     asking = (
         placed.where("label != largest").withColumn("other", F.pmod(F.xxhash64("node", F.lit(12)), F.col("chunks")).cast("int"))
@@ -146,6 +144,25 @@ def still_to_meet(members: DataFrame, by_gram: DataFrame) -> DataFrame:
     return asking.union(asked).groupBy("cluster", "part", "other", "node").agg(F.max("asks").alias("asks"))
 
 
+def still_to_meet(members: DataFrame, by_gram: DataFrame) -> DataFrame:
+    """(cluster, part, other, node, asks) for sets (cluster, node, label) that may be linked beyond their label.
+
+    Sets outside the largest label of a circle ask all its sets. A circle is a whole cluster or, if that takes fewer
+    comparisons, the sets that share one of their first n-grams: chance can chain any number of short texts to a cluster.
+    """
+    whole = members.select("cluster", F.col("cluster").alias("circle"), "node", "label")
+    clusters = stored(unsettled(whole), "ngram-unsettled-clusters")
+    crowded = clusters.where(F.col("met") > MEETINGS_PER_SET * F.col("sets"))
+    if crowded.limit(1).count() == 0:
+        return meetings(whole, clusters)
+    sharing = stored(
+        members.join(crowded.select("cluster"), "cluster").join(by_gram, "node").select("cluster", F.col("gram").alias("circle"), "node", "label"), "ngram-circles")
+    circles = stored(unsettled(sharing), "ngram-unsettled-circles")
+    in_circles = circles.groupBy("cluster").agg(F.sum("met").alias("in_circles"))
+    cheaper = crowded.join(in_circles, "cluster", "left").where("coalesce(in_circles, 0) < met").select("cluster")
+    return meetings(whole, clusters.join(cheaper, "cluster", "left_anti")).union(meetings(sharing, circles.join(cheaper, "cluster", "left_semi")))
+
+
 def similar_groups(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each document of (doc_id, text).
 

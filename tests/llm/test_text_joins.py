@@ -131,3 +131,23 @@ def test_sets_chained_by_chance_meet_only_their_neighbours(spark, monkeypatch):
     found = jaccard.links_in_clusters(members, sets, by_gram, 90).collect()
     assert {frozenset(link) for link in found} == {frozenset((0, 100))}
     assert sum(compared) < 6 * len(own)
+
+
+@pytest.mark.parametrize(("part_sets", "times"), [(64, 0), (4, 1)])
+def test_first_ngrams_are_read_once_and_only_for_crowded_clusters(spark, monkeypatch, part_sets, times):
+    monkeypatch.setattr(jaccard, "PART_SETS", part_sets)
+    members = spark.createDataFrame([(k, 0, k) for k in range(100)], "node long, cluster long, label long")
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    by_gram = spark.createDataFrame([(k, gram) for k in range(100) for gram in (k, k + 1)], "node long, gram long").mapInArrow(counted, "node long, gram long")
+    met = {}
+    for row in jaccard.still_to_meet(members, by_gram).collect():
+        met.setdefault((row.cluster, row.part, row.other), {})[row.node] = row.asks
+    together = {frozenset((a, b)) for task in met.values() for a, asks in task.items() if asks for b in task if a != b}
+    assert {frozenset((k, k + 1)) for k in range(99)} <= together
+    assert rows_read.value == times * 200
